@@ -161,3 +161,17 @@ def parse_records(lines: DataFrame, **record_args) -> DataFrame:
 def to_messages(records: DataFrame, topic: str) -> DataFrame:
     """One ``(topic, value)`` row per record; value is the JSON text of the ten fields."""
     return records.select(F.lit(topic).alias("topic"), message_json(MESSAGE_FIELDS).alias("value"))
+
+
+# The same grammar for engines without possessive loops (RE2, as in DuckDB):
+# the quoted and bare alternatives are deterministic, so dropping the
+# possessive marks does not change what matches.
+QUOTED_FIELD_RE2 = r'"[^"\\]*(?:\\.[^"\\]*)*"'
+RECORD_PATTERN_RE2 = (
+    r"(?s)\A[0-9]+"
+    + "".join(
+        f",({QUOTED_FIELD_RE2}|{'[^,]+' if name == 'publication' else '[^,]*'})"
+        for name in ARTICLE_FIELDS
+    )
+    + r"\z"
+)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedsmith.functions.text import BODY_LIMIT
-from feedsmith.operators.articles import ARTICLE_FIELDS, parse_articles
+from feedsmith.operators.articles import ARTICLE_FIELDS, RECORD_PATTERN_RE2, parse_articles
 from feedsmith.sources.lines import ARTICLE_GLOB, drop_headers, lines_from_table
 from feedsmith.tables import read_table
 
@@ -222,3 +222,99 @@ def latest_by_id_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def copied_files_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return copied_files(corpus_lines(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, over the stored tables) ----------------------------
+
+_FIELD_LIST_SQL = ", ".join(f"'{f}'" for f in ARTICLE_FIELDS)
+_FIELD_COLUMNS_SQL = ", ".join(f"f.{f} AS {f}" for f in ARTICLE_FIELDS)
+
+# Corpus lines, the records after line 1, and the accepted articles.
+ARTICLES_CTE_SQL = f"""
+corpus AS (
+  SELECT source_file, line_no,
+         CASE WHEN suffix(line, chr(13)) THEN substr(line, 1, length(line) - 1) ELSE line END AS line
+  FROM article_lines
+  WHERE regexp_full_match(source_file, 'articles.*\\.csv')
+),
+records AS (SELECT * FROM corpus WHERE line_no > 1),
+matched AS (
+  SELECT source_file, line_no, line,
+         regexp_extract(line, '{RECORD_PATTERN_RE2}', [{_FIELD_LIST_SQL}]) AS f
+  FROM records
+  WHERE regexp_full_match(line, '{RECORD_PATTERN_RE2}')
+),
+articles AS (SELECT source_file, line_no, line, {_FIELD_COLUMNS_SQL} FROM matched)
+"""
+
+PUBLICATION_ARTICLE_COUNTS_SQL = f"""WITH {ARTICLES_CTE_SQL}
+SELECT publication, count(*) AS articles,
+       count(DISTINCT CASE WHEN id <> '' THEN id END) AS distinct_ids
+FROM articles GROUP BY publication"""
+
+PUBLICATION_MONTH_COUNTS_SQL = f"""WITH {ARTICLES_CTE_SQL}
+SELECT publication, year, month, count(*) AS articles
+FROM articles GROUP BY publication, year, month"""
+
+CONTENT_LENGTH_PROFILE_SQL = f"""WITH {ARTICLES_CTE_SQL}
+SELECT publication, count(*) AS articles,
+       min(length(content))::BIGINT AS min_chars, max(length(content))::BIGINT AS max_chars,
+       avg(length(content))::DOUBLE AS avg_chars,
+       count(*) FILTER (WHERE length(content) > 500) AS shortened
+FROM articles GROUP BY publication"""
+
+CONTENT_LENGTH_QUANTILES_SQL = f"""WITH {ARTICLES_CTE_SQL},
+ranked AS (
+  SELECT publication, length(content)::BIGINT AS n_chars,
+         row_number() OVER (PARTITION BY publication ORDER BY length(content)) AS r,
+         count(*) OVER (PARTITION BY publication) AS n
+  FROM articles
+)
+SELECT publication,
+       max(n_chars) FILTER (WHERE r = greatest(1, ceil(0.5 * n))) AS p50,
+       max(n_chars) FILTER (WHERE r = greatest(1, ceil(0.9 * n))) AS p90,
+       max(n_chars) FILTER (WHERE r = greatest(1, ceil(0.99 * n))) AS p99
+FROM ranked GROUP BY publication"""
+
+APPROX_DISTINCT_IDS_SQL = f"""WITH {ARTICLES_CTE_SQL}
+SELECT publication, count(DISTINCT CASE WHEN id <> '' THEN id END)::DOUBLE AS approx_ids
+FROM articles GROUP BY publication"""
+
+TOP_AUTHORS_SQL = f"""WITH {ARTICLES_CTE_SQL},
+counts AS (
+  SELECT publication, author, count(*) AS articles FROM articles
+  WHERE author <> '' GROUP BY publication, author
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY publication ORDER BY articles DESC, author ASC) AS r
+  FROM counts
+)
+SELECT publication, r::INTEGER AS rank, author, articles FROM ranked WHERE r <= 5"""
+
+DUPLICATE_IDS_SQL = f"""WITH {ARTICLES_CTE_SQL}
+SELECT id, count(*) AS lines, count(DISTINCT source_file) AS files,
+       count(DISTINCT content) AS versions
+FROM articles WHERE id <> '' GROUP BY id HAVING count(*) >= 2"""
+
+LATEST_BY_ID_SQL = f"""WITH {ARTICLES_CTE_SQL},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY source_file DESC, line_no DESC) AS r
+  FROM articles WHERE id <> ''
+)
+SELECT source_file, line_no, {", ".join(ARTICLE_FIELDS)} FROM ranked WHERE r = 1"""
+
+COPIED_FILES_SQL = f"""WITH {ARTICLES_CTE_SQL},
+sizes AS (SELECT source_file, count(*) AS lines FROM corpus GROUP BY source_file),
+pairs AS (
+  SELECT a.source_file AS file_a, b.source_file AS file_b, a.lines
+  FROM sizes a JOIN sizes b ON a.lines = b.lines AND a.source_file < b.source_file
+),
+same AS (
+  SELECT p.file_a, p.file_b, count(*) AS equal_lines
+  FROM pairs p
+  JOIN corpus x ON x.source_file = p.file_a
+  JOIN corpus y ON y.source_file = p.file_b AND y.line_no = x.line_no AND y.line = x.line
+  GROUP BY p.file_a, p.file_b
+)
+SELECT p.file_a, p.file_b, p.lines FROM pairs p
+JOIN same s ON s.file_a = p.file_a AND s.file_b = p.file_b AND s.equal_lines = p.lines"""

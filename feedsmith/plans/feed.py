@@ -23,6 +23,7 @@ from feedsmith.functions.time import (
 )
 from feedsmith.operators.articles import (
     ARTICLE_FIELDS,
+    ARTICLE_HEADER,
     MESSAGE_FIELDS,
     article_records,
     is_record,
@@ -34,6 +35,8 @@ from feedsmith.operators.articles import (
     with_fields,
 )
 from feedsmith.plans.corpus import (
+    ARTICLES_CTE_SQL,
+    RECORD_PATTERN_RE2,
     accepted_articles,
     corpus_lines,
     corpus_records,
@@ -265,3 +268,94 @@ def upsert_increment_from_tables(
     merged = upsert_latest(table, latest_by_id(articles.where(~early), order), order)
     merged.write.parquet(table_path + "/v=1")
     return spark.read.parquet(table_path + "/v=1").select("source_file", "line_no", *ARTICLE_FIELDS)
+
+
+# Reference SQL (DuckDB, over the stored tables) ----------------------------
+
+_LAG_SQL = "(('0x' || substr(md5('{seed}:' || line), 1, 8))::BIGINT % {span})"
+
+
+def shifted_time_sql(as_of: str = REPORT_AS_OF, seed: int = DEFAULT_SEED, max_lag: int = MAX_LAG_SECONDS) -> str:
+    """SQL for ``shifted_time`` keyed on ``line``: as_of minus the md5-derived lag."""
+    lag = _LAG_SQL.format(seed=seed, span=max_lag + 1)
+    return f"(TIMESTAMP '{as_of}' - to_seconds({lag}))"
+
+
+def timestamp_text_sql(ts: str) -> str:
+    """SQL for ``format_timestamp``."""
+    return (
+        f"(strftime({ts}, '%Y-%m-%d %H:%M:%S') || CASE WHEN epoch_us({ts}) % 1000000 <> 0 "
+        f"THEN '.' || strftime({ts}, '%f') ELSE '' END)"
+    )
+
+
+_TRUNCATED_SQL = "CASE WHEN length(content) > 500 THEN substr(content, 1, 500) || '..' ELSE content END"
+_RECORD_COLUMNS_SQL = (
+    ", ".join(ARTICLE_FIELDS[:-1])
+    + f", {_TRUNCATED_SQL} AS content, {timestamp_text_sql(shifted_time_sql())} AS retrieved"
+)
+_MESSAGE_SQL = "json_object(" + ", ".join(f"'{m}', {m}" for m in MESSAGE_FIELDS) + ")::VARCHAR"
+
+PARSE_ARTICLES_SQL = f"""WITH {ARTICLES_CTE_SQL}
+SELECT source_file, line_no, {", ".join(ARTICLE_FIELDS)} FROM articles"""
+
+DROP_HEADERS_SQL = f"""WITH {ARTICLES_CTE_SQL}
+SELECT source_file, line_no, line FROM records"""
+
+SOURCE_ORDER_SQL = f"""WITH {ARTICLES_CTE_SQL}
+SELECT row_number() OVER (ORDER BY source_file, line_no) AS position, source_file, line_no, line
+FROM records"""
+
+TRUNCATE_CONTENT_SQL = f"""WITH {ARTICLES_CTE_SQL}
+SELECT source_file, line_no, {_TRUNCATED_SQL} AS content FROM articles"""
+
+SHIFTED_RETRIEVAL_TIME_SQL = f"""WITH {ARTICLES_CTE_SQL}
+SELECT source_file, line_no, {shifted_time_sql()} AS retrieved FROM articles"""
+
+ARTICLE_RECORDS_SQL = f"""WITH {ARTICLES_CTE_SQL}
+SELECT source_file, line_no, {_RECORD_COLUMNS_SQL} FROM articles"""
+
+JSON_MESSAGES_SQL = f"""WITH {ARTICLES_CTE_SQL}
+SELECT source_file, line_no,
+       json_object({", ".join(f"'{f}', {f}" for f in ARTICLE_FIELDS)})::VARCHAR AS value
+FROM articles"""
+
+ARTICLE_FEED_SQL = f"""WITH {ARTICLES_CTE_SQL},
+rec AS (SELECT {_RECORD_COLUMNS_SQL} FROM articles)
+SELECT '{DEFAULT_TOPIC}' AS topic, {_MESSAGE_SQL} AS value FROM rec"""
+
+INGEST_REPORT_SQL = f"""WITH {ARTICLES_CTE_SQL}
+SELECT source_file, count(*) AS lines,
+       count(*) FILTER (WHERE line_no > 1 AND regexp_full_match(line, '{RECORD_PATTERN_RE2}')) AS accepted,
+       count(*) FILTER (WHERE line_no > 1 AND NOT regexp_full_match(line, '{RECORD_PATTERN_RE2}')) AS rejected
+FROM corpus GROUP BY source_file"""
+
+REJECT_QUARANTINE_SQL = f"""WITH {ARTICLES_CTE_SQL}
+SELECT source_file, line_no, line FROM records
+WHERE NOT regexp_full_match(line, '{RECORD_PATTERN_RE2}')"""
+
+PARSED_TABLE_SQL = PARSE_ARTICLES_SQL
+
+_RELAXED_RE2 = RECORD_PATTERN_RE2.replace("[^,]+", "[^,]*")
+
+REJECT_BREAKDOWN_SQL = f"""WITH {ARTICLES_CTE_SQL},
+rejected AS (SELECT * FROM records WHERE NOT regexp_full_match(line, '{RECORD_PATTERN_RE2}'))
+SELECT source_file,
+       CASE WHEN trim(line) = '' THEN 'blank'
+            WHEN line = '{ARTICLE_HEADER}' THEN 'header'
+            WHEN NOT regexp_matches(line, '^[0-9]+,') THEN 'bad_index'
+            WHEN regexp_full_match(line, '{_RELAXED_RE2}') THEN 'empty_publication'
+            ELSE 'field_count' END AS reason,
+       count(*) AS lines
+FROM rejected GROUP BY ALL"""
+
+UPSERT_INCREMENT_SQL = f"""WITH {ARTICLES_CTE_SQL},
+landed AS (
+  SELECT a.*, f.landed_at FROM articles a JOIN article_files f USING (source_file)
+  WHERE a.id <> ''
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, source_file DESC, line_no DESC) AS r
+  FROM landed
+)
+SELECT source_file, line_no, {", ".join(ARTICLE_FIELDS)} FROM ranked WHERE r = 1"""

@@ -214,3 +214,78 @@ def window_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def timestamp_text_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timestamp_text(topic_records(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, over the stored tables) ----------------------------
+
+_MEMBER_CHECKS_SQL = " AND ".join(f"json_type(txt, '$.{m}') = 'VARCHAR'" for m in MESSAGE_FIELDS)
+_MEMBERS_SQL = ", ".join(f"json_extract_string(txt, '$.{m}') AS {m}" for m in MESSAGE_FIELDS)
+
+# Topic records with their value text, and the decodable ones decoded.
+DECODED_CTE_SQL = f"""
+texts AS (
+  SELECT "partition", "offset", "timestamp", value, try(decode(value)) AS txt FROM feed_messages
+),
+decoded AS (
+  SELECT "partition", "offset", "timestamp", {_MEMBERS_SQL}
+  FROM texts
+  WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT' AND {_MEMBER_CHECKS_SQL}
+),
+distinct_decoded AS (
+  SELECT * FROM decoded QUALIFY row_number() OVER (PARTITION BY "partition", "offset") = 1
+)
+"""
+
+_FIELDS_SQL = ", ".join(MESSAGE_FIELDS)
+
+DECODE_FEED_MESSAGES_SQL = f"""WITH {DECODED_CTE_SQL}
+SELECT "partition", "offset", "timestamp", {_FIELDS_SQL} FROM decoded"""
+
+DEDUP_REDELIVERIES_SQL = f"""WITH {DECODED_CTE_SQL}
+SELECT {_FIELDS_SQL}, count(*) AS copies, min("timestamp") AS first_seen
+FROM decoded GROUP BY ALL"""
+
+LATEST_BY_ARTICLE_ID_SQL = f"""WITH {DECODED_CTE_SQL}
+SELECT {_FIELDS_SQL} FROM decoded WHERE id <> ''
+QUALIFY row_number() OVER (
+  PARTITION BY id
+  ORDER BY try_cast(retrieved AS TIMESTAMP) DESC NULLS LAST, "timestamp" DESC, "partition" DESC, "offset" DESC
+) = 1"""
+
+LAG_CHECK_SQL = f"""WITH {DECODED_CTE_SQL},
+lags AS (
+  SELECT "partition", "offset",
+         (epoch_us("timestamp") - epoch_us(try_cast(retrieved AS TIMESTAMP)))::DOUBLE / 1000000 AS lag_seconds
+  FROM distinct_decoded
+)
+SELECT "partition", "offset", lag_seconds, lag_seconds >= 0 AND lag_seconds <= 3600 AS in_range FROM lags"""
+
+NORMALIZE_JSON_SQL = f"""WITH {DECODED_CTE_SQL}
+SELECT "partition", "offset",
+       json_object({", ".join(f"'{m}', {m}" for m in MESSAGE_FIELDS)})::VARCHAR AS value
+FROM distinct_decoded"""
+
+OFFSET_REPORT_SQL = """
+SELECT "partition", count(DISTINCT "offset") AS records, min("offset") AS min_offset,
+       max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS gaps,
+       count(*) - count(DISTINCT "offset") AS replayed
+FROM feed_messages GROUP BY "partition\""""
+
+APPROX_DISTINCT_AUTHORS_SQL = f"""WITH {DECODED_CTE_SQL}
+SELECT publication, CAST("timestamp" AS DATE) AS day, count(DISTINCT author)::DOUBLE AS approx_authors
+FROM decoded WHERE author <> '' GROUP BY ALL"""
+
+WINDOW_COUNTS_SQL = f"""WITH {DECODED_CTE_SQL}
+SELECT time_bucket(INTERVAL 10 minutes, "timestamp") AS window_start, publication, count(*) AS messages
+FROM distinct_decoded GROUP BY ALL"""
+
+TIMESTAMP_TEXT_SQL = """
+SELECT "partition", "offset",
+       strftime("timestamp", '%Y-%m-%d %H:%M:%S')
+       || CASE WHEN epoch_us("timestamp") % 1000000 <> 0 THEN '.' || strftime("timestamp", '%f') ELSE '' END
+       AS ts_text
+FROM feed_messages"""
+
+STREAM_TO_TABLE_SQL = f"""WITH {DECODED_CTE_SQL}
+SELECT "partition", "offset", "timestamp", {_FIELDS_SQL} FROM distinct_decoded"""

@@ -24,6 +24,14 @@ ARTICLE_GLOB = "articles*.csv"
 SPLIT_BROADCAST_ROWS = 200_000
 
 
+def file_name(c):
+    """A scanned file's name as written: ``_metadata.file_name`` is percent-encoded.
+
+    ``+`` is protected first: it is literal in a path, not an encoded space.
+    """
+    return F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
+
+
 def read_raw_lines(spark: SparkSession, directory: str, glob: str) -> DataFrame:
     """Physical lines of matching files, split at ``\\n`` only, without ``\\r``."""
     return (
@@ -31,7 +39,7 @@ def read_raw_lines(spark: SparkSession, directory: str, glob: str) -> DataFrame:
         .option("pathGlobFilter", glob)
         .text(directory)
         .select(
-            F.col("_metadata.file_name").alias("source_file"),
+            file_name(F.col("_metadata.file_name")).alias("source_file"),
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_row"),

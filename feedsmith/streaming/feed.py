@@ -18,15 +18,7 @@ from feedsmith.functions.text import strip_terminator
 from feedsmith.functions.time import DEFAULT_SEED, MAX_LAG_SECONDS
 from feedsmith.operators.articles import ARTICLE_HEADER, is_record
 from feedsmith.plans.feed import DEFAULT_TOPIC, article_messages
-from feedsmith.sources.lines import ARTICLE_GLOB
-
-
-def file_name(c):
-    """A streamed file's name as written: the stream reports it percent-encoded.
-
-    ``+`` is protected first: it is literal in a path, not an encoded space.
-    """
-    return F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
+from feedsmith.sources.lines import ARTICLE_GLOB, file_name
 
 
 def stream_lines(
