@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from feedsmith.functions.text import BODY_LIMIT
 from feedsmith.operators.articles import ARTICLE_FIELDS, RECORD_PATTERN_RE2, parse_articles
 from feedsmith.sources.lines import ARTICLE_GLOB, drop_headers, lines_from_table
+from feedsmith.session import spread
 from feedsmith.tables import read_table
 
 # Sketch size (log2 of buckets) of the distinct-count estimates: about 0.4%
@@ -30,7 +31,7 @@ PERCENTILE_ACCURACY = 10_000
 
 def corpus_lines(spark: SparkSession, tables_dir: str, glob: str = ARTICLE_GLOB) -> DataFrame:
     """The stored article folder: lines of ``articles*.csv`` files, terminators removed."""
-    return lines_from_table(read_table(spark, tables_dir, "article_lines"), glob)
+    return spread(lines_from_table(read_table(spark, tables_dir, "article_lines"), glob))
 
 
 def corpus_records(spark: SparkSession, tables_dir: str) -> DataFrame:
