@@ -47,20 +47,31 @@ def canonical_json(columns: Sequence[str]) -> Column:
     return F.when(rare, F.concat(*parts)).otherwise(message_json(columns))
 
 
+def parse_document(text: Column) -> Column:
+    """JSON text as a VARIANT document; null when the text is null or not valid JSON."""
+    return F.try_parse_json(text)
+
+
+def member_checks(doc: Column, members: Sequence[str]) -> Column:
+    """True when every one of ``members`` is present in ``doc`` as a JSON string."""
+    ok = doc.isNotNull()
+    for m in members:
+        kind = F.schema_of_variant(F.variant_get(doc, f"$.{m}", "variant"))
+        ok = ok & F.coalesce(kind == F.lit("STRING"), F.lit(False))
+    return ok
+
+
+def member_values(doc: Column, members: Sequence[str]) -> list[Column]:
+    """The members of ``doc`` as strings, escapes resolved."""
+    return [F.variant_get(doc, f"$.{m}", "string").alias(m) for m in members]
+
+
 def decode_members(text: Column, members: Sequence[str]) -> tuple[Column, list[Column]]:
     """Parse JSON text; return (decodable, member values).
 
     Decodable means: valid JSON, an object, and every one of ``members`` is
-    present as a JSON string. Escapes in the values are resolved.
+    present as a JSON string. For large inputs parse once into a column with
+    ``parse_document`` and apply ``member_checks`` and ``member_values`` to it.
     """
-    doc = F.try_parse_json(text)
-    checks = []
-    values = []
-    for m in members:
-        path = f"$.{m}"
-        checks.append(F.schema_of_variant(F.variant_get(doc, path, "variant")) == F.lit("STRING"))
-        values.append(F.variant_get(doc, path, "string").alias(m))
-    ok = doc.isNotNull()
-    for chk in checks:
-        ok = ok & F.coalesce(chk, F.lit(False))
-    return ok, values
+    doc = parse_document(text)
+    return member_checks(doc, members), member_values(doc, members)

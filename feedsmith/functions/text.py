@@ -48,17 +48,23 @@ def strip_terminator(c: Column | str) -> Column:
 def glob_to_regex(glob: str) -> str:
     """Java regex for a file-name glob with ``*``, ``?`` and ``[...]`` (case-sensitive)."""
     out = []
+    literal = []
+
+    def flush():
+        if literal:
+            out.append("\\Q" + "".join(literal).replace("\\E", "\\E\\\\E\\Q") + "\\E")
+            literal.clear()
+
     i = 0
     while i < len(glob):
         ch = glob[i]
-        if ch == "*":
-            out.append(".*")
-        elif ch == "?":
-            out.append(".")
-        elif ch == "[":
-            end = glob.find("]", i + 1)
-            if end < 0:
-                out.append("\\[")
+        end = glob.find("]", i + 1) if ch == "[" else -1
+        if ch in "*?" or end > 0:
+            flush()
+            if ch == "*":
+                out.append(".*")
+            elif ch == "?":
+                out.append(".")
             else:
                 body = glob[i + 1:end]
                 if body.startswith("!"):
@@ -66,6 +72,15 @@ def glob_to_regex(glob: str) -> str:
                 out.append("[" + body.replace("\\", "\\\\") + "]")
                 i = end
         else:
-            out.append("\\Q" + ch + "\\E" if ch != "\\" else "\\\\")
+            literal.append(ch)
         i += 1
+    flush()
     return "^" + "".join(out) + "$"
+
+
+def glob_prefix(glob: str) -> str:
+    """The literal text before the first wildcard of a glob (``articles*.csv`` -> ``articles``)."""
+    for i, ch in enumerate(glob):
+        if ch in "*?[\\":
+            return glob[:i]
+    return glob

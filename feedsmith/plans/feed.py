@@ -98,9 +98,10 @@ def ingest_report(lines: DataFrame) -> DataFrame:
 
     Law: accepted + rejected = lines - 1.
     """
-    body = F.col("line_no") > 1
-    ok = is_record(F.col("line"))
-    return lines.groupBy("source_file").agg(
+    flagged = lines.select("source_file", (F.col("line_no") > 1).alias("_body"), is_record(F.col("line")).alias("_ok"))
+    body = F.col("_body")
+    ok = F.col("_ok")
+    return flagged.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(body & ok).alias("accepted"),
         F.count_if(body & ~ok).alias("rejected"),

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsmith.functions.json import canonical_json, decode_members
+from feedsmith.functions.json import canonical_json, member_checks, member_values, parse_document
 from feedsmith.functions.time import format_timestamp
 from feedsmith.operators.articles import MESSAGE_FIELDS
 from feedsmith.plans.corpus import HLL_LG_K
@@ -27,28 +27,50 @@ WINDOW_MINUTES = 10
 LAG_LIMIT_SECONDS = 3600
 
 
-def decoded(messages: DataFrame) -> DataFrame:
-    """All rows with ``decodable`` and the ten members (null when not decodable)."""
+def _documents(messages: DataFrame) -> DataFrame:
+    """Rows with ``_doc``: the value parsed once (null unless valid UTF-8 JSON)."""
     text = F.col("value").cast("string")
     utf8 = F.coalesce(F.is_valid_utf8(text), F.lit(False))
-    ok, members = decode_members(F.when(utf8, text), MESSAGE_FIELDS)
     return messages.select(
+        "partition", "offset", "timestamp", "value", parse_document(F.when(utf8, text)).alias("_doc")
+    )
+
+
+def decoded(messages: DataFrame) -> DataFrame:
+    """All rows with ``decodable`` and the ten members (null when not decodable)."""
+    doc = F.col("_doc")
+    ok = member_checks(doc, MESSAGE_FIELDS)
+    return _documents(messages).select(
         "partition",
         "offset",
         "timestamp",
         "value",
-        F.coalesce(ok, F.lit(False)).alias("decodable"),
-        *members,
+        ok.alias("decodable"),
+        *[F.when(ok, v).alias(m) for v, m in zip(member_values(doc, MESSAGE_FIELDS), MESSAGE_FIELDS)],
     )
 
 
 def decoded_messages(messages: DataFrame) -> DataFrame:
-    """Decodable rows: partition, offset, timestamp and the ten decoded members."""
-    return (
-        decoded(messages)
-        .where("decodable")
-        .select("partition", "offset", "timestamp", *MESSAGE_FIELDS)
+    """Decodable rows: partition, offset, timestamp and the ten decoded members.
+
+    Each value is parsed once. A filter on the parse result would be pushed
+    below the projection and parse every value twice, so a decodable row
+    becomes a one-element array that ``inline`` unpacks (a generator is a
+    boundary the optimizer does not inline across).
+    """
+    doc = F.col("_doc")
+    record = F.struct(
+        F.col("partition"), F.col("offset"), F.col("timestamp"), *member_values(doc, MESSAGE_FIELDS)
+    )
+    schema = (
+        "struct<partition:int,offset:bigint,timestamp:timestamp_ntz,"
+        + ",".join(f"{m}:string" for m in MESSAGE_FIELDS)
+        + ">"
+    )
+    unpacked = F.when(member_checks(doc, MESSAGE_FIELDS), F.array(record)).otherwise(
+        F.array().cast(f"array<{schema}>")
     )
+    return _documents(messages).select(F.inline(unpacked))
 
 
 def decode_with_quarantine(messages: DataFrame, out_dir: str) -> tuple[str, str]:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedsmith.functions.text import glob_to_regex, strip_terminator
+from feedsmith.functions.text import glob_prefix, glob_to_regex, strip_terminator
 from feedsmith.session import materialize
 
 ARTICLE_GLOB = "articles*.csv"
@@ -85,9 +85,16 @@ def lines_from_table(lines: DataFrame, glob: str = ARTICLE_GLOB, name_col: str =
     """A stored line table restricted to files matching ``glob``, terminators removed.
 
     The table has the shape ``scan_lines`` returns, so every job downstream of
-    the scan runs the same on a folder and on its stored lines.
+    the scan runs the same on a folder and on its stored lines. The glob's
+    literal prefix is also given as a ``startswith`` filter, which Parquet
+    scans push down to skip row groups by their min/max statistics.
     """
-    return lines.where(F.col(name_col).rlike(glob_to_regex(glob))).select(
+    name = F.col(name_col)
+    prefix = glob_prefix(glob)
+    wanted = name.rlike(glob_to_regex(glob))
+    if prefix:
+        wanted = name.startswith(prefix) & wanted
+    return lines.where(wanted).select(
         name_col, "line_no", strip_terminator(F.col("line")).alias("line")
     )
 

@@ -91,9 +91,10 @@ def feed_stream_job(
 def batch_ingest_counts(lines: DataFrame, header: str = ARTICLE_HEADER) -> DataFrame:
     """Per file of a micro-batch: lines read, header lines, accepted and rejected."""
     line = F.col("line")
-    head = line == header
-    ok = is_record(line)
-    return lines.groupBy("source_file").agg(
+    flagged = lines.select("source_file", (line == header).alias("_head"), is_record(line).alias("_ok"))
+    head = F.col("_head")
+    ok = F.col("_ok")
+    return flagged.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(head).alias("headers"),
         F.count_if(~head & ok).alias("accepted"),

@@ -33,6 +33,7 @@ from feedsmith.plans.feed import upsert_latest
 from feedsmith.plans.topic import (
     WINDOW_MINUTES,
     decoded,
+    decoded_messages,
     latest_by_article_id,
     retrieved_time,
 )
@@ -187,12 +188,10 @@ def window_counts_job(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = fresh_records(spark, batch, marks_root, batch_id)
-        keyed = fresh.select("partition", "offset", "timestamp", "value")
-        d = decoded(keyed)
+        d = decoded_messages(fresh)
         w = F.window("timestamp", f"{minutes} minutes")
         counts = (
-            d.where("decodable")
-            .groupBy(w.start.alias("window_start"), "publication")
+            d.groupBy(w.start.alias("window_start"), "publication")
             .agg(F.count(F.lit(1)).alias("messages"))
         )
         counts.write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
@@ -229,7 +228,7 @@ def latest_by_id_job(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        d = decoded(batch).where("decodable").select("partition", "offset", "timestamp", *MESSAGE_FIELDS)
+        d = decoded_messages(batch)
         ranked = d.select(
             "partition", "offset", "timestamp", retrieved_time().alias("_r"), *MESSAGE_FIELDS
         )
@@ -285,7 +284,7 @@ def watermarked_counts_job(
     """
     # Event time must be a zoned timestamp; the zone-less text is read in the
     # session zone and the window bounds are turned back into zone-less time.
-    d = decoded(records).where("decodable").select(
+    d = decoded_messages(records).select(
         retrieved_time().cast("timestamp").alias("retrieved_at"), "publication"
     )
     counts = (
