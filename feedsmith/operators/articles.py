@@ -48,15 +48,25 @@ def record_pattern(fields=ARTICLE_FIELDS, nonempty=("publication",)) -> str:
 
 RECORD_PATTERN = record_pattern()
 _JOINED_FIELDS = "\n".join(f"${i}" for i in range(1, len(ARTICLE_FIELDS) + 1))
+# Joins the fields of text that may hold line breaks (rejoined records).
+_FIELD_SEP = "\u0001\u0002"
+_JOINED_FIELDS_SAFE = _FIELD_SEP.join(f"${i}" for i in range(1, len(ARTICLE_FIELDS) + 1))
 
 
-def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``_fields`` (nine strings, or one for a rejected line) and ``_accepted``."""
+def with_fields(lines: DataFrame, line_col: str = "line", allow_breaks: bool = False) -> DataFrame:
+    """Add ``_fields`` (nine strings, or one for a rejected line) and ``_accepted``.
+
+    Physical lines hold no ``\n``, so it joins the captured fields. With
+    ``allow_breaks`` (text rejoined from several lines) a two-character
+    control sequence joins them instead, and text already holding it counts
+    as rejected.
+    """
     line = F.col(line_col)
+    sep, joined = ("\n", _JOINED_FIELDS) if not allow_breaks else (_FIELD_SEP, _JOINED_FIELDS_SAFE)
     split = lines.withColumn(
-        "_fields", F.split(F.regexp_replace(line, RECORD_PATTERN, _JOINED_FIELDS), "\n", -1)
+        "_fields", F.split(F.regexp_replace(line, RECORD_PATTERN, joined), sep, -1)
     )
-    accepted = (F.size("_fields") == len(ARTICLE_FIELDS)) & ~line.contains("\n")
+    accepted = (F.size("_fields") == len(ARTICLE_FIELDS)) & ~line.contains(sep)
     return split.withColumn("_accepted", accepted)
 
 
