@@ -139,6 +139,25 @@ def lag_check(decoded_rows: DataFrame, limit: int = LAG_LIMIT_SECONDS) -> DataFr
     )
 
 
+def lag_by_publication(decoded_rows: DataFrame, limit: int = LAG_LIMIT_SECONDS) -> DataFrame:
+    """Per publication: records, how many keep the lag law, and the lag range and mean.
+
+    Lags are summed as whole microseconds, so the mean does not depend on
+    the order in which partial sums meet.
+    """
+    micros = F.timestamp_diff("MICROSECOND", retrieved_time(), F.col("timestamp"))
+    lags = distinct_records(decoded_rows).select("publication", micros.alias("_us"))
+    us = F.col("_us")
+    seconds = F.lit(1_000_000.0)
+    return lags.groupBy("publication").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if((us >= 0) & (us <= limit * 1_000_000)).alias("in_range"),
+        (F.min(us) / seconds).alias("min_lag_seconds"),
+        (F.max(us) / seconds).alias("max_lag_seconds"),
+        (F.avg(us) / seconds).alias("avg_lag_seconds"),
+    )
+
+
 def normalize_json(decoded_rows: DataFrame) -> DataFrame:
     """Per record, the value re-encoded in one canonical compact layout."""
     return distinct_records(decoded_rows).select(
@@ -218,6 +237,10 @@ def lag_check_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lag_check(decoded_messages(topic_records(spark, tables_dir)))
 
 
+def lag_by_publication_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lag_by_publication(decoded_messages(topic_records(spark, tables_dir)))
+
+
 def normalize_json_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize_json(decoded_messages(topic_records(spark, tables_dir)))
 
@@ -311,3 +334,13 @@ FROM feed_messages"""
 
 STREAM_TO_TABLE_SQL = f"""WITH {DECODED_CTE_SQL}
 SELECT "partition", "offset", "timestamp", {_FIELDS_SQL} FROM distinct_decoded"""
+
+LAG_BY_PUBLICATION_SQL = f"""WITH {DECODED_CTE_SQL},
+lags AS (
+  SELECT publication, epoch_us("timestamp") - epoch_us(try_cast(retrieved AS TIMESTAMP)) AS us
+  FROM distinct_decoded
+)
+SELECT publication, count(*) AS records, count(*) FILTER (WHERE us >= 0 AND us <= 3600000000) AS in_range,
+       min(us) / 1000000.0 AS min_lag_seconds, max(us) / 1000000.0 AS max_lag_seconds,
+       avg(us) / 1000000.0 AS avg_lag_seconds
+FROM lags GROUP BY publication"""
