@@ -80,16 +80,17 @@ def article_feed_job(
     as_of=None,
     max_lag_seconds: int = MAX_LAG_SECONDS,
     seed: int = DEFAULT_SEED,
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Batch feed: folder of article files -> messages in a folder sink (read back).
 
     Reads only files matching ``articles*.csv``, drops line 1 of each file
-    and writes one Parquet row ``(topic, value)`` per accepted line,
-    replacing what the sink held.
+    and writes one Parquet row ``(topic, value)`` per accepted line. ``mode``
+    is the Spark save mode for the sink (``overwrite`` replaces what it held).
     """
     lines = drop_headers(scan_lines(spark, directory))
     messages = article_messages(lines, topic, as_of, max_lag_seconds, seed)
-    messages.write.mode("overwrite").parquet(sink_dir)
+    messages.write.mode(mode).parquet(sink_dir)
     return read_sink(spark, sink_dir)
 
 
@@ -125,6 +126,7 @@ def feed_with_quarantine(
     as_of=None,
     max_lag_seconds: int = MAX_LAG_SECONDS,
     seed: int = DEFAULT_SEED,
+    mode: str = "errorifexists",
 ) -> tuple[str, str]:
     """Publish accepted lines and quarantine the rest in a single pass.
 
@@ -152,18 +154,22 @@ def feed_with_quarantine(
         F.when(ok, message).alias("value"),
         F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
     )
-    out.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    out.write.mode(mode).partitionBy("outcome").parquet(out_dir)
     return f"{out_dir}/outcome=accepted", f"{out_dir}/outcome=rejected"
 
 
-def write_parsed_table(articles: DataFrame, path: str) -> DataFrame:
-    """Write accepted articles partitioned by publication, replacing the table; read it back.
+def write_parsed_table(articles: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+    """Write accepted articles partitioned by publication and read the table back.
+
+    The job's table is replaced on every run (``mode`` ``overwrite``, the
+    caller's choice of ``path``); pass ``errorifexists`` to refuse an
+    existing folder.
 
     No shuffle before the write: each task writes the publications it holds,
     so a publication with a large share of the rows is still written by many
     tasks.
     """
-    articles.write.mode("overwrite").partitionBy("publication").parquet(path)
+    articles.write.mode(mode).partitionBy("publication").parquet(path)
     return (
         articles.sparkSession.read.schema(ARTICLE_SCHEMA)
         .parquet(path)

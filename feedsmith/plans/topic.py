@@ -73,11 +73,12 @@ def decoded_messages(messages: DataFrame) -> DataFrame:
     return _documents(messages).select(F.inline(unpacked))
 
 
-def decode_with_quarantine(messages: DataFrame, out_dir: str) -> tuple[str, str]:
+def decode_with_quarantine(messages: DataFrame, out_dir: str, mode: str = "errorifexists") -> tuple[str, str]:
     """Decode every record once and write it to ``outcome=decoded`` or ``outcome=quarantine``.
 
     Quarantined rows keep partition, offset, timestamp and the raw value.
-    Returns the two folder paths.
+    ``mode`` is the Spark save mode for ``out_dir`` (``overwrite`` replaces
+    what it held). Returns the two folder paths.
     """
     d = decoded(messages)
     ok = F.col("decodable")
@@ -89,7 +90,7 @@ def decode_with_quarantine(messages: DataFrame, out_dir: str) -> tuple[str, str]
         *[F.when(ok, F.col(m)).alias(m) for m in MESSAGE_FIELDS],
         F.when(ok, F.lit("decoded")).otherwise(F.lit("quarantine")).alias("outcome"),
     )
-    out.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    out.write.mode(mode).partitionBy("outcome").parquet(out_dir)
     return f"{out_dir}/outcome=decoded", f"{out_dir}/outcome=quarantine"
 
 

@@ -45,11 +45,11 @@ def write_delimited(
     df: DataFrame,
     path: str,
     sep: str = ",",
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     single_file: bool = False,
     header: bool = True,
 ) -> None:
-    """Write CSV with a header; ``overwrite`` replaces whatever ``path`` held.
+    """Write CSV with a header; ``mode`` is Spark's save mode (``overwrite`` replaces ``path``).
 
     ``single_file`` shuffles the rows into one partition so exactly one part
     file is written; the upstream scan and transforms keep their parallelism
