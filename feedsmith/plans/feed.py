@@ -165,11 +165,12 @@ def write_parsed_table(articles: DataFrame, path: str, mode: str = "overwrite")
     caller's choice of ``path``); pass ``errorifexists`` to refuse an
     existing folder.
 
-    No shuffle before the write: each task writes the publications it holds,
-    so a publication with a large share of the rows is still written by many
-    tasks.
+    A ``rebalance`` hint on publication lets adaptive execution size the
+    output: rows of a publication are gathered so each writes few files,
+    while a publication holding a large share of the rows is split over
+    several tasks instead of landing in one.
     """
-    articles.write.mode(mode).partitionBy("publication").parquet(path)
+    articles.hint("rebalance", "publication").write.mode(mode).partitionBy("publication").parquet(path)
     return (
         articles.sparkSession.read.schema(ARTICLE_SCHEMA)
         .parquet(path)
