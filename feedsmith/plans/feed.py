@@ -94,6 +94,31 @@ def article_feed_job(
     return read_sink(spark, sink_dir)
 
 
+def article_feed_kafka_job(
+    spark: SparkSession,
+    directory: str,
+    topic: str,
+    brokers: str,
+    username: str,
+    password: str,
+    as_of=None,
+    max_lag_seconds: int = MAX_LAG_SECONDS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Batch feed to a Kafka topic: keyless JSON messages over SASL_SSL / SCRAM-SHA-256.
+
+    Every task sends its share of the messages; a failed send fails the
+    job, and a retried task sends again (at-least-once delivery). Returns
+    the frame that was handed to the topic.
+    """
+    from feedsmith.sources.kafka import publish
+
+    lines = drop_headers(scan_lines(spark, directory))
+    messages = article_messages(lines, topic, as_of, max_lag_seconds, seed)
+    publish(messages, topic, brokers, username, password)
+    return messages
+
+
 def ingest_report(lines: DataFrame) -> DataFrame:
     """Per file: physical lines, and lines after line 1 accepted or rejected.
 
