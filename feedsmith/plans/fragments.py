@@ -28,7 +28,12 @@ from feedsmith.sources.lines import in_source_order
 RECORD_START = r"\A\p{Nd}+,"
 
 
-def multiline_fragments(records: DataFrame) -> DataFrame:
+# Runs whose rejoined text would exceed this many characters are reported
+# (positions and line count) but not reassembled into one value.
+MAX_RECORD_CHARS = 16 * 1024 * 1024
+
+
+def multiline_fragments(records: DataFrame, max_record_chars: int = MAX_RECORD_CHARS) -> DataFrame:
     """One row per run of fragment lines, rejoined with the line before it.
 
     Columns: source_file, first_line_no (the record's first line, or the
@@ -36,18 +41,30 @@ def multiline_fragments(records: DataFrame) -> DataFrame:
     lines (physical lines rejoined), start_accepted (the first line alone
     fits the grammar), recovered (the rejoined text fits it) and the nine
     fields of a recovered record (null otherwise).
+
+    Every run is reported. Its text is reassembled only when it stays within
+    ``max_record_chars``; a longer run (no real record is that long) keeps
+    ``recovered`` null instead of gathering an unbounded value in one row.
     """
     line = F.col("line")
     fragments = records.where(
         ~line.rlike(RECORD_START) & ~is_blank(line) & (line != ARTICLE_HEADER)
     ).select("source_file", "line_no", "line")
-    ranked = in_source_order(fragments)
-    runs = ranked.groupBy("source_file", (F.col("line_no") - F.col("position")).alias("_run")).agg(
+    ranked = in_source_order(fragments).withColumn("_run", F.col("line_no") - F.col("position"))
+    keys = ["source_file", "_run"]
+    stats = ranked.groupBy(*keys).agg(
         F.min("line_no").alias("_head"),
         F.max("line_no").alias("last_line_no"),
         F.count(F.lit(1)).alias("_fragments"),
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"),
+        F.sum(F.length("line") + 1).alias("_chars"),
+    )
+    small = stats.where(F.col("_chars") <= max_record_chars).select(*keys)
+    texts = (
+        ranked.join(small, keys)
+        .groupBy(*keys)
+        .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"))
     )
+    runs = stats.join(texts, keys, "left")
     starts = records.where(line.rlike(RECORD_START)).select(
         "source_file",
         (F.col("line_no") + 1).alias("_head"),
@@ -62,17 +79,18 @@ def multiline_fragments(records: DataFrame) -> DataFrame:
         "last_line_no",
         (F.col("_fragments") + F.when(F.col("_start").isNotNull(), 1).otherwise(0)).alias("lines"),
         F.coalesce(is_record(F.col("_start")), F.lit(False)).alias("start_accepted"),
+        F.col("_parts").isNotNull().alias("_assembled"),
         text.alias("line"),
     )
     split = with_fields(rejoined, allow_breaks=True)
-    ok = F.col("_accepted")
+    ok = F.col("_accepted") & F.col("_assembled")
     return split.select(
         "source_file",
         "first_line_no",
         "last_line_no",
         "lines",
         "start_accepted",
-        ok.alias("recovered"),
+        F.when(F.col("_assembled"), F.col("_accepted")).alias("recovered"),
         *[F.when(ok, c).alias(name) for c, name in zip(field_columns(), ARTICLE_FIELDS)],
     )
 
