@@ -104,13 +104,12 @@ def drop_headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") > 1)
 
 
-def in_source_order(lines: DataFrame) -> DataFrame:
-    """Lines numbered 1..n by file name (compared as text) and then line number.
+def _ranked_by_sort(lines: DataFrame) -> DataFrame:
+    """Rank 1..n by (source_file, line_no) with a distributed sort.
 
-    A global sort: Spark range-partitions on (source_file, line_no), the
-    sorted partitions are written once, and each row's rank is its place in
-    its partition plus the sizes of all earlier partitions (one small row per
-    partition, broadcast), so no single task ever holds all lines.
+    Spark range-partitions on the order, the sorted partitions are written
+    once, and each row's rank is its place in its partition plus the sizes
+    of all earlier partitions (one small row per partition, broadcast).
     """
     ordered = lines.repartitionByRange("source_file", "line_no").sortWithinPartitions(
         "source_file", "line_no"
@@ -129,6 +128,50 @@ def in_source_order(lines: DataFrame) -> DataFrame:
         "_part", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
     return ordered.join(F.broadcast(offsets), "_part").select(
-        (F.col("_row") - F.col("_first") + F.col("_before") + 1).alias("position"),
-        *[c for c in lines.columns],
+        (F.col("_row") - F.col("_first") + F.col("_before") + 1).alias("_rank"),
+        *lines.columns,
+    )
+
+
+def in_source_order(lines: DataFrame) -> DataFrame:
+    """Lines numbered 1..n by file name (compared as text) and then line number.
+
+    One row per file is aggregated first: line count, first and last line
+    number and distinct line numbers. A file's offset is the number of lines
+    in files with smaller names. Where a file's line numbers run without gaps
+    or repeats (always, for a folder scan) a line's position is its offset
+    plus ``line_no - first + 1``: no sort and no shuffle of the lines
+    themselves. Lines of any other file are ranked by a distributed sort of
+    those files only.
+    """
+    stats = lines.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("line_no").alias("_lo"),
+        F.max("line_no").alias("_hi"),
+        F.count_distinct("line_no").alias("_distinct"),
+    )
+    earlier = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = materialize(
+        stats.select(
+            "source_file",
+            "_lo",
+            ((F.col("_n") == F.col("_hi") - F.col("_lo") + 1) & (F.col("_n") == F.col("_distinct"))).alias(
+                "_dense"
+            ),
+            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+        ),
+        "source-order-files",
+    )
+    if files.count() <= SPLIT_BROADCAST_ROWS:
+        files = F.broadcast(files)
+    keyed = lines.join(files, "source_file")
+    dense = keyed.where("_dense").select(
+        (F.col("_offset") + F.col("line_no") - F.col("_lo") + 1).alias("position"), *lines.columns
+    )
+    rest = keyed.where(~F.col("_dense"))
+    sparse_ranked = _ranked_by_sort(rest.select(*lines.columns, "_offset"))
+    first_rank = sparse_ranked.groupBy("source_file").agg(F.min("_rank").alias("_first_rank"))
+    sparse = sparse_ranked.join(first_rank, "source_file").select(
+        (F.col("_offset") + F.col("_rank") - F.col("_first_rank") + 1).alias("position"), *lines.columns
     )
+    return dense.unionByName(sparse)

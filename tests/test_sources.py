@@ -68,11 +68,16 @@ def test_source_order_over_many_partitions(spark):
         F.concat(F.lit("articles"), (F.col("id") % 13).cast("string"), F.lit(".csv")).alias("source_file"),
         (F.col("id") + 2).alias("line_no"),
         F.col("id").cast("string").alias("line"),
-    ).repartition(9)
+    )
+    dense = spark.range(1, 301).select(
+        F.lit("articlesX.csv").alias("source_file"), F.col("id").alias("line_no"), F.lit("d").alias("line")
+    )
+    repeated = spark.createDataFrame([("articles7.csv", 3, "r"), ("articles7.csv", 3, "r")], lines.schema)
+    lines = lines.unionByName(dense).unionByName(repeated).repartition(9)
     got = in_source_order(lines).orderBy("position").collect()
     want = sorted((r["source_file"], r["line_no"]) for r in lines.collect())
     assert [(r["source_file"], r["line_no"]) for r in got] == want
-    assert [r["position"] for r in got] == list(range(1, 5001))
+    assert [r["position"] for r in got] == list(range(1, 5303))
 
 
 def test_kafka_options_hide_password(spark):
