@@ -162,12 +162,15 @@ def in_source_order(lines: DataFrame) -> DataFrame:
         ),
         "source-order-files",
     )
+    sparse_files = files.where(~F.col("_dense")).count()
     if files.count() <= SPLIT_BROADCAST_ROWS:
         files = F.broadcast(files)
     keyed = lines.join(files, "source_file")
     dense = keyed.where("_dense").select(
         (F.col("_offset") + F.col("line_no") - F.col("_lo") + 1).alias("position"), *lines.columns
     )
+    if sparse_files == 0:
+        return dense
     rest = keyed.where(~F.col("_dense"))
     sparse_ranked = _ranked_by_sort(rest.select(*lines.columns, "_offset"))
     first_rank = sparse_ranked.groupBy("source_file").agg(F.min("_rank").alias("_first_rank"))
