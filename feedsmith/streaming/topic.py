@@ -29,7 +29,6 @@ from pyspark.sql.types import (
 )
 
 from feedsmith.operators.articles import MESSAGE_FIELDS
-from feedsmith.plans.feed import upsert_latest
 from feedsmith.plans.topic import (
     WINDOW_MINUTES,
     decoded,
@@ -214,6 +213,9 @@ def read_window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+_LATEST_ORDER = ("_r", "timestamp", "partition", "offset")
+
+
 def latest_by_id_job(
     spark: SparkSession,
     records: DataFrame,
@@ -223,8 +225,12 @@ def latest_by_id_job(
 ):
     """Keep a per-id table of the latest retrieved message, upserted every micro-batch.
 
-    Batch ``n`` merges its per-id winners into version ``n - 1`` of the table
-    and writes version ``n``; a replayed batch rebuilds the same version.
+    Merge on read: batch ``n`` writes only its own per-id winners to
+    ``table_root/delta/batch_id=<n>`` (overwrite, so a replay rebuilds the
+    same delta), so a batch costs what the batch holds, never a rewrite of
+    the whole table. ``read_latest_table`` merges the base and the deltas
+    with one map-side ``max`` per id; ``compact_latest_table`` folds the
+    deltas into a new base.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -232,11 +238,7 @@ def latest_by_id_job(
         ranked = d.select(
             "partition", "offset", "timestamp", retrieved_time().alias("_r"), *MESSAGE_FIELDS
         )
-        winners = _winners(ranked)
-        prev = _latest_before(spark, table_root, batch_id)
-        if prev is not None:
-            winners = upsert_latest(spark.read.parquet(prev), winners, ("_r", "timestamp", "partition", "offset"))
-        winners.write.mode("overwrite").parquet(f"{table_root}/batch_id={batch_id}")
+        _winners(ranked).write.mode("overwrite").parquet(f"{table_root}/delta/batch_id={batch_id}")
 
     writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:
@@ -248,9 +250,7 @@ def latest_by_id_job(
 
 
 def _winners(ranked: DataFrame) -> DataFrame:
-    order = F.struct(
-        F.col("_r"), F.col("timestamp"), F.col("partition"), F.col("offset"), *[F.col(m) for m in MESSAGE_FIELDS]
-    )
+    order = F.struct(*[F.col(c) for c in _LATEST_ORDER], *[F.col(m) for m in MESSAGE_FIELDS])
     return (
         ranked.where(F.col("id") != "")
         .groupBy(F.col("id").alias("_key"))
@@ -259,11 +259,34 @@ def _winners(ranked: DataFrame) -> DataFrame:
     )
 
 
+def _merged_latest(spark: SparkSession, table_root: str) -> tuple[DataFrame | None, int | None]:
+    bases = batch_versions(spark, f"{table_root}/base")
+    base_id = bases[-1] if bases else None
+    deltas = [v for v in batch_versions(spark, f"{table_root}/delta") if base_id is None or v > base_id]
+    parts = [spark.read.parquet(f"{table_root}/base/batch_id={base_id}")] if base_id is not None else []
+    parts += [spark.read.parquet(f"{table_root}/delta/batch_id={v}") for v in deltas]
+    if not parts:
+        return None, None
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    last = max(deltas) if deltas else base_id
+    return _winners(union), last
+
+
 def read_latest_table(spark: SparkSession, table_root: str) -> DataFrame:
-    versions = batch_versions(spark, table_root)
-    if not versions:
+    """The current per-id table: the latest base merged with the newer deltas."""
+    merged, _ = _merged_latest(spark, table_root)
+    if merged is None:
         return spark.createDataFrame([], ", ".join(f"{m} string" for m in MESSAGE_FIELDS))
-    return spark.read.parquet(f"{table_root}/batch_id={versions[-1]}").select(*MESSAGE_FIELDS)
+    return merged.select(*MESSAGE_FIELDS)
+
+
+def compact_latest_table(spark: SparkSession, table_root: str) -> None:
+    """Fold all deltas into a new base named after the last delta it includes."""
+    merged, last = _merged_latest(spark, table_root)
+    if merged is not None:
+        merged.write.mode("overwrite").parquet(f"{table_root}/base/batch_id={last}")
 
 
 def watermarked_counts_job(

@@ -85,3 +85,35 @@ def test_topic_stream_to_table_exactly_once(spark, scratch):
         (0, 0, "1"), (0, 1, "2"), (1, 1, "4")]
     bad = topic_stream.read_decoded_table(spark, out, "quarantine")
     assert sorted((r["partition"], r["offset"]) for r in bad.collect()) == [(0, 2), (1, 0)]
+
+
+def test_latest_table_merge_on_read_and_compaction(spark, scratch):
+    # Made-up topic records: id 1 is re-retrieved later, id 2 ties on retrieval time.
+    import datetime as dt
+
+    from feedsmith.plans.topic import decoded_messages, latest_by_article_id
+
+    def msg(i, title, retrieved):
+        return ('{"id":"%s","title":"%s","publication":"P","author":"a","date":"d","year":"y",'
+                '"month":"m","url":"u","content":"c","retrieved":"%s"}' % (i, title, retrieved))
+
+    def rows(items):
+        return [("articles", p, o, dt.datetime(2024, 2, 1, 0, o), 0, None, v.encode()) for p, o, v in items]
+
+    waves = [
+        rows([(0, 0, msg(1, "old", "2024-01-31 23:00:00")), (0, 1, msg(2, "a", "2024-01-31 23:10:00"))]),
+        rows([(1, 0, msg(1, "new", "2024-01-31 23:30:00")), (1, 1, msg(2, "b", "2024-01-31 23:10:00"))]),
+        rows([(0, 2, msg(1, "older", "2024-01-31 22:00:00")), (0, 3, msg(3, "x", "2024-01-31 23:59:59.5"))]),
+    ]
+    schema = topic_stream.RECORD_SCHEMA
+    root, ck = f"{scratch}/latest", f"{scratch}/ck"
+    for i, wave in enumerate(waves):
+        spark.createDataFrame(wave, schema).coalesce(1).write.parquet(f"{scratch}/landing/{i}")
+        topic_stream.latest_by_id_job(spark, topic_stream.read_record_folder_stream(spark, f"{scratch}/landing/*"), root, ck)
+        if i == 1:
+            topic_stream.compact_latest_table(spark, root)
+    got = sorted((r["id"], r["title"]) for r in topic_stream.read_latest_table(spark, root).collect())
+    assert got == [("1", "new"), ("2", "b"), ("3", "x")]
+    everything = spark.createDataFrame([r for w in waves for r in w], schema)
+    want = sorted((r["id"], r["title"]) for r in latest_by_article_id(decoded_messages(everything)).collect())
+    assert got == want
