@@ -152,7 +152,8 @@ def stream_to_table_job(
         )
         target = f"{out_dir}/records/batch_id={batch_id}"
         out.write.mode("overwrite").partitionBy("outcome").parquet(target)
-        written = spark.read.parquet(target).select("partition", "offset")
+        # An explicit schema: a batch with no rows leaves a folder without files.
+        written = spark.read.schema("partition int, offset bigint").parquet(target)
         _advance_marks(spark, written, marks_root, batch_id)
 
     writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
