@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from feedsmith.operators.articles import ARTICLE_FIELDS, ARTICLE_HEADER, field_columns, is_record, with_fields
 from feedsmith.operators.grades import is_blank
 from feedsmith.plans.corpus import ARTICLES_CTE_SQL, RECORD_PATTERN_RE2, corpus_records
+from feedsmith.session import materialize
 from feedsmith.sources.lines import in_source_order
 
 # A line that starts like a record: a run of digits (any script), then a comma.
@@ -47,9 +48,12 @@ def multiline_fragments(records: DataFrame, max_record_chars: int = MAX_RECORD_C
     ``recovered`` null instead of gathering an unbounded value in one row.
     """
     line = F.col("line")
-    fragments = records.where(
-        ~line.rlike(RECORD_START) & ~is_blank(line) & (line != ARTICLE_HEADER)
-    ).select("source_file", "line_no", "line")
+    fragments = materialize(
+        records.where(~line.rlike(RECORD_START) & ~is_blank(line) & (line != ARTICLE_HEADER)).select(
+            "source_file", "line_no", "line"
+        ),
+        "record-fragments",
+    )
     ranked = in_source_order(fragments).withColumn("_run", F.col("line_no") - F.col("position"))
     keys = ["source_file", "_run"]
     stats = ranked.groupBy(*keys).agg(
@@ -65,11 +69,18 @@ def multiline_fragments(records: DataFrame, max_record_chars: int = MAX_RECORD_C
         .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"))
     )
     runs = stats.join(texts, keys, "left")
-    starts = records.where(line.rlike(RECORD_START)).select(
-        "source_file",
-        (F.col("line_no") + 1).alias("_head"),
-        F.col("line_no").alias("_start_no"),
-        F.col("line").alias("_start"),
+    # The line before each run, if it starts like a record: a join of the
+    # lines with the (few) run heads instead of a second pass over all lines.
+    before = runs.select("source_file", (F.col("_head") - 1).alias("line_no"))
+    starts = (
+        records.join(before, ["source_file", "line_no"], "left_semi")
+        .where(line.rlike(RECORD_START))
+        .select(
+            "source_file",
+            (F.col("line_no") + 1).alias("_head"),
+            F.col("line_no").alias("_start_no"),
+            F.col("line").alias("_start"),
+        )
     )
     joined = runs.join(starts, ["source_file", "_head"], "left")
     text = F.concat_ws("\n", F.col("_start"), F.concat_ws("\n", F.col("_parts.line")))
