@@ -25,7 +25,6 @@ from feedsmith.operators.articles import (
     ARTICLE_FIELDS,
     ARTICLE_HEADER,
     MESSAGE_FIELDS,
-    article_records,
     is_record,
     parse_articles,
     parse_records,
@@ -224,10 +223,6 @@ def upsert_latest(table: DataFrame, increment: DataFrame, order: tuple[str, ...]
 # Entry points over a folder of tables ---------------------------------------
 
 
-def _articles_for_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return corpus_records(spark, tables_dir)
-
-
 def parse_articles_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accepted_articles(spark, tables_dir)
 

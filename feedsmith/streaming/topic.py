@@ -33,7 +33,6 @@ from feedsmith.plans.topic import (
     WINDOW_MINUTES,
     decoded,
     decoded_messages,
-    latest_by_article_id,
     retrieved_time,
 )
 from feedsmith.session import batch_versions
