@@ -37,3 +37,43 @@ def test_grammar_matches_backtracking_reference(spark, lines):
             assert i not in rejected
             assert parsed[i] == list(m.groups())
     assert len(parsed) + len(rejected) == len(lines)
+
+
+TEXT = st.text(st.characters(blacklist_categories=("Cs",)), max_size=30)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(TEXT, TEXT), min_size=1, max_size=20))
+def test_json_encoders_round_trip(spark, rows):
+    import json
+
+    from feedsmith.functions.json import canonical_json, decode_members, message_json
+
+    df = spark.createDataFrame(rows, "a string, b string")
+    out = df.select(
+        "a", "b", message_json(["a", "b"]).alias("m"), canonical_json(["a", "b"]).alias("c")
+    ).collect()
+    for r in out:
+        assert json.loads(r["m"]) == {"a": r["a"], "b": r["b"]}
+        assert json.loads(r["c"]) == {"a": r["a"], "b": r["b"]}
+    from pyspark.sql import functions as F
+
+    ok, members = decode_members(F.col("c"), ["a", "b"])
+    decoded = df.select(canonical_json(["a", "b"]).alias("c")).select(ok.alias("ok"), *members).collect()
+    assert all(r["ok"] for r in decoded)
+    assert sorted((r["a"], r["b"]) for r in decoded) == sorted(rows)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(st.characters(blacklist_categories=("Cs",)), max_size=700), min_size=1, max_size=10))
+def test_truncation_is_idempotent_and_bounded(spark, texts):
+    from feedsmith.functions.text import truncate_text
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    out = df.select("t", truncate_text("t").alias("once"), truncate_text(truncate_text("t")).alias("twice")).collect()
+    for r in out:
+        assert r["once"] == r["twice"]
+        if len(r["t"]) <= 500:
+            assert r["once"] == r["t"]
+        else:
+            assert r["once"] == r["t"][:500] + ".." and len(r["once"]) == 502
