@@ -160,23 +160,39 @@ def latest_by_id(articles: DataFrame, order: tuple[str, ...] = ("source_file", "
 def copied_files(lines: DataFrame) -> DataFrame:
     """Pairs of files with the same line count and equal text at every line number.
 
-    Each file gets a fingerprint (line count and two position-sensitive
-    64-bit hash sums, exact integer arithmetic); files are paired only within
-    a fingerprint, so no other pair is ever formed.
+    Each file gets a fingerprint: its line count and two position-sensitive
+    64-bit hash sums, in exact integer arithmetic. Only files that share a
+    fingerprint can be copies. Each such file is then compared line by line
+    with its group's first file (a join on line number), so a hash
+    collision can never report a false pair. The cost stays linear in the
+    candidates' lines, and pairs are formed only among files that verified
+    equal to that first file.
     """
     h1 = F.xxhash64(F.lit("copy-a"), F.col("line_no"), F.col("line")).cast("decimal(20,0)")
     h2 = F.xxhash64(F.lit("copy-b"), F.col("line_no"), F.col("line")).cast("decimal(20,0)")
     prints = lines.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2")
     )
-    a = prints.alias("a")
-    b = prints.alias("b")
+    groups = prints.groupBy("lines", "h1", "h2").agg(
+        F.min("source_file").alias("first_file"), F.count(F.lit(1)).alias("members")
+    ).where(F.col("members") > 1)
+    candidates = prints.join(groups, ["lines", "h1", "h2"]).select("source_file", "first_file", "lines")
+    member_lines = lines.join(candidates.where(F.col("source_file") != F.col("first_file")), "source_file")
+    first_lines = lines.select(
+        F.col("source_file").alias("first_file"), "line_no", F.col("line").alias("first_line")
+    )
+    mismatched = (
+        member_lines.join(first_lines, ["first_file", "line_no"], "left")
+        .where(F.col("first_line").isNull() | (F.col("first_line") != F.col("line")))
+        .select("source_file")
+        .distinct()
+    )
+    verified = candidates.join(mismatched, "source_file", "left_anti")
+    a = verified.alias("a")
+    b = verified.alias("b")
     return a.join(
         b,
-        (F.col("a.lines") == F.col("b.lines"))
-        & (F.col("a.h1") == F.col("b.h1"))
-        & (F.col("a.h2") == F.col("b.h2"))
-        & (F.col("a.source_file") < F.col("b.source_file")),
+        (F.col("a.first_file") == F.col("b.first_file")) & (F.col("a.source_file") < F.col("b.source_file")),
     ).select(
         F.col("a.source_file").alias("file_a"),
         F.col("b.source_file").alias("file_b"),
