@@ -52,9 +52,19 @@ def publish(messages: DataFrame, topic: str, brokers: str, username: str, passwo
     writer.save()
 
 
-def publish_stream(messages: DataFrame, topic: str, brokers: str, username: str, password: str, checkpoint_dir: str):
-    """Streaming form of ``publish``; progress lives in ``checkpoint_dir``."""
+def publish_stream(
+    messages: DataFrame,
+    topic: str,
+    brokers: str,
+    username: str,
+    password: str,
+    checkpoint_dir: str,
+    processing_time: str | None = None,
+):
+    """Streaming form of ``publish``; progress lives in ``checkpoint_dir``. Returns the query."""
     writer = kafka_frame(messages, topic).writeStream.format("kafka").option("checkpointLocation", checkpoint_dir)
     for k, v in kafka_options(brokers, username, password).items():
         writer = writer.option(k, v)
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
     return writer.start()

@@ -88,6 +88,34 @@ def feed_stream_job(
     return _run(writer, sink_dir, available_now)
 
 
+def feed_stream_to_kafka_job(
+    spark: SparkSession,
+    directory: str,
+    checkpoint_dir: str,
+    topic: str,
+    brokers: str,
+    username: str,
+    password: str,
+    max_lag_seconds: int = MAX_LAG_SECONDS,
+    seed: int = DEFAULT_SEED,
+    max_files: int = 1,
+    header: str = ARTICLE_HEADER,
+    processing_time: str | None = "30 seconds",
+):
+    """The live feed: newly landed files to keyless JSON messages on a Kafka topic.
+
+    Runs until stopped, taking at most ``max_files`` new files per trigger
+    (every ``processing_time``). Each message's retrieval time lies up to
+    ``max_lag_seconds`` before its micro-batch's time. Delivery is at least
+    once: a batch retried after a failure is sent again.
+    """
+    from feedsmith.sources.kafka import publish_stream
+
+    lines = stream_lines(spark, directory, ARTICLE_GLOB, max_files).where(F.col("line") != header)
+    messages = article_messages(lines, topic, None, max_lag_seconds, seed)
+    return publish_stream(messages, topic, brokers, username, password, checkpoint_dir, processing_time)
+
+
 def batch_ingest_counts(lines: DataFrame, header: str = ARTICLE_HEADER) -> DataFrame:
     """Per file of a micro-batch: lines read, header lines, accepted and rejected."""
     line = F.col("line")
