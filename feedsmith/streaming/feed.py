@@ -80,10 +80,19 @@ def feed_stream_job(
 
     ``as_of`` defaults to each micro-batch's time. With ``available_now`` the
     call processes every file present and returns; otherwise the query keeps
-    running and is returned.
+    running and is returned. Every micro-batch reports, in its progress
+    (``observedMetrics``), the lines it read (``feed_lines``: lines and
+    headers) and the messages it wrote (``feed_messages``); the lines
+    rejected are the difference.
     """
-    lines = stream_lines(spark, directory, ARTICLE_GLOB, max_files).where(F.col("line") != header)
+    raw = stream_lines(spark, directory, ARTICLE_GLOB, max_files)
+    is_header = F.col("line") == header
+    raw = raw.observe(
+        "feed_lines", F.count(F.lit(1)).alias("lines"), F.count_if(is_header).alias("headers")
+    )
+    lines = raw.where(~is_header)
     messages = article_messages(lines, topic, as_of, max_lag_seconds, seed)
+    messages = messages.observe("feed_messages", F.count(F.lit(1)).alias("messages"))
     writer = messages.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
     return _run(writer, sink_dir, available_now)
 

@@ -32,7 +32,11 @@ def test_stream_equals_batch_plus_headerless_first_lines(spark, scratch):
     for i, (name, lines) in enumerate(corpus().items()):
         write(f"{folder}/{name}", lines, now - 10 + i)
     batch = article_feed_job(spark, folder, f"{scratch}/batch", as_of=AS_OF)
-    feed_stream.feed_stream_job(spark, folder, f"{scratch}/stream", f"{scratch}/ck", as_of=AS_OF)
+    query = feed_stream.feed_stream_job(spark, folder, f"{scratch}/stream", f"{scratch}/ck", as_of=AS_OF)
+    observed = [p["observedMetrics"] for p in query.recentProgress if p["numInputRows"]]
+    assert sum(o["feed_lines"]["lines"] for o in observed) == sum(len(v) for v in corpus().values())
+    assert sum(o["feed_lines"]["headers"] for o in observed) == 3
+    assert sum(o["feed_messages"]["messages"] for o in observed) == 4
     streamed = spark.read.parquet(f"{scratch}/stream")
     b = sorted(r["value"] for r in batch.collect())
     s = sorted(r["value"] for r in streamed.collect())
