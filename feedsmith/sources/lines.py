@@ -162,8 +162,8 @@ def in_source_order(lines: DataFrame) -> DataFrame:
         ),
         "source-order-files",
     )
-    sparse_files = files.where(~F.col("_dense")).count()
-    if files.count() <= SPLIT_BROADCAST_ROWS:
+    n_files, sparse_files = files.agg(F.count(F.lit(1)), F.count_if(~F.col("_dense"))).first()
+    if n_files <= SPLIT_BROADCAST_ROWS:
         files = F.broadcast(files)
     keyed = lines.join(files, "source_file")
     dense = keyed.where("_dense").select(
