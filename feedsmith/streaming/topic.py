@@ -51,6 +51,10 @@ RECORD_SCHEMA = StructType(
 )
 
 
+# High-water marks (one row per topic partition) are broadcast up to this many rows.
+MAX_BROADCAST_PARTITIONS = 100_000
+
+
 def read_record_folder_stream(spark: SparkSession, folder: str, max_files: int = 1) -> DataFrame:
     """Topic records landing as Parquet files in ``folder``, a bounded number per step."""
     return (
@@ -103,7 +107,9 @@ def fresh_records(spark: SparkSession, batch: DataFrame, marks_root: str, batch_
     rows = batch.dropDuplicates(["partition", "offset"])
     if marks is None:
         return rows
-    hwm = F.broadcast(spark.read.parquet(marks).withColumnRenamed("offset", "_hwm"))
+    hwm = spark.read.parquet(marks).withColumnRenamed("offset", "_hwm")
+    if hwm.count() <= MAX_BROADCAST_PARTITIONS:
+        hwm = F.broadcast(hwm)
     return (
         rows.join(hwm, "partition", "left")
         .where(F.col("_hwm").isNull() | (F.col("offset") > F.col("_hwm")))
