@@ -262,6 +262,14 @@ def article_feed_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return article_messages(corpus_records(spark, tables_dir), DEFAULT_TOPIC, REPORT_AS_OF)
 
 
+def kafka_frame_from_tables(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """The frame the Kafka sink is handed (keyless, value as bytes), value shown as text."""
+    from feedsmith.sources.kafka import kafka_frame
+
+    frame = kafka_frame(article_messages(corpus_records(spark, tables_dir), topic, REPORT_AS_OF), topic)
+    return frame.select("topic", F.col("value").cast("string").alias("value"))
+
+
 def ingest_report_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_report(corpus_lines(spark, tables_dir))
 
