@@ -9,6 +9,8 @@ shuffle, no ordering, each input split feeds one output task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -202,6 +204,38 @@ def write_parsed_table(articles: DataFrame, path: str, mode: str = "overwrite")
     )
 
 
+def save_id_table(df: DataFrame, path: str, buckets: int) -> str:
+    """Write a per-id table bucketed (and sorted) by id at ``path``; return its table name.
+
+    Bucketing records the id hash partitioning in the catalog, so a later
+    merge reads the table already partitioned by id and shuffles only the
+    increment. Rows are hash-partitioned into the buckets first, so each
+    bucket is one file.
+    """
+    name = "feedsmith_by_id_" + uuid.uuid4().hex[:16]
+    (
+        df.repartition(buckets, "id")
+        .write.mode("errorifexists")
+        .bucketBy(buckets, "id")
+        .sortBy("id")
+        .option("path", path)
+        .saveAsTable(name)
+    )
+    return name
+
+
+def merge_into_id_table(
+    spark: SparkSession, table: str, increment: DataFrame, order: tuple[str, ...], path: str, buckets: int
+) -> str:
+    """Upsert an increment (one row per id) into a bucketed per-id table; write the new version.
+
+    The increment is hash-partitioned into the table's buckets, so the full
+    outer join reads the table without a shuffle. Returns the new table name.
+    """
+    merged = upsert_latest(spark.table(table), increment.repartition(buckets, "id"), order)
+    return save_id_table(merged, path, buckets)
+
+
 def upsert_latest(table: DataFrame, increment: DataFrame, order: tuple[str, ...]) -> DataFrame:
     """Merge an increment into a per-id table: the row later in ``order`` wins.
 
@@ -293,17 +327,21 @@ def parsed_table_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_increment_from_tables(
     spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-16 00:00:00"
 ) -> DataFrame:
-    """Per-id table from files landed by ``cutoff``, then merge the later landings."""
+    """Per-id table from files landed by ``cutoff``, then merge the later landings.
+
+    Both versions are tables bucketed by id (as many buckets as shuffle
+    partitions), written under the work folder.
+    """
     files = read_table(spark, tables_dir, "article_files").select("source_file", "landed_at")
     articles = accepted_articles(spark, tables_dir).join(files, "source_file")
     order = ("landed_at", "source_file", "line_no")
     early = F.col("landed_at") <= F.lit(cutoff).cast("timestamp_ntz")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table_path = fresh_dir(spark, "articles-by-id")
-    latest_by_id(articles.where(early), order).write.parquet(table_path + "/v=0")
-    table = spark.read.parquet(table_path + "/v=0")
-    merged = upsert_latest(table, latest_by_id(articles.where(~early), order), order)
-    merged.write.parquet(table_path + "/v=1")
-    return spark.read.parquet(table_path + "/v=1").select("source_file", "line_no", *ARTICLE_FIELDS)
+    base = save_id_table(latest_by_id(articles.where(early), order), table_path + "/v=0", buckets)
+    increment = latest_by_id(articles.where(~early), order)
+    merged = merge_into_id_table(spark, base, increment, order, table_path + "/v=1", buckets)
+    return spark.table(merged).select("source_file", "line_no", *ARTICLE_FIELDS)
 
 
 # Reference SQL (DuckDB, over the stored tables) ----------------------------
