@@ -37,3 +37,26 @@ def test_latest_by_id_takes_last_in_name_then_line_order(spark):
     df = spark.createDataFrame(rows, "source_file string, line_no long, id string, content string")
     got = sorted((r["id"], r["content"]) for r in latest_by_id(df).collect())
     assert got == [('"7"', "quoted id"), ("7", "from 2"), ("8", "late")]
+
+
+def test_reconciliation_counts_delivered_missing_and_stray(spark):
+    from feedsmith.operators.articles import ARTICLE_FIELDS, MESSAGE_FIELDS
+    from feedsmith.plans.reconcile import corpus_topic_reconciliation
+
+    # Made-up articles and topic messages.
+    long_body = "x" * 600
+
+    def art(i, pub, content):
+        return (str(i), "t", pub, "a", "d", "y", "m", "u", content)
+
+    articles = spark.createDataFrame(
+        [art(1, "P", "short"), art(1, "P", "short"), art(2, "P", long_body), art(3, "Q", "c")],
+        ", ".join(f"{f} string" for f in ARTICLE_FIELDS),
+    )
+    messages = spark.createDataFrame(
+        [art(1, "P", "short") + ("r1",), art(1, "P", "short") + ("r2",),
+         art(2, "P", "x" * 500 + "..") + ("r",), art(9, "Z", "c") + ("r",)],
+        ", ".join(f"{f} string" for f in MESSAGE_FIELDS),
+    )
+    got = sorted(tuple(r) for r in corpus_topic_reconciliation(articles, messages).collect())
+    assert got == [("P", 3, 3, 0, 0), ("Q", 1, 0, 1, 0), ("Z", 0, 0, 0, 1)]
