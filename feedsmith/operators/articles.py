@@ -56,7 +56,7 @@ _JOINED_FIELDS_SAFE = _FIELD_SEP.join(f"${i}" for i in range(1, len(ARTICLE_FIEL
 def with_fields(lines: DataFrame, line_col: str = "line", allow_breaks: bool = False) -> DataFrame:
     """Add ``_fields`` (nine strings, or one for a rejected line) and ``_accepted``.
 
-    Physical lines hold no ``\n``, so it joins the captured fields. With
+    Physical lines hold no ``\\n``, so it joins the captured fields. With
     ``allow_breaks`` (text rejoined from several lines) a two-character
     control sequence joins them instead, and text already holding it counts
     as rejected.
