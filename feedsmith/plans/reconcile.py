@@ -43,10 +43,15 @@ def corpus_topic_reconciliation(articles: DataFrame, messages: DataFrame) -> Dat
     sent = _keyed(messages.select(*ARTICLE_FIELDS)).select(_KEY, "publication").distinct()
     sent_keys = sent.select(_KEY, F.lit(True).alias("_sent"))
     corpus_keys = corpus.select(_KEY).distinct().select(_KEY, F.lit(True).alias("_known"))
-    per_record = corpus.join(sent_keys, _KEY, "left").groupBy("publication").agg(
-        F.count(F.lit(1)).alias("corpus_records"),
-        F.count_if(F.col("_sent").isNotNull()).alias("delivered"),
-        F.count_if(F.col("_sent").isNull()).alias("missing"),
+    # Repeated records collapse to one row per key with a count before the
+    # join, so an article repeated many times never piles up in one task.
+    counted = corpus.groupBy(_KEY, "publication").agg(F.count(F.lit(1)).alias("_n"))
+    n = F.col("_n")
+    sent_flag = F.col("_sent").isNotNull()
+    per_record = counted.join(sent_keys, _KEY, "left").groupBy("publication").agg(
+        F.sum(n).alias("corpus_records"),
+        F.sum(F.when(sent_flag, n).otherwise(0)).alias("delivered"),
+        F.sum(F.when(sent_flag, 0).otherwise(n)).alias("missing"),
     )
     stray = (
         sent.join(corpus_keys, _KEY, "left_anti")
