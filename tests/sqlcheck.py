@@ -25,9 +25,22 @@ def duck(tables_dir):
     return con
 
 
+# DuckDB result types and the Spark types they correspond to.
+DUCK_TO_SPARK = {
+    "VARCHAR": "string",
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "DOUBLE": "double",
+    "BOOLEAN": "boolean",
+    "TIMESTAMP": "timestamp_ntz",
+    "DATE": "date",
+}
+
+
 def assert_same(df, sql, tables_dir):
     rel = duck(tables_dir).sql(sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in rel.columns]
+    assert [t for _, t in df.dtypes] == [DUCK_TO_SPARK.get(str(t), str(t)) for t in rel.types]
     got = Counter(tuple(_norm(x) for x in r) for r in df.collect())
     want = Counter(tuple(_norm(x) for x in r) for r in rel.fetchall())
     assert sum(got.values()) == sum(want.values())
