@@ -100,3 +100,14 @@ def test_zero_byte_and_crlf_equal_lf(spark, scratch):
     write(f"{a}/articles1.csv", "h\r\n1\r\n2")
     write(f"{b}/articles1.csv", "h\n1\n2\n")
     assert sorted(scan_lines(spark, a).collect()) == sorted(scan_lines(spark, b).collect())
+
+
+def test_bad_utf8_byte_does_not_fail_the_scan(spark, scratch):
+    # A made-up file with one byte that is not valid UTF-8.
+    with open(f"{scratch}/articles1.csv", "wb") as f:
+        f.write(b"h\n1,2,T,P,A,d,y,m,u,caf\xe9\n3,4,T,P,A,d,y,m,u,ok\n")
+    from feedsmith.operators.articles import parse_articles
+
+    rows = sorted((r["line_no"], r["content"]) for r in parse_articles(drop_headers(scan_lines(spark, scratch))).collect())
+    assert [n for n, _ in rows] == [2, 3]
+    assert rows[1][1] == "ok"
