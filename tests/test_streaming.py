@@ -121,3 +121,20 @@ def test_latest_table_merge_on_read_and_compaction(spark, scratch):
     everything = spark.createDataFrame([r for w in waves for r in w], schema)
     want = sorted((r["id"], r["title"]) for r in latest_by_article_id(decoded_messages(everything)).collect())
     assert got == want
+
+
+def test_ingest_report_stream_counts_each_batch(spark, scratch):
+    now = time.time()
+    folder = f"{scratch}/in"
+    os.makedirs(folder)
+    for i, (name, lines) in enumerate(corpus().items()):
+        write(f"{folder}/{name}", lines, now - 10 + i)
+    report = f"{scratch}/report"
+    feed_stream.ingest_report_stream_job(spark, folder, report, f"{scratch}/ck")
+    rows = spark.read.parquet(report).collect()
+    assert sorted(r["batch_id"] for r in rows) == [0, 1, 2]
+    total = sum(len(v) for v in corpus().values())
+    assert sum(r["lines"] for r in rows) == total
+    assert sum(r["headers"] for r in rows) == 3
+    assert sum(r["accepted"] for r in rows) == 4
+    assert sum(r["rejected"] for r in rows) == total - 7
