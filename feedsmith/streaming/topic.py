@@ -308,8 +308,9 @@ def watermarked_counts_job(
 
     A native streaming aggregation: the watermark trails the latest
     retrieval time by ``delay``; a window is written once the watermark
-    passes its end and its state is dropped, and records older than the
-    watermark are ignored. The sink is append-only Parquet.
+    passes its end and its state is dropped. A record is ignored as late
+    once its window ended before the previous micro-batch's watermark. The
+    sink is append-only Parquet.
     """
     # Event time must be a zoned timestamp; the zone-less text is read in the
     # session zone and the window bounds are turned back into zone-less time.

@@ -138,3 +138,37 @@ def test_ingest_report_stream_counts_each_batch(spark, scratch):
     assert sum(r["headers"] for r in rows) == 3
     assert sum(r["accepted"] for r in rows) == 4
     assert sum(r["rejected"] for r in rows) == total - 7
+
+
+def test_watermarked_counts_emit_closed_windows_and_drop_late_rows(spark, scratch):
+    # Made-up topic records; only the retrieval time and publication matter here.
+    import datetime as dt
+
+    def msg(pub, retrieved):
+        return ('{"id":"1","title":"t","publication":"%s","author":"a","date":"d","year":"y",'
+                '"month":"m","url":"u","content":"c","retrieved":"%s"}' % (pub, retrieved)).encode()
+
+    def rows(items):
+        return [("articles", 0, o, dt.datetime(2024, 2, 1, 12, 0), 0, None, msg(p, r)) for o, (p, r) in items]
+
+    # Spark drops a late row once it is older than the watermark of the
+    # previous micro-batch, so the late row lands in the third batch.
+    waves = [
+        rows([(0, ("P", "2024-02-01 10:01:00")), (1, ("P", "2024-02-01 10:09:59")),
+              (2, ("Q", "2024-02-01 10:21:00"))]),
+        rows([(3, ("P", "2024-02-01 11:05:00"))]),
+        rows([(4, ("P", "2024-02-01 09:00:00"))]),
+    ]
+    schema = topic_stream.RECORD_SCHEMA
+    for i, wave in enumerate(waves):
+        spark.createDataFrame(wave, schema).coalesce(1).write.parquet(f"{scratch}/landing/{i}")
+    now = time.time()
+    for i in range(len(waves)):
+        for name in os.listdir(f"{scratch}/landing/{i}"):
+            os.utime(f"{scratch}/landing/{i}/{name}", (now - 10 + i, now - 10 + i))
+    sink = f"{scratch}/sink"
+    topic_stream.watermarked_counts_job(
+        spark, topic_stream.read_record_folder_stream(spark, f"{scratch}/landing/*"), sink, f"{scratch}/ck"
+    )
+    got = sorted((str(r["window_start"]), r["publication"], r["messages"]) for r in spark.read.parquet(sink).collect())
+    assert got == [("2024-02-01 10:00:00", "P", 2), ("2024-02-01 10:20:00", "Q", 1)]
