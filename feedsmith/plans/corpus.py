@@ -204,40 +204,49 @@ def copied_files(lines: DataFrame) -> DataFrame:
 
 
 def publication_article_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted articles and distinct non-empty ids per publication, over the stored corpus."""
     return publication_article_counts(accepted_articles(spark, tables_dir))
 
 
 def publication_month_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted articles per publication, year and month as written, over the stored corpus."""
     return publication_month_counts(accepted_articles(spark, tables_dir))
 
 
 def content_length_profile_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Content length profile per publication, over the stored corpus."""
     return content_length_profile(accepted_articles(spark, tables_dir))
 
 
 def content_length_quantiles_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate content length percentiles per publication, over the stored corpus."""
     return content_length_quantiles(accepted_articles(spark, tables_dir))
 
 
 def approx_distinct_ids_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct ids per publication, over the stored corpus."""
     return approx_distinct_ids(accepted_articles(spark, tables_dir))
 
 
 def top_authors_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most prolific authors of each publication, over the stored corpus."""
     return top_authors(accepted_articles(spark, tables_dir))
 
 
 def duplicate_ids_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids on two or more accepted lines, over the stored corpus."""
     return duplicate_ids(accepted_articles(spark, tables_dir))
 
 
 def latest_by_id_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current article per id (last in file-name, line order), over the stored corpus."""
     return latest_by_id(accepted_articles(spark, tables_dir)).select(
         "source_file", "line_no", *ARTICLE_FIELDS
     )
 
 
 def copied_files_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of line-for-line identical article files, over the stored corpus."""
     return copied_files(corpus_lines(spark, tables_dir))
 
 

@@ -258,23 +258,28 @@ def upsert_latest(table: DataFrame, increment: DataFrame, order: tuple[str, ...]
 
 
 def parse_articles_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted corpus lines split into their nine fields."""
     return accepted_articles(spark, tables_dir)
 
 
 def drop_headers_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus lines without line 1 of each file."""
     return corpus_records(spark, tables_dir)
 
 
 def source_order_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus lines after line 1, numbered in file-name then line order."""
     return in_source_order(corpus_records(spark, tables_dir))
 
 
 def truncate_content_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted articles with their body shortened as the feed sends it."""
     articles = accepted_articles(spark, tables_dir)
     return articles.select("source_file", "line_no", truncate_text(F.col("content")).alias("content"))
 
 
 def shifted_retrieval_time_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A retrieval time for each accepted article, up to an hour before the report time."""
     lines = corpus_records(spark, tables_dir)
     accepted = parse_articles(lines, keep=("source_file", "line_no", "line"))
     return accepted.select(
@@ -283,10 +288,12 @@ def shifted_retrieval_time_from_tables(spark: SparkSession, tables_dir: str) ->
 
 
 def article_records_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten message fields of each accepted article."""
     return parse_records(corpus_records(spark, tables_dir), as_of=REPORT_AS_OF)
 
 
 def json_messages_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each accepted article's nine fields as one JSON object."""
     articles = accepted_articles(spark, tables_dir)
     return articles.select("source_file", "line_no", message_json(ARTICLE_FIELDS).alias("value"))
 
@@ -305,10 +312,12 @@ def kafka_frame_from_tables(spark: SparkSession, tables_dir: str, topic: str = D
 
 
 def ingest_report_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines read, accepted and rejected per corpus file."""
     return ingest_report(corpus_lines(spark, tables_dir))
 
 
 def reject_breakdown_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected corpus lines per file and reason."""
     return reject_breakdown(corpus_records(spark, tables_dir))
 
 
@@ -320,6 +329,7 @@ def reject_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def parsed_table_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted articles written as a table partitioned by publication, read back."""
     path = fresh_dir(spark, "articles-parsed")
     return write_parsed_table(accepted_articles(spark, tables_dir), path)
 

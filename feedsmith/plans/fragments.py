@@ -107,6 +107,7 @@ def multiline_fragments(records: DataFrame, max_record_chars: int = MAX_RECORD_C
 
 
 def multiline_fragments_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Multi-line records of the stored corpus, rejoined and re-judged."""
     return multiline_fragments(corpus_records(spark, tables_dir))
 
 

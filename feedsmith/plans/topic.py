@@ -216,6 +216,7 @@ def timestamp_text(messages: DataFrame) -> DataFrame:
 
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored topic records."""
     return read_table(spark, tables_dir, "feed_messages")
 
 
@@ -227,38 +228,47 @@ def decode_feed_messages_from_tables(spark: SparkSession, tables_dir: str) -> Da
 
 
 def dedup_redeliveries_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct topic message with its copies and first producer time."""
     return dedup_redeliveries(decoded_messages(topic_records(spark, tables_dir)))
 
 
 def latest_by_article_id_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most recently retrieved topic message per article id."""
     return latest_by_article_id(decoded_messages(topic_records(spark, tables_dir)))
 
 
 def lag_check_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Producer time minus retrieval time per topic record."""
     return lag_check(decoded_messages(topic_records(spark, tables_dir)))
 
 
 def lag_by_publication_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lag-law summary per publication, over the topic."""
     return lag_by_publication(decoded_messages(topic_records(spark, tables_dir)))
 
 
 def normalize_json_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each decodable topic value in one canonical JSON layout."""
     return normalize_json(decoded_messages(topic_records(spark, tables_dir)))
 
 
 def offset_report_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offsets read, range, gaps and replays per topic partition."""
     return offset_report(topic_records(spark, tables_dir))
 
 
 def approx_distinct_authors_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct authors per publication and producer day, over the topic."""
     return approx_distinct_authors(decoded_messages(topic_records(spark, tables_dir)))
 
 
 def window_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct topic records per publication in ten-minute producer-time windows."""
     return window_counts(decoded_messages(topic_records(spark, tables_dir)))
 
 
 def timestamp_text_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each topic record's producer time as text."""
     return timestamp_text(topic_records(spark, tables_dir))
 
 
