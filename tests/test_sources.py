@@ -111,3 +111,20 @@ def test_bad_utf8_byte_does_not_fail_the_scan(spark, scratch):
     rows = sorted((r["line_no"], r["content"]) for r in parse_articles(drop_headers(scan_lines(spark, scratch))).collect())
     assert [n for n, _ in rows] == [2, 3]
     assert rows[1][1] == "ok"
+
+
+def test_publish_reaches_the_kafka_connector(spark):
+    # Made-up brokers and credentials; without the connector on the class path
+    # the write stops at data source lookup, which names the kafka format.
+    import pytest
+
+    from feedsmith.sources.kafka import publish
+
+    frame = spark.createDataFrame([("articles", '{"id":"1"}')], "topic string, value string")
+    try:
+        publish(frame, "articles", "localhost:1", "user", "secret")
+    except Exception as error:
+        assert "kafka" in str(error).lower()
+        assert "secret" not in str(error)
+    else:
+        pytest.skip("a Kafka connector is installed; delivery is not tested here")
