@@ -30,7 +30,6 @@ def work_dir(spark: SparkSession) -> str:
             f"set {CHECKPOINT_CONF} to a folder every executor can reach"
         )
     local = tempfile.mkdtemp(prefix="feedsmith-")
-    spark.conf.set(CHECKPOINT_CONF, local)
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
 
