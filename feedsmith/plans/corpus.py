@@ -178,7 +178,8 @@ def copied_files(lines: DataFrame) -> DataFrame:
     ).where(F.col("members") > 1)
     candidates = prints.join(groups, ["lines", "h1", "h2"]).select("source_file", "first_file", "lines")
     member_lines = lines.join(candidates.where(F.col("source_file") != F.col("first_file")), "source_file")
-    first_lines = lines.select(
+    firsts = groups.select(F.col("first_file").alias("source_file"))
+    first_lines = lines.join(firsts, "source_file", "left_semi").select(
         F.col("source_file").alias("first_file"), "line_no", F.col("line").alias("first_line")
     )
     mismatched = (
