@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from feedsmith.functions.text import BODY_LIMIT
 from feedsmith.operators.articles import ARTICLE_FIELDS, RECORD_PATTERN_RE2, parse_articles
 from feedsmith.sources.lines import ARTICLE_GLOB, drop_headers, lines_from_table
-from feedsmith.session import spread
+from feedsmith.session import materialize, spread
 from feedsmith.tables import read_table
 
 # Sketch size (log2 of buckets) of the distinct-count estimates: about 0.4%
@@ -188,7 +188,9 @@ def copied_files(lines: DataFrame) -> DataFrame:
         .select("source_file")
         .distinct()
     )
-    verified = candidates.join(mismatched, "source_file", "left_anti")
+    # One small row per verified file, written once: the pairing below reads
+    # it twice without repeating the verification.
+    verified = materialize(candidates.join(mismatched, "source_file", "left_anti"), "copied-files")
     a = verified.alias("a")
     b = verified.alias("b")
     return a.join(
