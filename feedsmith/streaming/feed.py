@@ -21,6 +21,13 @@ from feedsmith.plans.feed import DEFAULT_TOPIC, article_messages
 from feedsmith.sources.lines import ARTICLE_GLOB, file_name
 
 
+def header_line(header: str | None):
+    """True for a line equal to ``header``; never true when there is no header."""
+    if header is None:
+        return F.lit(False)
+    return F.coalesce(F.col("line") == F.lit(header), F.lit(False))
+
+
 def stream_lines(
     spark: SparkSession, directory: str, glob: str = ARTICLE_GLOB, max_files: int = 1
 ) -> DataFrame:
@@ -73,7 +80,7 @@ def feed_stream_job(
     max_lag_seconds: int = MAX_LAG_SECONDS,
     seed: int = DEFAULT_SEED,
     max_files: int = 1,
-    header: str = ARTICLE_HEADER,
+    header: str | None = ARTICLE_HEADER,
     available_now: bool = True,
 ):
     """Streaming feed into a Parquet folder sink of ``(topic, value)``.
@@ -86,7 +93,7 @@ def feed_stream_job(
     rejected are the difference.
     """
     raw = stream_lines(spark, directory, ARTICLE_GLOB, max_files)
-    is_header = F.col("line") == header
+    is_header = header_line(header)
     raw = raw.observe(
         "feed_lines", F.count(F.lit(1)).alias("lines"), F.count_if(is_header).alias("headers")
     )
@@ -108,7 +115,7 @@ def feed_stream_to_kafka_job(
     max_lag_seconds: int = MAX_LAG_SECONDS,
     seed: int = DEFAULT_SEED,
     max_files: int = 1,
-    header: str = ARTICLE_HEADER,
+    header: str | None = ARTICLE_HEADER,
     processing_time: str | None = "30 seconds",
 ):
     """The live feed: newly landed files to keyless JSON messages on a Kafka topic.
@@ -120,15 +127,19 @@ def feed_stream_to_kafka_job(
     """
     from feedsmith.sources.kafka import publish_stream
 
-    lines = stream_lines(spark, directory, ARTICLE_GLOB, max_files).where(F.col("line") != header)
+    lines = stream_lines(spark, directory, ARTICLE_GLOB, max_files).where(~header_line(header))
     messages = article_messages(lines, topic, None, max_lag_seconds, seed)
     return publish_stream(messages, topic, brokers, username, password, checkpoint_dir, processing_time)
 
 
-def batch_ingest_counts(lines: DataFrame, header: str = ARTICLE_HEADER) -> DataFrame:
-    """Per file of a micro-batch: lines read, header lines, accepted and rejected."""
+def batch_ingest_counts(lines: DataFrame, header: str | None = ARTICLE_HEADER) -> DataFrame:
+    """Per file of a micro-batch: lines read, header lines, accepted and rejected.
+
+    With ``header`` None no line is taken for a header; a header then fails
+    the grammar and counts as rejected.
+    """
     line = F.col("line")
-    flagged = lines.select("source_file", (line == header).alias("_head"), is_record(line).alias("_ok"))
+    flagged = lines.select("source_file", header_line(header).alias("_head"), is_record(line).alias("_ok"))
     head = F.col("_head")
     ok = F.col("_ok")
     return flagged.groupBy("source_file").agg(

@@ -172,3 +172,15 @@ def test_watermarked_counts_emit_closed_windows_and_drop_late_rows(spark, scratc
     )
     got = sorted((str(r["window_start"]), r["publication"], r["messages"]) for r in spark.read.parquet(sink).collect())
     assert got == [("2024-02-01 10:00:00", "P", 2), ("2024-02-01 10:20:00", "Q", 1)]
+
+
+def test_stream_without_header_text_rejects_headers(spark, scratch):
+    now = time.time()
+    folder = f"{scratch}/in"
+    os.makedirs(folder)
+    for i, (name, lines) in enumerate(corpus().items()):
+        write(f"{folder}/{name}", lines, now - 10 + i)
+    query = feed_stream.feed_stream_job(spark, folder, f"{scratch}/sink", f"{scratch}/ck", as_of=AS_OF, header=None)
+    assert spark.read.parquet(f"{scratch}/sink").count() == 4
+    observed = [p["observedMetrics"] for p in query.recentProgress if p["numInputRows"]]
+    assert sum(o["feed_lines"]["headers"] for o in observed) == 0
