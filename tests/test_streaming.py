@@ -184,3 +184,17 @@ def test_stream_without_header_text_rejects_headers(spark, scratch):
     assert spark.read.parquet(f"{scratch}/sink").count() == 4
     observed = [p["observedMetrics"] for p in query.recentProgress if p["numInputRows"]]
     assert sum(o["feed_lines"]["headers"] for o in observed) == 0
+
+
+def test_kafka_stream_source_is_wired(spark):
+    # Made-up brokers and credentials; without the connector the source fails at
+    # data source lookup, naming the kafka format and not the password.
+    import pytest
+
+    try:
+        topic_stream.read_kafka_stream(spark, "localhost:1", "articles", "user", "secret", max_offsets=100)
+    except Exception as error:
+        assert "kafka" in str(error).lower()
+        assert "secret" not in str(error)
+    else:
+        pytest.skip("a Kafka connector is installed; reading is not tested here")
