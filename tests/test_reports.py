@@ -60,3 +60,41 @@ def test_reconciliation_counts_delivered_missing_and_stray(spark):
     )
     got = sorted(tuple(r) for r in corpus_topic_reconciliation(articles, messages).collect())
     assert got == [("P", 3, 3, 0, 0), ("Q", 1, 0, 1, 0), ("Z", 0, 0, 0, 1)]
+
+
+def test_feed_and_quarantine_split_every_line_once(spark, scratch):
+    from tests.test_grammar import CASES
+
+    from feedsmith.plans.feed import feed_with_quarantine
+
+    lines = spark.createDataFrame(
+        [("articles1.csv", i + 2, line) for i, (_, line, _) in enumerate(CASES)],
+        "source_file string, line_no long, line string",
+    )
+    accepted, rejected = feed_with_quarantine(lines, f"{scratch}/out", as_of="2024-02-01 00:00:00")
+    good = spark.read.parquet(accepted).select("line_no", "topic", "value").collect()
+    bad = spark.read.parquet(rejected).select("line_no", "line").collect()
+    want_good = {i + 2 for i, (_, _, fields) in enumerate(CASES) if fields is not None}
+    assert {r["line_no"] for r in good} == want_good
+    assert {r["line_no"] for r in bad} == {i + 2 for i in range(len(CASES))} - want_good
+    assert all(r["topic"] == "articles" and r["value"].startswith('{"id":') for r in good)
+    assert {r["line"] for r in bad} == {line for _, line, fields in CASES if fields is None}
+
+
+def test_decode_quarantine_keeps_raw_values(spark, scratch):
+    # Made-up topic values: one good, one cut short, one null, one not UTF-8.
+    import datetime as dt
+
+    from feedsmith.plans.topic import decode_with_quarantine
+
+    good = ('{"id":"1","title":"t","publication":"P","author":"a","date":"d","year":"y","month":"m",'
+            '"url":"u","content":"c","retrieved":"2024-01-31 23:00:00"}').encode()
+    rows = [(0, 0, good), (0, 1, b'{"id":"2"'), (0, 2, None), (1, 0, b"\xff\xfe")]
+    df = spark.createDataFrame(
+        [("articles", p, o, dt.datetime(2024, 2, 1), 0, None, v) for p, o, v in rows],
+        "topic string, partition int, offset bigint, timestamp timestamp_ntz, timestamp_type int, key binary, value binary",
+    )
+    ok_path, bad_path = decode_with_quarantine(df, f"{scratch}/decoded")
+    assert [(r["partition"], r["offset"], r["id"]) for r in spark.read.parquet(ok_path).collect()] == [(0, 0, "1")]
+    bad = {(r["partition"], r["offset"]): r["value"] for r in spark.read.parquet(bad_path).collect()}
+    assert bad == {(0, 1): bytearray(b'{"id":"2"'), (0, 2): None, (1, 0): bytearray(b"\xff\xfe")}
