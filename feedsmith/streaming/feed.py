@@ -29,10 +29,19 @@ def header_line(header: str | None):
 
 
 def stream_lines(
-    spark: SparkSession, directory: str, glob: str = ARTICLE_GLOB, max_files: int = 1
+    spark: SparkSession,
+    directory: str,
+    glob: str = ARTICLE_GLOB,
+    max_files: int = 1,
+    *,
+    header: str | None = None,
 ) -> DataFrame:
-    """Lines of new matching files as a stream: ``source_file`` and ``line`` (no terminator)."""
-    return (
+    """Lines of new matching files as a stream: ``source_file`` and ``line`` (no terminator).
+
+    At most ``max_files`` new files per micro-batch; with ``header`` given,
+    lines equal to it are left out (a stream has no line positions).
+    """
+    lines = (
         spark.readStream.option("maxFilesPerTrigger", max_files)
         .option("lineSep", "\n")
         .option("pathGlobFilter", glob)
@@ -42,6 +51,7 @@ def stream_lines(
             strip_terminator(F.col("value")).alias("line"),
         )
     )
+    return lines.where(~header_line(header)) if header is not None else lines
 
 
 def _run(writer, path: str | None = None, available_now: bool = True, processing_time: str | None = None):
