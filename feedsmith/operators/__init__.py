@@ -1 +1,35 @@
 """DataFrame operators (``DataFrame -> DataFrame``)."""
+
+from feedsmith.operators.articles import (
+    ARTICLE_FIELDS,
+    ARTICLE_HEADER,
+    MESSAGE_FIELDS,
+    article_records,
+    is_record,
+    parse_articles,
+    parse_records,
+    reject_reason,
+    rejected_lines,
+    to_messages,
+)
+from feedsmith.operators.columns import fill_nulls, rewrite_columns, snake_case_columns
+from feedsmith.operators.grades import clean_grade_sheet, sheet_check, token_coverage
+
+__all__ = [
+    "ARTICLE_FIELDS",
+    "ARTICLE_HEADER",
+    "MESSAGE_FIELDS",
+    "article_records",
+    "clean_grade_sheet",
+    "fill_nulls",
+    "is_record",
+    "parse_articles",
+    "parse_records",
+    "reject_reason",
+    "rejected_lines",
+    "rewrite_columns",
+    "sheet_check",
+    "snake_case_columns",
+    "to_messages",
+    "token_coverage",
+]
