@@ -3,6 +3,7 @@
 from feedsmith.sources.lines import (
     ARTICLE_GLOB,
     drop_headers,
+    in_source_order,
     lines_from_table,
     scan_lines,
 )
@@ -11,6 +12,7 @@ from feedsmith.sources.delimited import read_delimited, write_delimited
 __all__ = [
     "ARTICLE_GLOB",
     "drop_headers",
+    "in_source_order",
     "lines_from_table",
     "read_delimited",
     "scan_lines",
