@@ -77,3 +77,24 @@ def test_truncation_is_idempotent_and_bounded(spark, texts):
             assert r["once"] == r["t"]
         else:
             assert r["once"] == r["t"][:500] + ".." and len(r["once"]) == 502
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["articles1.csv", "articles10.csv", "articles2.csv", "articles3 - Copy.csv"]),
+                  st.integers(min_value=1, max_value=40)),
+        min_size=1,
+        max_size=60,
+        unique=True,
+    ),
+    st.integers(min_value=1, max_value=6),
+)
+def test_source_order_matches_a_sort(spark, keys, parts):
+    from feedsmith.sources.lines import in_source_order
+
+    df = spark.createDataFrame([(f, n, f"{f}:{n}") for f, n in keys], "source_file string, line_no long, line string")
+    got = [(r["source_file"], r["line_no"]) for r in in_source_order(df.repartition(parts)).orderBy("position").collect()]
+    assert got == sorted(keys)
+    positions = [r["position"] for r in in_source_order(df).collect()]
+    assert sorted(positions) == list(range(1, len(keys) + 1))
