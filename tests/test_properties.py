@@ -98,3 +98,34 @@ def test_source_order_matches_a_sort(spark, keys, parts):
     assert got == sorted(keys)
     positions = [r["position"] for r in in_source_order(df).collect()]
     assert sorted(positions) == list(range(1, len(keys) + 1))
+
+
+LINE_TEXT = st.text(st.sampled_from(list("ab ,\"é😀\r")), max_size=30)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(LINE_TEXT, max_size=200), min_size=1, max_size=3), st.booleans())
+def test_scan_lines_round_trips_files(spark, files, final_newline):
+    import tempfile
+
+    from feedsmith.sources.lines import scan_lines
+
+    folder = tempfile.mkdtemp(prefix="feedsmith-prop-")
+    want = []
+    for i, lines in enumerate(files):
+        name = f"articles{i}.csv"
+        text = "\n".join(lines) + ("\n" if final_newline and lines else "")
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+        # Python's view of the same file: split at \n, one final \r dropped.
+        pieces = text.split("\n")
+        if text.endswith("\n") or not text:
+            pieces = pieces[:-1]
+        want += [(name, n + 1, p[:-1] if p.endswith("\r") else p) for n, p in enumerate(pieces)]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        got = sorted(tuple(r) for r in scan_lines(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == sorted(want)
