@@ -1,6 +1,7 @@
 """Command line for the two jobs, for ``spark-submit`` or ``python -m feedsmith``.
 
     python -m feedsmith feed-batch  --input DIR --sink DIR [--topic T] [--as-of TS]
+    python -m feedsmith feed-quarantine --input DIR --out DIR [--topic T] [--as-of TS]
     python -m feedsmith feed-stream --input DIR --sink DIR --checkpoint DIR [--max-files N] [--continuous]
     python -m feedsmith feed-kafka  --input DIR --topic T --brokers HOSTS --user U [--password-env VAR]
     python -m feedsmith grades      --input DIR --target DIR [--typed]
@@ -30,6 +31,14 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--as-of")
     batch.add_argument("--overwrite", action="store_true")
 
+    quarantine = sub.add_parser(
+        "feed-quarantine", help="article folder -> messages and rejected lines, in one pass"
+    )
+    quarantine.add_argument("--input", required=True)
+    quarantine.add_argument("--out", required=True)
+    quarantine.add_argument("--topic", default="articles")
+    quarantine.add_argument("--as-of")
+
     stream = sub.add_parser("feed-stream", help="the feed as a stream over a landing folder")
     stream.add_argument("--input", required=True)
     stream.add_argument("--sink", required=True)
@@ -60,6 +69,13 @@ def main(argv: list[str] | None = None) -> int:
 
         mode = "overwrite" if args.overwrite else "errorifexists"
         article_feed_job(spark, args.input, args.sink, args.topic, args.as_of, mode=mode)
+    elif args.command == "feed-quarantine":
+        from feedsmith.plans.feed import feed_with_quarantine
+        from feedsmith.sources.lines import drop_headers, scan_lines
+
+        lines = drop_headers(scan_lines(spark, args.input))
+        accepted, rejected = feed_with_quarantine(lines, args.out, args.topic, args.as_of)
+        print(f"messages: {accepted}\nrejected lines: {rejected}")
     elif args.command == "feed-stream":
         from feedsmith.streaming.feed import feed_stream_job
 

@@ -19,5 +19,7 @@ def test_cli_grades_and_feed(spark, scratch):
     assert written[1] == 'u1,S1,10pts,,"",1pts,2pts,3,r'
     assert main(["feed-batch", "--input", folder, "--sink", f"{scratch}/sink", "--as-of", "2024-02-01 00:00:00"]) == 0
     assert spark.read.parquet(f"{scratch}/sink").count() == 1
+    assert main(["feed-quarantine", "--input", folder, "--out", f"{scratch}/q", "--as-of", "2024-02-01 00:00:00"]) == 0
+    assert spark.read.parquet(f"{scratch}/q/outcome=rejected").count() == 1
     assert main(["feed-kafka", "--input", folder, "--topic", "t", "--brokers", "b:9094", "--user", "u",
                  "--password-env", "FEEDSMITH_TEST_UNSET_PASSWORD"]) == 2
