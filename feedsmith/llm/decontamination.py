@@ -165,7 +165,7 @@ def with_benchmark_matches(documents: DataFrame, benchmark: DataFrame, text: str
                     rows.append([dict(zip(parts, (ids[k], *best))) for k, best in sorted(own.items())])
             return pa.array(rows, type=pa.list_(kind))
 
-        return matches
+        return matches.asNondeterministic()  # else a filter on the result runs it twice
 
     found = F.array().cast(T.ArrayType(entry))
     for ids, texts in _slices(benchmark):

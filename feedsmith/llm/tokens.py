@@ -61,12 +61,16 @@ class Encoder:
 
     def _learn(self, part: str) -> bytes | str:
         """Ids of a part, or its text if it can't be encoded without what stands around it."""
-        if _WORD.fullmatch(part):
+        end = len(part) - (part[-1:] in (".", ","))
+        if _WORD.fullmatch(part, 0, end):
+            if end < len(part):
+                return (self._parts.get(part[:end]) or self._learn(part[:end])) + self._known(part[end:])
             # The model's own alphabet has a letter for each byte.
-            letters = part.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            if part.isascii():
+                letters = "\u0120" + part[1:] if part[0] == " " else part
+            else:
+                letters = part.encode().decode("latin-1").translate(_BYTE_LETTERS)
             return array("I", [t.id for t in self._model.tokenize(letters)]).tobytes()
-        if part[-1:] in (".", ",") and _WORD.fullmatch(part, 0, len(part) - 1):
-            return self._known(part[:-1]) + self._known(part[-1])
         inner = part[1:] if part.startswith(" ") else part
         if part in ("\n", "") or inner and not inner[0].isspace() and not inner[-1].isspace():
             return self._encode(part)
