@@ -48,8 +48,16 @@ def canonical_json(columns: Sequence[str]) -> Column:
 
 
 def parse_document(text: Column) -> Column:
-    """JSON text as a VARIANT document; null when the text is null or not valid JSON."""
-    return F.try_parse_json(text)
+    """JSON text as a VARIANT document; null when the text is null or not valid JSON.
+
+    The parser stops after the first value. So the text is parsed as the first
+    element of an array whose second one is the text's digest: with anything
+    after its value, a text is invalid there, or another element comes second.
+    """
+    digest = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), digest.cast("string"), F.lit("]")))
+    whole = F.filter(F.array(pair), lambda p: F.try_variant_get(p, "$[1]", "bigint") == digest)
+    return F.variant_get(F.get(whole, 0), "$[0]", "variant")
 
 
 def member_checks(doc: Column, members: Sequence[str]) -> Column:

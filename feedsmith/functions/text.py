@@ -46,7 +46,7 @@ def strip_terminator(c: Column | str) -> Column:
 
 
 def glob_to_regex(glob: str) -> str:
-    """Java regex for a file-name glob with ``*``, ``?`` and ``[...]`` (case-sensitive)."""
+    """Java regex for a file-name glob with ``*``, ``?``, ``[...]`` and ``{a,b}`` (case-sensitive)."""
     out = []
     literal = []
 
@@ -55,10 +55,16 @@ def glob_to_regex(glob: str) -> str:
             out.append("\\Q" + "".join(literal).replace("\\E", "\\E\\\\E\\Q") + "\\E")
             literal.clear()
 
-    i = 0
+    i = depth = 0
     while i < len(glob):
         ch = glob[i]
         end = glob.find("]", i + 1) if ch == "[" else -1
+        if ch == "{" or depth and ch in ",}":
+            flush()
+            out.append({"{": "(?:", ",": "|", "}": ")"}[ch])
+            depth += {"{": 1, ",": 0, "}": -1}[ch]
+            i += 1
+            continue
         if ch in "*?" or end > 0:
             flush()
             if ch == "*":
@@ -81,6 +87,6 @@ def glob_to_regex(glob: str) -> str:
 def glob_prefix(glob: str) -> str:
     """The literal text before the first wildcard of a glob (``articles*.csv`` -> ``articles``)."""
     for i, ch in enumerate(glob):
-        if ch in "*?[\\":
+        if ch in "*?[{\\":
             return glob[:i]
     return glob

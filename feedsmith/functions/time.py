@@ -47,8 +47,19 @@ def shifted_time(
 
 
 def format_timestamp(c: Column | str) -> Column:
-    """``YYYY-MM-DD HH:MM:SS``, plus ``.ffffff`` only when the microsecond is non-zero."""
+    """``YYYY-MM-DD HH:MM:SS``, plus ``.ffffff`` only when the microsecond is non-zero.
+
+    The text of a zone-less time holds a fraction without trailing zeros; no
+    time zone plays a part (``date_format`` would go through the session's).
+    """
     c = F.col(c) if isinstance(c, str) else c
-    whole = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    fraction = F.date_format(c, "SSSSSS")
-    return F.when(fraction == "000000", whole).otherwise(F.concat(whole, F.lit("."), fraction))
+    text = c.cast("timestamp_ntz").cast("string")
+    return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
+
+
+def micros_between(earlier: Column, later: Column) -> Column:
+    """Whole microseconds from one zone-less time to another, whatever the session's zone."""
+    gap = later.cast("timestamp_ntz") - earlier.cast("timestamp_ntz")
+    part = lambda unit: F.extract(F.lit(unit), gap)
+    minutes = (part("DAY").cast("bigint") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    return minutes * 60_000_000 + (part("SECOND") * 1_000_000).cast("bigint")

@@ -114,6 +114,8 @@ def article_feed_kafka_job(
     """
     from feedsmith.sources.kafka import publish
 
+    if as_of is None:  # one time for what is sent and what is returned
+        as_of = spark.range(1).select(F.localtimestamp()).first()[0]
     lines = drop_headers(scan_lines(spark, directory))
     messages = article_messages(lines, topic, as_of, max_lag_seconds, seed)
     publish(messages, topic, brokers, username, password)
@@ -184,6 +186,12 @@ def feed_with_quarantine(
     return f"{out_dir}/outcome=accepted", f"{out_dir}/outcome=rejected"
 
 
+def read_rejected(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantined lines in ``out_dir``; none if every line was accepted."""
+    stored = spark.read.schema("source_file string, line_no bigint, line string, outcome string").parquet(out_dir)
+    return stored.where("outcome = 'rejected'").drop("outcome")
+
+
 def write_parsed_table(articles: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write accepted articles partitioned by publication and read the table back.
 
@@ -194,9 +202,13 @@ def write_parsed_table(articles: DataFrame, path: str, mode: str = "overwrite")
     A ``rebalance`` hint on publication lets adaptive execution size the
     output: rows of a publication are gathered so each writes few files,
     while a publication holding a large share of the rows is split over
-    several tasks instead of landing in one.
+    several tasks instead of landing in one. Folders are named by a digest of
+    the publication, since its text may be too long for a file name; filter on
+    ``publication_key`` = ``md5(publication)`` to read one of them only.
     """
-    articles.hint("rebalance", "publication").write.mode(mode).partitionBy("publication").parquet(path)
+    keyed = articles.withColumn("publication_key", F.md5("publication"))
+    writer = keyed.hint("rebalance", "publication").write.mode(mode).option("partitionOverwriteMode", "static")
+    writer.partitionBy("publication_key").parquet(path)
     return (
         articles.sparkSession.read.schema(ARTICLE_SCHEMA)
         .parquet(path)
@@ -324,8 +336,8 @@ def reject_breakdown_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
 def reject_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined lines, read back from the quarantine folder of a feed run."""
     out = fresh_dir(spark, "feed-quarantine")
-    _, rejected = feed_with_quarantine(corpus_records(spark, tables_dir), out, as_of=REPORT_AS_OF)
-    return spark.read.parquet(rejected).select("source_file", "line_no", "line")
+    feed_with_quarantine(corpus_records(spark, tables_dir), out, as_of=REPORT_AS_OF)
+    return read_rejected(spark, out)
 
 
 def parsed_table_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

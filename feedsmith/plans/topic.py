@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsmith.functions.json import canonical_json, member_checks, member_values, parse_document
-from feedsmith.functions.time import format_timestamp
+from feedsmith.functions.time import format_timestamp, micros_between
 from feedsmith.operators.articles import MESSAGE_FIELDS
 from feedsmith.plans.corpus import HLL_LG_K
 from feedsmith.session import fresh_dir
@@ -94,6 +94,13 @@ def decode_with_quarantine(messages: DataFrame, out_dir: str, mode: str = "error
     return f"{out_dir}/outcome=decoded", f"{out_dir}/outcome=quarantine"
 
 
+def read_decoded(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The decoded rows in ``out_dir``; none if no value could be decoded."""
+    members = ", ".join(f"{m} string" for m in MESSAGE_FIELDS)
+    stored = spark.read.schema(f"partition int, offset bigint, timestamp timestamp_ntz, {members}, outcome string").parquet(out_dir)
+    return stored.where("outcome = 'decoded'").drop("outcome")
+
+
 def distinct_records(messages: DataFrame) -> DataFrame:
     """One row per (partition, offset): replayed reads collapse."""
     return messages.dropDuplicates(["partition", "offset"])
@@ -130,7 +137,7 @@ def latest_by_article_id(decoded_rows: DataFrame) -> DataFrame:
 
 def lag_check(decoded_rows: DataFrame, limit: int = LAG_LIMIT_SECONDS) -> DataFrame:
     """Per record: producer time minus retrieval time in seconds, and whether it is in range."""
-    micros = F.timestamp_diff("MICROSECOND", retrieved_time(), F.col("timestamp"))
+    micros = micros_between(retrieved_time(), F.col("timestamp"))
     lag = micros.cast("double") / F.lit(1_000_000.0)
     return distinct_records(decoded_rows).select(
         "partition",
@@ -146,7 +153,7 @@ def lag_by_publication(decoded_rows: DataFrame, limit: int = LAG_LIMIT_SECONDS)
     Lags are summed as whole microseconds, so the mean does not depend on
     the order in which partial sums meet.
     """
-    micros = F.timestamp_diff("MICROSECOND", retrieved_time(), F.col("timestamp"))
+    micros = micros_between(retrieved_time(), F.col("timestamp"))
     lags = distinct_records(decoded_rows).select("publication", micros.alias("_us"))
     us = F.col("_us")
     seconds = F.lit(1_000_000.0)
@@ -223,8 +230,8 @@ def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decode_feed_messages_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded rows read back after a run that also quarantines bad values."""
     out = fresh_dir(spark, "topic-decoded")
-    good, _ = decode_with_quarantine(topic_records(spark, tables_dir), out)
-    return spark.read.parquet(good).select("partition", "offset", "timestamp", *MESSAGE_FIELDS)
+    decode_with_quarantine(topic_records(spark, tables_dir), out)
+    return read_decoded(spark, out)
 
 
 def dedup_redeliveries_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

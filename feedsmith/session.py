@@ -65,6 +65,12 @@ def materialize(df, name: str):
     return spark.read.parquet(path)
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there, on any storage that Spark reads."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def batch_versions(spark: SparkSession, root: str) -> list[int]:
     """Batch ids of the complete ``root/batch_id=<n>`` folders (those with ``_SUCCESS``).
 
@@ -84,17 +90,3 @@ def batch_versions(spark: SparkSession, root: str) -> list[int]:
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 found.append(int(name.split("=", 1)[1]))
     return sorted(found)
-
-
-def spread(df):
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer tasks.
-
-    A stored table written as one large row group is read by one task; the
-    per-line work after it (regex matching) would then run on one core. On
-    a large input the scan already has at least as many splits as cores and
-    this is a no-op, so no shuffle is added where parallelism exists.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

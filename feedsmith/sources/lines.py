@@ -19,6 +19,9 @@ from feedsmith.session import materialize
 
 ARTICLE_GLOB = "articles*.csv"
 
+# Spark cuts files by this many splits at least; by default it asks for the cores of the moment.
+SPLITS_CONF = "spark.sql.files.minPartitionNum"
+
 # The split table is broadcast only up to this many rows (one row per input
 # split, about 100 bytes each); beyond it the lines are joined by shuffle.
 SPLIT_BROADCAST_ROWS = 200_000
@@ -54,9 +57,13 @@ def scan_lines(spark: SparkSession, directory: str, glob: str = ARTICLE_GLOB) ->
     Returns ``source_file`` (name only), ``line_no`` (1-based, without gaps,
     however many splits a file is read in) and ``line`` without its ``\\n`` or
     ``\\r\\n`` terminator. Blank lines and headers are kept; zero-byte files
-    and a glob without matches give no rows. The files must not change while
-    the job runs: the folder is scanned twice and both scans must agree.
+    and a glob without matches give no rows. The folder is scanned twice, and
+    both scans must cut the files alike. The number of splits is therefore
+    fixed for the session unless it is set already. If files or settings
+    change in between all the same, the job fails and loses no line.
     """
+    if spark.conf.get(SPLITS_CONF, None) is None:
+        spark.conf.set(SPLITS_CONF, str(spark.sparkContext.defaultParallelism))
     raw = read_raw_lines(spark, directory, glob)
     per_split = raw.groupBy("_path", "_block").agg(
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines")
@@ -68,17 +75,18 @@ def scan_lines(spark: SparkSession, directory: str, glob: str = ARTICLE_GLOB) ->
         "_path",
         "_block",
         "_first",
+        "_lines",
         F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"),
     )
     offsets = materialize(offsets, "line-split-offsets")
     if offsets.count() <= SPLIT_BROADCAST_ROWS:
         offsets = F.broadcast(offsets)
-    numbered = raw.join(offsets, ["_path", "_block"])
-    return numbered.select(
-        "source_file",
-        (F.col("_row") - F.col("_first") + F.col("_before") + 1).alias("line_no"),
-        "line",
-    )
+    numbered = raw.join(offsets, ["_path", "_block"], "left")
+    place = F.col("_row") - F.col("_first")
+    known = F.coalesce((place >= 0) & (place < F.col("_lines")), F.lit(False))
+    changed = F.raise_error(F.concat(F.lit("files or input splits changed during the scan of "), F.col("_path")))
+    line_no = F.when(known, place + F.col("_before") + 1).otherwise(changed.cast("bigint"))
+    return numbered.select("source_file", line_no.alias("line_no"), "line")
 
 
 def lines_from_table(lines: DataFrame, glob: str = ARTICLE_GLOB, name_col: str = "source_file") -> DataFrame:
@@ -136,10 +144,10 @@ def _ranked_by_sort(lines: DataFrame) -> DataFrame:
 def in_source_order(lines: DataFrame) -> DataFrame:
     """Lines numbered 1..n by file name (compared as text) and then line number.
 
-    One row per file is aggregated first: line count, first and last line
-    number and distinct line numbers. A file's offset is the number of lines
+    ``(source_file, line_no)`` pairs are unique. One row per file is
+    aggregated first: line count, first and last line number. A file's offset is the number of lines
     in files with smaller names. Where a file's line numbers run without gaps
-    or repeats (always, for a folder scan) a line's position is its offset
+    (always, for a folder scan) a line's position is its offset
     plus ``line_no - first + 1``: no sort and no shuffle of the lines
     themselves. Lines of any other file are ranked by a distributed sort of
     those files only.
@@ -148,16 +156,13 @@ def in_source_order(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"),
         F.min("line_no").alias("_lo"),
         F.max("line_no").alias("_hi"),
-        F.count_distinct("line_no").alias("_distinct"),
     )
     earlier = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
     files = materialize(
         stats.select(
             "source_file",
             "_lo",
-            ((F.col("_n") == F.col("_hi") - F.col("_lo") + 1) & (F.col("_n") == F.col("_distinct"))).alias(
-                "_dense"
-            ),
+            (F.col("_n") == F.col("_hi") - F.col("_lo") + 1).alias("_dense"),
             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
         ),
         "source-order-files",

@@ -7,11 +7,8 @@ give ``partition``, ``offset``, ``timestamp`` and ``value``.
 Micro-batches write with ``foreachBatch`` into folders named by batch id,
 with overwrite: a batch replayed after a failure replaces its own output,
 so every record lands exactly once however often the job stops and
-restarts. Replayed reads are recognised per topic partition: the consumer
-reads a partition's offsets in order, so an offset at or below the highest
-offset already written for its partition is a replay. That high-water mark
-is one row per topic partition, kept as a small table next to the output
-and broadcast into each batch.
+restarts. Replayed reads are recognised by their (partition, offset) pair,
+whatever the order in which records arrive.
 """
 
 from __future__ import annotations
@@ -35,7 +32,7 @@ from feedsmith.plans.topic import (
     decoded_messages,
     retrieved_time,
 )
-from feedsmith.session import batch_versions
+from feedsmith.session import batch_versions, folder_exists
 
 # Columns of a stored topic record (the consumer's view of the topic).
 RECORD_SCHEMA = StructType(
@@ -51,10 +48,6 @@ RECORD_SCHEMA = StructType(
 )
 
 
-# High-water marks (one row per topic partition) are broadcast up to this many rows.
-MAX_BROADCAST_PARTITIONS = 100_000
-
-
 def read_record_folder_stream(spark: SparkSession, folder: str, max_files: int = 1) -> DataFrame:
     """Topic records landing as Parquet files in ``folder``, a bounded number per step."""
     return (
@@ -96,35 +89,19 @@ def read_kafka_stream(
     )
 
 
-def _latest_before(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    earlier = [v for v in batch_versions(spark, root) if v < batch_id]
-    return f"{root}/batch_id={earlier[-1]}" if earlier else None
-
+def fresh_records(spark: SparkSession, batch: DataFrame, written: str, batch_id: int) -> DataFrame:
+    """Records of a batch that no earlier batch has written, once each.
 
-def fresh_records(spark: SparkSession, batch: DataFrame, marks_root: str, batch_id: int) -> DataFrame:
-    """Records of a batch not yet written: above their partition's high-water mark, once each."""
-    marks = _latest_before(spark, marks_root, batch_id)
+    ``written`` is a table of ``partition`` and ``offset`` in folders by batch id.
+    Of it, only these two columns are read, and only the batch's offset range.
+    """
     rows = batch.dropDuplicates(["partition", "offset"])
-    if marks is None:
+    low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+    if low is None or not folder_exists(spark, written):
         return rows
-    hwm = spark.read.parquet(marks).withColumnRenamed("offset", "_hwm")
-    if hwm.count() <= MAX_BROADCAST_PARTITIONS:
-        hwm = F.broadcast(hwm)
-    return (
-        rows.join(hwm, "partition", "left")
-        .where(F.col("_hwm").isNull() | (F.col("offset") > F.col("_hwm")))
-        .drop("_hwm")
-    )
-
-
-def _advance_marks(spark: SparkSession, written: DataFrame, marks_root: str, batch_id: int) -> None:
-    marks = _latest_before(spark, marks_root, batch_id)
-    new = written.groupBy("partition").agg(F.max("offset").alias("offset"))
-    if marks is not None:
-        new = new.unionByName(spark.read.parquet(marks)).groupBy("partition").agg(
-            F.max("offset").alias("offset")
-        )
-    new.coalesce(1).write.mode("overwrite").parquet(f"{marks_root}/batch_id={batch_id}")
+    seen = spark.read.schema("partition int, offset bigint, batch_id bigint").parquet(written)
+    seen = seen.where(F.col("offset").between(low, high) & (F.col("batch_id") < batch_id))
+    return rows.join(seen, ["partition", "offset"], "left_anti")
 
 
 def stream_to_table_job(
@@ -141,10 +118,9 @@ def stream_to_table_job(
     null or undecodable values with partition, offset and the raw value.
     Read the table with ``read_decoded_table``.
     """
-    marks_root = f"{out_dir}/marks"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = fresh_records(spark, batch, marks_root, batch_id)
+        fresh = fresh_records(spark, batch, f"{out_dir}/records", batch_id)
         d = decoded(fresh)
         ok = F.col("decodable")
         out = d.select(
@@ -157,9 +133,6 @@ def stream_to_table_job(
         )
         target = f"{out_dir}/records/batch_id={batch_id}"
         out.write.mode("overwrite").partitionBy("outcome").parquet(target)
-        # An explicit schema: a batch with no rows leaves a folder without files.
-        written = spark.read.schema("partition int, offset bigint").parquet(target)
-        _advance_marks(spark, written, marks_root, batch_id)
 
     writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:
@@ -189,10 +162,9 @@ def window_counts_job(
     their sum (``read_window_counts``), so no record is ever dropped for
     arriving late and none is counted twice.
     """
-    marks_root = f"{out_dir}/marks"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = fresh_records(spark, batch, marks_root, batch_id)
+        fresh = fresh_records(spark, batch, f"{out_dir}/seen", batch_id)
         d = decoded_messages(fresh)
         w = F.window("timestamp", f"{minutes} minutes")
         counts = (
@@ -200,7 +172,7 @@ def window_counts_job(
             .agg(F.count(F.lit(1)).alias("messages"))
         )
         counts.write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
-        _advance_marks(spark, fresh.select("partition", "offset"), marks_root, batch_id)
+        fresh.select("partition", "offset").write.mode("overwrite").parquet(f"{out_dir}/seen/batch_id={batch_id}")
 
     writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:
@@ -228,13 +200,14 @@ def latest_by_id_job(
     table_root: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    compact_every: int = 50,
 ):
     """Keep a per-id table of the latest retrieved message, upserted every micro-batch.
 
     Merge on read: batch ``n`` writes only its own per-id winners to
     ``table_root/delta/batch_id=<n>`` (overwrite, so a replay rebuilds the
-    same delta), so a batch costs what the batch holds, never a rewrite of
-    the whole table. ``read_latest_table`` merges the base and the deltas
+    same delta), so a batch costs what the batch holds. Every ``compact_every``
+    batches, and at the end of a run over what is available, the table is rewritten. ``read_latest_table`` merges the base and the deltas
     with one map-side ``max`` per id; ``compact_latest_table`` folds the
     deltas into a new base.
     """
@@ -245,6 +218,8 @@ def latest_by_id_job(
             "partition", "offset", "timestamp", retrieved_time().alias("_r"), *MESSAGE_FIELDS
         )
         _winners(ranked).write.mode("overwrite").parquet(f"{table_root}/delta/batch_id={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            compact_latest_table(spark, table_root)
 
     writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:
@@ -252,6 +227,7 @@ def latest_by_id_job(
     query = writer.start()
     if available_now:
         query.awaitTermination()
+        compact_latest_table(spark, table_root)
     return query
 
 
@@ -291,7 +267,7 @@ def read_latest_table(spark: SparkSession, table_root: str) -> DataFrame:
 def compact_latest_table(spark: SparkSession, table_root: str) -> None:
     """Fold all deltas into a new base named after the last delta it includes."""
     merged, last = _merged_latest(spark, table_root)
-    if merged is not None:
+    if merged is not None and last not in batch_versions(spark, f"{table_root}/base"):
         merged.write.mode("overwrite").parquet(f"{table_root}/base/batch_id={last}")
 
 

@@ -25,13 +25,10 @@ def test_runs_rejoined_and_judged(spark):
     orphan = rows[("articles1.csv", 7)]
     assert (orphan["lines"], orphan["recovered"], orphan["id"]) == (1, False, None)
     tail = rows[("articles2.csv", 2)]
-    assert (tail["start_accepted"], tail["recovered"], tail["content"]) == (True, True, "body\nstray words")
+    assert (tail["start_accepted"], tail["recovered"], tail["content"]) == (True, False, None)
 
 
-def test_long_runs_are_listed_not_assembled(spark):
-    records = spark.createDataFrame(LINES, "source_file string, line_no long, line string")
-    rows = {(r["source_file"], r["first_line_no"]): r for r in multiline_fragments(records, max_record_chars=20).collect()}
-    assert len(rows) == 3
-    assert rows[("articles1.csv", 2)]["recovered"] is None
-    assert rows[("articles1.csv", 2)]["lines"] == 3
-    assert rows[("articles2.csv", 2)]["recovered"] is True
+def test_lines_after_an_unclosed_quote_are_listed_not_gathered(spark):
+    lines = [("a.csv", 1, '1,10,T,P,A,d,y,m,u,"never closed')] + [("a.csv", k, "junk " * 20) for k in range(2, 3000)]
+    row = multiline_fragments(spark.createDataFrame(lines, "source_file string, line_no long, line string")).first()
+    assert (row["first_line_no"], row["last_line_no"], row["lines"], row["recovered"]) == (1, 2999, 2999, False)
