@@ -122,7 +122,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
     # One row per file of some 16 million ids.
     before = F.coalesce(F.sum("ids").over(W.orderBy("task", "part").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
     places = files.select("path", before.alias("before"))
-    placed = files.select("path", "doc_ids", "lengths").join(places, "path").repartition("path")
+    # The table is small but its files aren't: a number of tasks is set, so that none gets them all.
+    placed = files.select("path", "doc_ids", "lengths").join(places, "path").repartition(max(files.count(), 1))
     return placed.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
