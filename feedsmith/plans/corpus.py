@@ -157,6 +157,24 @@ def latest_by_id(articles: DataFrame, order: tuple[str, ...] = ("source_file", "
     )
 
 
+def unlike_first(lines: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Files of ``candidates`` (``source_file, first_file``) with a line that differs from their first file's.
+
+    The candidates' names go to the lines, so that only their lines are shuffled.
+    """
+    is_first = F.col("source_file") == F.col("first_file")
+    members = lines.join(candidates.where(~is_first), "source_file")
+    firsts = lines.join(candidates.where(is_first).select("source_file"), "source_file").select(
+        F.col("source_file").alias("first_file"), "line_no", F.col("line").alias("first_line")
+    )
+    return (
+        members.join(firsts, ["first_file", "line_no"], "left")
+        .where(F.col("first_line").isNull() | (F.col("first_line") != F.col("line")))
+        .select("source_file")
+        .distinct()
+    )
+
+
 def copied_files(lines: DataFrame) -> DataFrame:
     """Pairs of files with the same line count and equal text at every line number.
 
@@ -173,21 +191,14 @@ def copied_files(lines: DataFrame) -> DataFrame:
     prints = lines.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2")
     )
+    prints = materialize(prints, "file-fingerprints")
     groups = prints.groupBy("lines", "h1", "h2").agg(
         F.min("source_file").alias("first_file"), F.count(F.lit(1)).alias("members")
     ).where(F.col("members") > 1)
     candidates = prints.join(groups, ["lines", "h1", "h2"]).select("source_file", "first_file", "lines")
-    member_lines = lines.join(candidates.where(F.col("source_file") != F.col("first_file")), "source_file")
-    firsts = groups.select(F.col("first_file").alias("source_file"))
-    first_lines = lines.join(firsts, "source_file", "left_semi").select(
-        F.col("source_file").alias("first_file"), "line_no", F.col("line").alias("first_line")
-    )
-    mismatched = (
-        member_lines.join(first_lines, ["first_file", "line_no"], "left")
-        .where(F.col("first_line").isNull() | (F.col("first_line") != F.col("line")))
-        .select("source_file")
-        .distinct()
-    )
+    # Written, so that Spark knows their size and broadcasts them only if they are few.
+    candidates = materialize(candidates, "copy-candidates")
+    mismatched = unlike_first(lines, candidates)
     # One small row per verified file, written once: the pairing below reads
     # it twice without repeating the verification.
     verified = materialize(candidates.join(mismatched, "source_file", "left_anti"), "copied-files")

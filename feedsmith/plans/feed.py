@@ -48,6 +48,8 @@ from feedsmith.sources.lines import drop_headers, in_source_order, scan_lines
 from feedsmith.tables import read_table
 
 DEFAULT_TOPIC = "articles"
+# Files of a per-id table; a table beyond a few gigabytes needs more.
+ID_BUCKETS = 16
 # Reference time of the registered reports, so that reruns agree.
 REPORT_AS_OF = "2026-04-01 12:00:00"
 
@@ -242,10 +244,12 @@ def merge_into_id_table(
     """Upsert an increment (one row per id) into a bucketed per-id table; write the new version.
 
     The increment is hash-partitioned into the table's buckets, so the full
-    outer join reads the table without a shuffle. Returns the new table name.
+    outer join reads the table without a shuffle. Returns the new table name;
+    the old one leaves the catalog (its files stay in the work folder).
     """
-    merged = upsert_latest(spark.table(table), increment.repartition(buckets, "id"), order)
-    return save_id_table(merged, path, buckets)
+    merged = save_id_table(upsert_latest(spark.table(table), increment.repartition(buckets, "id"), order), path, buckets)
+    spark.sql(f"DROP TABLE {table}")
+    return merged
 
 
 def upsert_latest(table: DataFrame, increment: DataFrame, order: tuple[str, ...]) -> DataFrame:
@@ -347,18 +351,17 @@ def parsed_table_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_increment_from_tables(
-    spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-16 00:00:00"
+    spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-16 00:00:00", buckets: int = ID_BUCKETS
 ) -> DataFrame:
     """Per-id table from files landed by ``cutoff``, then merge the later landings.
 
-    Both versions are tables bucketed by id (as many buckets as shuffle
-    partitions), written under the work folder.
+    Both versions are tables of ``buckets`` files bucketed by id, written under
+    the work folder. Choose as many buckets as give files of a few hundred megabytes.
     """
     files = read_table(spark, tables_dir, "article_files").select("source_file", "landed_at")
     articles = accepted_articles(spark, tables_dir).join(files, "source_file")
     order = ("landed_at", "source_file", "line_no")
     early = F.col("landed_at") <= F.lit(cutoff).cast("timestamp_ntz")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table_path = fresh_dir(spark, "articles-by-id")
     base = save_id_table(latest_by_id(articles.where(early), order), table_path + "/v=0", buckets)
     increment = latest_by_id(articles.where(~early), order)
@@ -386,10 +389,8 @@ def timestamp_text_sql(ts: str) -> str:
 
 
 _TRUNCATED_SQL = "CASE WHEN length(content) > 500 THEN substr(content, 1, 500) || '..' ELSE content END"
-_RECORD_COLUMNS_SQL = (
-    ", ".join(ARTICLE_FIELDS[:-1])
-    + f", {_TRUNCATED_SQL} AS content, {timestamp_text_sql(shifted_time_sql())} AS retrieved"
-)
+SHORTENED_FIELDS_SQL = ", ".join(ARTICLE_FIELDS[:-1]) + f", {_TRUNCATED_SQL} AS content"
+_RECORD_COLUMNS_SQL = f"{SHORTENED_FIELDS_SQL}, {timestamp_text_sql(shifted_time_sql())} AS retrieved"
 _MESSAGE_SQL = "json_object(" + ", ".join(f"'{m}', {m}" for m in MESSAGE_FIELDS) + ")::VARCHAR"
 
 PARSE_ARTICLES_SQL = f"""WITH {ARTICLES_CTE_SQL}

@@ -15,20 +15,9 @@ from pyspark.sql import functions as F
 from feedsmith.functions.text import truncate_text
 from feedsmith.operators.articles import ARTICLE_FIELDS
 from feedsmith.plans.corpus import ARTICLES_CTE_SQL, accepted_articles
+from feedsmith.plans.delivery import article_key
 from feedsmith.plans.topic import DECODED_CTE_SQL, decoded_messages, topic_records
 
-_KEY = "_article_key"
-
-
-def _keyed(df: DataFrame) -> DataFrame:
-    # SHA-256 of the nine fields (length-prefixed, so no separator can be
-    # confused with text) keys the join; the fields themselves stay behind.
-    parts = []
-    for f in ARTICLE_FIELDS:
-        parts += [F.length(F.col(f)).cast("string"), F.lit(":"), F.col(f)]
-    return df.withColumn(_KEY, F.sha2(F.concat(*parts), 256))
-
-
 def corpus_topic_reconciliation(articles: DataFrame, messages: DataFrame) -> DataFrame:
     """Per publication: corpus records, delivered, missing, and unmatched topic messages.
 
@@ -36,34 +25,17 @@ def corpus_topic_reconciliation(articles: DataFrame, messages: DataFrame) -> Dat
     ``messages``: decoded topic messages (ten members). Records are counted
     with repeats; topic messages once per distinct article.
     """
-    shortened = articles.select(
-        *[truncate_text(F.col(f)).alias(f) if f == "content" else F.col(f) for f in ARTICLE_FIELDS]
-    )
-    corpus = _keyed(shortened).select(_KEY, "publication")
-    sent = _keyed(messages.select(*ARTICLE_FIELDS)).select(_KEY, "publication").distinct()
-    sent_keys = sent.select(_KEY, F.lit(True).alias("_sent"))
-    corpus_keys = corpus.select(_KEY).distinct().select(_KEY, F.lit(True).alias("_known"))
-    # Repeated records collapse to one row per key with a count before the
-    # join, so an article repeated many times never piles up in one task.
-    counted = corpus.groupBy(_KEY, "publication").agg(F.count(F.lit(1)).alias("_n"))
-    n = F.col("_n")
-    sent_flag = F.col("_sent").isNotNull()
-    per_record = counted.join(sent_keys, _KEY, "left").groupBy("publication").agg(
-        F.sum(n).alias("corpus_records"),
-        F.sum(F.when(sent_flag, n).otherwise(0)).alias("delivered"),
-        F.sum(F.when(sent_flag, 0).otherwise(n)).alias("missing"),
-    )
-    stray = (
-        sent.join(corpus_keys, _KEY, "left_anti")
-        .groupBy("publication")
-        .agg(F.count(F.lit(1)).alias("unmatched_messages"))
-    )
-    return per_record.join(stray, "publication", "full_outer").select(
-        "publication",
-        F.coalesce("corpus_records", F.lit(0)).alias("corpus_records"),
-        F.coalesce("delivered", F.lit(0)).alias("delivered"),
-        F.coalesce("missing", F.lit(0)).alias("missing"),
-        F.coalesce("unmatched_messages", F.lit(0)).alias("unmatched_messages"),
+    shortened = articles.withColumn("content", truncate_text(F.col("content")))
+    corpus = shortened.select(article_key().alias("key"), "publication", F.lit(1).alias("held"), F.lit(False).alias("sent"))
+    topic = messages.select(article_key().alias("key"), "publication", F.lit(0).alias("held"), F.lit(True).alias("sent"))
+    # Equal articles of both sides meet in one aggregation, combined before the shuffle.
+    per_article = corpus.union(topic).groupBy("key", "publication").agg(F.sum("held").alias("held"), F.max("sent").alias("sent"))
+    held, sent = F.col("held"), F.col("sent")
+    return per_article.groupBy("publication").agg(
+        F.sum(held).alias("corpus_records"),
+        F.sum(F.when(sent, held).otherwise(0)).alias("delivered"),
+        F.sum(F.when(sent, 0).otherwise(held)).alias("missing"),
+        F.count_if(held == 0).alias("unmatched_messages"),
     )
 
 

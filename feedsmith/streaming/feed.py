@@ -14,10 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedsmith.functions.json import message_json
 from feedsmith.functions.text import strip_terminator
-from feedsmith.functions.time import DEFAULT_SEED, MAX_LAG_SECONDS
-from feedsmith.operators.articles import ARTICLE_HEADER, is_record
+from feedsmith.functions.time import DEFAULT_SEED, MAX_LAG_SECONDS, as_of_column, micros_between
+from feedsmith.operators.articles import ARTICLE_HEADER, MESSAGE_FIELDS, is_record, parse_records
 from feedsmith.plans.feed import DEFAULT_TOPIC, article_messages
+from feedsmith.plans.topic import retrieved_time
 from feedsmith.sources.lines import ARTICLE_GLOB, file_name
 
 
@@ -181,3 +183,56 @@ def ingest_report_stream_job(
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     return _run(writer, None, available_now)
+
+
+LAG_REPORT_SCHEMA = (
+    "source_file string, batch_time timestamp_ntz, messages bigint, "
+    "min_lag_seconds double, max_lag_seconds double, mean_lag_seconds double"
+)
+
+
+def feed_lag_stream_job(
+    spark: SparkSession,
+    directory: str,
+    sink_dir: str,
+    report_dir: str,
+    checkpoint_dir: str,
+    topic: str = DEFAULT_TOPIC,
+    max_lag_seconds: int = MAX_LAG_SECONDS,
+    seed: int = DEFAULT_SEED,
+    max_files: int = 1,
+    header: str | None = ARTICLE_HEADER,
+    available_now: bool = True,
+):
+    """The streaming feed with a report, per micro-batch and file, of how far retrieval times lie back.
+
+    Each batch takes its own time as the reference, writes its messages to
+    ``sink_dir/batch_id=<id>`` and reports on what it wrote. A retried batch
+    replaces both, so no message or row is lost or doubled.
+    """
+    lines = stream_lines(spark, directory, ARTICLE_GLOB, max_files, header=header)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        batch_time = session.range(1).select(F.localtimestamp()).first()[0]
+        records = parse_records(batch, as_of=batch_time, max_lag_seconds=max_lag_seconds, seed=seed)
+        folder = f"{sink_dir}/batch_id={batch_id}"
+        value = message_json(MESSAGE_FIELDS).alias("value")
+        records.select(F.lit(topic).alias("topic"), value, "source_file", "retrieved").write.mode("overwrite").parquet(folder)
+        us, seconds = micros_between(retrieved_time(), as_of_column(batch_time)), F.lit(1_000_000.0)
+        report = session.read.parquet(folder).groupBy("source_file").agg(
+            F.any_value(as_of_column(batch_time)).alias("batch_time"),
+            F.count(F.lit(1)).alias("messages"),
+            (F.min(us) / seconds).alias("min_lag_seconds"),
+            (F.max(us) / seconds).alias("max_lag_seconds"),
+            (F.avg(us) / seconds).alias("mean_lag_seconds"),
+        )
+        report.write.mode("overwrite").parquet(f"{report_dir}/batch_id={batch_id}")
+
+    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    return _run(writer, None, available_now)
+
+
+def read_lag_report(spark: SparkSession, report_dir: str) -> DataFrame:
+    """The rows that :func:`feed_lag_stream_job` reported so far."""
+    return spark.read.schema(LAG_REPORT_SCHEMA).option("recursiveFileLookup", True).parquet(report_dir)

@@ -6,7 +6,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("article_lines", "article_files", "grade_lines", "feed_messages")
+TABLES = ("article_lines", "article_files", "grade_lines", "feed_messages", "delivered_messages")
 
 
 def _norm(v):

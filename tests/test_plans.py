@@ -36,3 +36,10 @@ def test_reports_aggregate_map_side(spark, data_root):
     assert "partial_count" in plan
     plan = explain(corpus.top_authors_from_tables(spark, f"{data_root}/sf0.001"))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_copy_check_shuffles_only_candidates(spark, data_root):
+    lines = corpus.corpus_lines(spark, f"{data_root}/sf0.001")
+    candidates = spark.createDataFrame([("articles1.csv", "articles1.csv"), ("articles2.csv", "articles1.csv")], "source_file string, first_file string")
+    shuffled = [line for line in explain(corpus.unlike_first(lines, candidates.hint("broadcast"))).splitlines() if "hashpartitioning" in line]
+    assert shuffled and not any("hashpartitioning(source_file" in line and "line_no" in line for line in shuffled)
