@@ -8,7 +8,8 @@ two were right of late, and is learnt as coding goes on. The mixed probability g
 the id its part of the coder's range.
 
 Coder and decoder learn from the same ids in the same order, starting anew with each
-block, so each block can be decoded alone. A block ends with a checksum of its ids.
+block, so each block can be decoded alone. A block starts with checksums of its bytes
+and of its ids.
 """
 
 from __future__ import annotations
@@ -19,95 +20,87 @@ import zlib
 import numpy as np
 
 BLOCK_IDS = 1 << 20
-LANES = 2048
-#: Steps between updates of the frequencies.
-REFRESH = 8
-
-_HEADER = struct.Struct("<4sIIIII")  # mark, ids, lanes, ids' upper bound, 16-bit words, checksum
-_MARK = b"ids1"
-_TOP, _BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
-_WORD = np.uint64(16)
+LANES = 4096
+#: Most steps between updates of the frequencies and weights.
+REFRESH = 16
+
+_HEADER = struct.Struct("<4sIIIIII")  # mark, ids, lanes, ids' upper bound, 16-bit words, checksums of ids and of the rest
+_MARK = b"ids2"
+#: The coder's range has 48 bits, and is moved on by a word of 16 when it falls below 32.
+_WORD, _LOW_BITS, _LEAST = 16, (1 << 32) - 1, 1 << 32
 _CONTEXT_BITS = 18
-_SURE = 3
-#: A mixture's parts are multiples of this share of the range.
-_PARTS = 1 << 16
+#: A mixture's parts are multiples of 1 / 65536 of the range.
+_PART_BITS = 16
+#: Ids' frequencies are kept as about so many shares, each id having one at least.
+_SHARES = 1 << 20
 
 
 class _Model:
-    """What has been learnt from the ids of a block so far."""
+    """What has been learnt from the ids of a block so far.
+
+    A follower is stored as four times its id, plus how sure it is (0 to 3).
+    """
 
     def __init__(self, bound: int, lanes: int) -> None:
         self.counts = np.ones(bound, dtype=np.int64)
-        self.first = np.zeros((bound, 2), dtype=np.int64)  # follower, and how often it was right in a row
-        self.second = np.zeros((1 << _CONTEXT_BITS, 2), dtype=np.int64)
-        self.outcomes = np.ones((2 * (_SURE + 1) ** 2, 3), dtype=np.int64)
-        self.before = np.zeros((2, lanes), dtype=np.int64)
-        self.waiting: list[np.ndarray] = []
+        self.first = np.zeros(bound, dtype=np.int64)
+        self.second = np.zeros(1 << _CONTEXT_BITS, dtype=np.int64)
+        self.outcomes = np.ones((32, 4), dtype=np.int64) * [1, 1, 1, 0]
+        self.last = self.last_but_one = np.zeros(lanes, dtype=np.int64)
+        self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        self.steps = 0
         self._refresh()
 
     def _refresh(self) -> None:
         if self.waiting:
-            self.counts += 24 * np.bincount(np.concatenate(self.waiting), minlength=len(self.counts))
+            ids, parts = map(np.concatenate, zip(*self.waiting))
+            self.counts += 24 * np.bincount(ids, minlength=len(self.counts))
+            self.outcomes += np.bincount(parts, minlength=self.outcomes.size).reshape(self.outcomes.shape)
             self.waiting = []
-        self.upto = np.concatenate([[0], np.cumsum(self.counts)])
+        bound = len(self.counts)
+        self.shares = 1 + self.counts * (max(_SHARES, 4 * bound) - bound) // self.counts.sum()
+        self.upto = np.cumsum(self.shares) - self.shares
+        self.total = int(self.shares.sum())
+        share = np.cumsum(self.outcomes, axis=1) / self.outcomes.sum(axis=1, keepdims=True)
+        edges = np.zeros((32, 5), dtype=np.int64)
+        edges[:, 1:3] = 1 + (share[:, :2] * ((1 << _PART_BITS) - 3)).astype(np.int64) + [0, 1]
+        edges[:, 3:] = 1 << _PART_BITS
+        self.starts, self.sizes = edges[:, :4].ravel(), np.diff(edges).ravel()
 
     def predict(self) -> None:
-        """Followers for the next ids, and the bounds between the parts of the mixture."""
-        one, two = self.before
-        self.context = (one * 0x9E3779B1 + two * 0x85EBCA6B >> 7) & ((1 << _CONTEXT_BITS) - 1)
-        (self.guess_2, sure_2), (self.guess_1, sure_1) = self.second[self.context].T, self.first[one].T
-        self.sure = sure_2, sure_1
-        self.state = (sure_2 * (_SURE + 1) + sure_1) * 2 + (self.guess_1 == self.guess_2)
-        share = self.outcomes / self.outcomes.sum(axis=1, keepdims=True)
-        bounds = 1 + (np.cumsum(share, axis=1)[:, :2] * (_PARTS - 3)).astype(np.int64) + [0, 1]
-        self.bounds = bounds[self.state]
-
-    def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
-        seen = np.bincount(self.state * 3 + outcome, minlength=self.outcomes.size).reshape(self.outcomes.shape)
-        self.outcomes += seen
-        if self.outcomes.max() > 1 << 20:
-            self.outcomes = (self.outcomes + 1) >> 1
-        for table, at, guess, sure in ((self.second, self.context, self.guess_2, self.sure[0]), (self.first, self.before[0], self.guess_1, self.sure[1])):
-            right = guess == ids
-            keep = ~right & (sure > 1)
-            table[at] = np.stack([np.where(keep, guess, ids), np.where(right, np.minimum(sure + 1, _SURE), np.where(keep, sure - 1, 0))], axis=1)
-        self.before[1], self.before[0] = self.before[0], ids
-        self.waiting.append(ids)
-        if len(self.waiting) == REFRESH:
+        """Followers for the next ids, and ``state``, where the mixture's parts begin in ``starts`` and ``sizes``."""
+        self.context = (self.last * 0x9E3779B1 + self.last_but_one * 0x85EBCA6B >> 7) & ((1 << _CONTEXT_BITS) - 1)
+        self.follower_2, self.follower_1 = self.second[self.context], self.first[self.last]
+        self.guess_2, self.guess_1 = self.follower_2 >> 2, self.follower_1 >> 2
+        sure = (self.follower_2 & 3) << 2 | self.follower_1 & 3
+        self.state = (sure << 1 | (self.guess_1 == self.guess_2)) << 2
+
+    def learn(self, ids: np.ndarray, parts: np.ndarray) -> None:
+        fresh = ids << 2
+        for table, at, guess, old in ((self.second, self.context, self.guess_2, self.follower_2), (self.first, self.last, self.guess_1, self.follower_1)):
+            wrong = np.where(old & 2, old - 1, fresh)
+            table[at] = np.where(guess == ids, np.minimum(old + 1, old | 3), wrong)
+        self.last_but_one, self.last = self.last, ids
+        self.waiting.append((ids, parts))
+        self.steps += 1
+        if len(self.waiting) >= min(REFRESH, 1 + self.steps // 4):
             self._refresh()
 
 
-class _Range:
-    """The coder's range in each lane: where it starts and how wide it is, in 64 bits."""
-
-    def __init__(self, lanes: int) -> None:
-        self.low = np.zeros(lanes, dtype=np.uint64)
-        self.width = np.full(lanes, (1 << 64) - 1, dtype=np.uint64)
-
-    def narrow(self, lanes: np.ndarray | slice, start: np.ndarray, size: np.ndarray, total: int) -> None:
-        unit = self.width[lanes] // np.uint64(total)
-        self.low[lanes] += unit * start.astype(np.uint64)
-        self.width[lanes] = unit * size.astype(np.uint64)
-
-    def settled(self) -> np.ndarray:
-        """Lanes whose first 16 bits are decided; a range that is too narrow is cut so that they are."""
-        decided = (self.low ^ (self.low + self.width)) < _TOP
-        narrow = ~decided & (self.width < _BOTTOM)
-        if narrow.any():
-            self.width[narrow] = (~self.low[narrow] + np.uint64(1)) & (_BOTTOM - np.uint64(1))
-        return np.flatnonzero(decided | narrow)
-
-    def shift(self, lanes: np.ndarray) -> None:
-        self.low[lanes] <<= _WORD
-        self.width[lanes] <<= _WORD
-
-
 def _shape(count: int) -> tuple[int, int]:
     """Lanes, and ids in each lane but the last ones."""
     lanes = max(1, min(LANES, count // 128))
     return lanes, -(-count // lanes)
 
 
+def _carried(words: np.ndarray) -> np.ndarray:
+    """Words of 16 bits, with what exceeds them added to the word before."""
+    while (over := words >> _WORD).any():
+        words &= (1 << _WORD) - 1
+        words[:, :-1] += over[:, 1:]
+    return words.astype("<u2")
+
+
 def encode_block(ids: np.ndarray) -> bytes:
     """One independent block for up to :data:`BLOCK_IDS` unsigned 32-bit ids."""
     count, bound = len(ids), int(ids.max(initial=0)) + 1
@@ -115,39 +108,46 @@ def encode_block(ids: np.ndarray) -> bytes:
     table = np.zeros(lanes * steps, dtype=np.int64)
     table[:count] = ids
     table = np.ascontiguousarray(table.reshape(lanes, steps).T)
-    model, coder = _Model(bound, lanes), _Range(lanes)
-    out, filled = np.zeros((lanes, 5 * steps + 4), dtype="<u2"), np.zeros(lanes, dtype=np.int64)
-
-    def flush(times: int | None = None) -> None:
-        for _ in range(times or 64):
-            at = coder.settled() if times is None else np.arange(lanes)
-            if not len(at):
-                return
-            out[at, filled[at]] = coder.low[at] >> np.uint64(48)
-            filled[at] += 1
-            coder.shift(at)
+    model = _Model(bound, lanes)
+    low, width = np.zeros(lanes, dtype=np.int64), np.full(lanes, (1 << 48) - 1, dtype=np.int64)
+    room = 3 * steps + 3
+    out, place = np.zeros(lanes * room, dtype=np.uint32), np.arange(lanes)
+
+    def put(at: np.ndarray) -> None:
+        own, to = low[at], place[at]
+        out[to] = own >> 32
+        place[at] = to + lanes
+        low[at] = (own & _LOW_BITS) << _WORD
+        width[at] <<= _WORD
 
     for own in table:
         model.predict()
         outcome = np.where(own == model.guess_2, 0, np.where(own == model.guess_1, 1, 2))
-        edges = np.column_stack([np.zeros(lanes, np.int64), model.bounds, np.full(lanes, _PARTS)])
-        row = np.arange(lanes)
-        coder.narrow(slice(None), edges[row, outcome], edges[row, outcome + 1] - edges[row, outcome], _PARTS)
-        flush()
-        rest = np.flatnonzero(outcome == 2)
-        if len(rest):
-            coder.narrow(rest, model.upto[own[rest]], model.counts[own[rest]], int(model.upto[-1]))
-            flush()
-        model.learn(own, outcome)
-    flush(4)
-    words = out[np.arange(out.shape[1]) < filled[:, None]]
-    head = _HEADER.pack(_MARK, count, lanes, bound, len(words), zlib.crc32(ids.astype("<u4").tobytes()))
-    return head + filled.astype("<u4").tobytes() + words.tobytes()
+        parts = model.state + outcome
+        unit = width >> _PART_BITS
+        low += unit * model.starts[parts]
+        width[:] = unit * model.sizes[parts]
+        put(np.flatnonzero(width < _LEAST))
+        rest = outcome == 2
+        unit = width // model.total
+        low += unit * model.upto[own] * rest
+        np.copyto(width, unit * model.shares[own], where=rest)
+        while len(narrow := np.flatnonzero(width < _LEAST)):
+            put(narrow)
+        model.learn(own, parts)
+    for _ in range(3):
+        put(np.arange(lanes))
+    filled = place // lanes
+    longest = int(filled.max())
+    words = _carried(out.reshape(room, lanes)[:longest].T.copy())[np.arange(longest) < filled[:, None]]
+    body = filled.astype("<u4").tobytes() + words.tobytes()
+    fields = (_MARK, count, lanes, bound, len(words), zlib.crc32(ids.astype("<u4").tobytes()))
+    return _HEADER.pack(*fields, zlib.crc32(body, zlib.crc32(_HEADER.pack(*fields, 0)))) + body
 
 
 def block_size(head: bytes) -> int:
     """Bytes of a block, from its first :data:`HEADER_BYTES`."""
-    mark, _, lanes, _, words, _ = _HEADER.unpack(head)
+    mark, _, lanes, _, words, _, _ = _HEADER.unpack(head)
     if mark != _MARK:
         raise ValueError("not a block of token ids")
     return _HEADER.size + 4 * lanes + 2 * words
@@ -157,45 +157,55 @@ HEADER_BYTES = _HEADER.size
 
 
 def decode_block(block: bytes) -> np.ndarray:
-    """The ids of a block; raises ``ValueError`` if they don't match their checksum."""
-    _, count, lanes, bound, _, checksum = _HEADER.unpack_from(block)
+    """The ids of a block; raises ``ValueError`` if it doesn't match its checksums."""
+    *fields, checksum = _HEADER.unpack_from(block)
+    if zlib.crc32(block[_HEADER.size:], zlib.crc32(_HEADER.pack(*fields, 0))) != checksum:
+        raise ValueError("a block of token ids is damaged")
+    _, count, lanes, bound, _, ids_checksum = fields
     steps = -(-count // lanes)
     filled = np.frombuffer(block, dtype="<u4", count=lanes, offset=_HEADER.size).astype(np.int64)
-    words = np.append(np.frombuffer(block, dtype="<u2", offset=_HEADER.size + 4 * lanes), np.zeros(8, np.uint16)).astype(np.uint64)
-    at = np.cumsum(filled) - filled
-    model, coder = _Model(bound, lanes), _Range(lanes)
-    code = np.zeros(lanes, dtype=np.uint64)
-    for _ in range(4):
-        code = code << _WORD | words[at]
-        at += 1
-
-    def refill() -> None:
-        while len(settled := coder.settled()):
-            code[settled] = code[settled] << _WORD | words[np.minimum(at[settled], len(words) - 1)]
-            at[settled] += 1
-            coder.shift(settled)
-
-    def target(of: np.ndarray | slice, total: int) -> np.ndarray:
-        unit = coder.width[of] // np.uint64(total)
-        return np.minimum((code[of] - coder.low[of]) // unit, np.uint64(total - 1)).astype(np.int64)
-
-    table, row = np.zeros((steps, lanes), dtype=np.int64), np.arange(lanes)
-    for k in range(steps if count else 0):
+    words = np.frombuffer(block, dtype="<u2", offset=_HEADER.size + 4 * lanes).astype(np.int64)
+    place = np.cumsum(filled) - filled
+    model = _Model(bound, lanes)
+    # The code counts from the start of the range.
+    code, width = np.zeros(lanes, dtype=np.int64), np.full(lanes, (1 << 48) - 1, dtype=np.int64)
+    for _ in range(3):
+        code = code << _WORD | words[place]
+        place += 1
+
+    def take(at: np.ndarray) -> None:
+        to = place[at]
+        code[at] = code[at] << _WORD | words[to]
+        place[at] = to + 1
+        width[at] <<= _WORD
+
+    table = np.zeros((steps, lanes), dtype=np.int64)
+    shares = None
+    for k in range(steps):
+        if shares is not model.shares:
+            shares = model.shares
+            owner = np.repeat(np.arange(bound, dtype=np.uint32), shares)  # the id that has each share
         model.predict()
-        value = target(slice(None), _PARTS)
-        outcome = (value >= model.bounds[:, 0]).astype(np.int64) + (value >= model.bounds[:, 1])
-        edges = np.column_stack([np.zeros(lanes, np.int64), model.bounds, np.full(lanes, _PARTS)])
-        coder.narrow(slice(None), edges[row, outcome], edges[row, outcome + 1] - edges[row, outcome], _PARTS)
-        refill()
+        unit = width >> _PART_BITS
+        outcome = (code >= unit * model.starts[model.state + 1]).astype(np.int64)
+        outcome += code >= unit * model.starts[model.state + 2]
+        parts = model.state + outcome
+        code -= unit * model.starts[parts]
+        np.multiply(unit, model.sizes[parts], out=width)
+        take(np.flatnonzero(width < _LEAST))
         own = np.where(outcome == 0, model.guess_2, model.guess_1)
         rest = np.flatnonzero(outcome == 2)
         if len(rest):
-            own[rest] = np.searchsorted(model.upto, target(rest, int(model.upto[-1])), side="right") - 1
-            coder.narrow(rest, model.upto[own[rest]], model.counts[own[rest]], int(model.upto[-1]))
-            refill()
-        model.learn(own, outcome)
+            unit, held = width[rest] // model.total, code[rest]
+            symbols = owner[np.minimum(held // unit, model.total - 1)]
+            own[rest] = symbols
+            code[rest] = held - unit * model.upto[symbols]
+            width[rest] = unit * model.shares[symbols]
+            while len(narrow := np.flatnonzero(width < _LEAST)):
+                take(narrow)
+        model.learn(own, parts)
         table[k] = own
     ids = table.T.ravel()[:count].astype(np.uint32)
-    if zlib.crc32(ids.astype("<u4").tobytes()) != checksum:
+    if zlib.crc32(ids.astype("<u4").tobytes()) != ids_checksum:
         raise ValueError("a block of token ids is damaged")
     return ids
