@@ -95,7 +95,8 @@ class Encoder:
         out = []
         for text in texts:
             text = text or ""
-            whole = "\0" in text or "\n\n\n" in text or text.endswith("\n\n")
+            # Line breaks are one token where more white space or the end follows them.
+            whole = "\0" in text or "\n\n\n" in text or "\n\n " in text or text.endswith("\n\n")
             out.append(np.frombuffer(self._encode(text) if whole else self._encode_parts(text), dtype="<u4"))
         return out
 

@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
@@ -7,7 +8,7 @@ from tokenizers import Tokenizer
 
 from feedsmith.llm.id_coder import decode_block, encode_block
 from feedsmith.llm.token_files import read_token_files, write_token_files
-from feedsmith.llm.tokens import TOKENIZER_FILE
+from feedsmith.llm.tokens import TOKENIZER_FILE, Encoder, tokenizer_json
 
 
 @pytest.mark.parametrize("count", [0, 1, 2, 127, 128, 5000, 70_000])
@@ -27,6 +28,16 @@ def test_damage_is_noticed():
         decode_block(bytes(block))
 
 
+def test_ids_are_those_of_whole_texts():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    tokenizer.encode_special_tokens = True
+    pieces = ["a", "Zé", "ß", " ", "  ", "\n", "\t", ".", ",", "'s", "'", "$$$", "!?", "12", "[x]", "\\", "\u00a0", "中文", "\0", "<|endoftext|>", "\r\n", "\u0301", "\x1c"]
+    rng = random.Random(5)
+    texts = ["end\n\n indented", *("".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(20_000))]
+    for text, ids in zip(texts, Encoder(tokenizer_json()).encode(texts)):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_documents_come_back_in_order(spark, scratch):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     rows = [(9, "nine words"), (2, None), (3, ""), (1, "one # two #"), (1, "one # two #"), (None, "no id"), (70, "é " * 4000)]
