@@ -15,12 +15,12 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Parts whose ids a task keeps.
-KEPT_PARTS = 600_000
+#: Parts whose ids a task keeps: so many of the last ones used, and as many of those before them.
+KEPT_PARTS = 800_000
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-#: Words of Latin letters, with the space before them.
-_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+#: A word of Latin letters with the space before it, and the ASCII marks after it, which are encoded apart.
+_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\\[-`{-~]*)")
 
 
 def _byte_letters() -> dict[int, int]:
@@ -49,6 +49,7 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
         self._parts: dict[str, bytes | str] = {}
+        self._older: dict[str, bytes | str] = {}
 
     def _encode(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -56,15 +57,15 @@ class Encoder:
     def _known(self, part: str) -> bytes | str:
         ids = self._parts.get(part)
         if ids is None:
-            ids = self._parts[part] = self._learn(part)
+            ids = self._parts[part] = self._older.get(part) or self._learn(part)
         return ids
 
     def _learn(self, part: str) -> bytes | str:
         """Ids of a part, or its text if it can't be encoded without what stands around it."""
-        end = len(part) - (part[-1:] in (".", ","))
-        if _WORD.fullmatch(part, 0, end):
-            if end < len(part):
-                return (self._parts.get(part[:end]) or self._learn(part[:end])) + self._known(part[end:])
+        if match := _WORD.fullmatch(part):
+            word, marks = match.groups()
+            if marks:
+                return (self._parts.get(word) or self._older.get(word) or self._learn(word)) + self._known(marks)
             # The model's own alphabet has a letter for each byte.
             if part.isascii():
                 letters = "\u0120" + part[1:] if part[0] == " " else part
@@ -81,7 +82,7 @@ class Encoder:
         found = list(map(self._parts.get, parts))
         if None in found:
             if len(self._parts) > KEPT_PARTS:
-                self._parts.clear()
+                self._older, self._parts = self._parts, {}
             for k, ids in enumerate(found):
                 if ids is None:
                     found[k] = self._known(parts[k])
