@@ -1,25 +1,23 @@
-"""Word-pair language model with Katz backoff.
-
-A pair of words that the training texts hold often enough has a probability of its
-own: its count, discounted by Good-Turing, over that of its first word. The mass that
-the discounts free goes to all other continuations of that word, in proportion to the
-probabilities of single words, with a weight that makes the whole sum up to exactly 1.
-Single words are counted with one added to each, and one more word stands for all
-unseen ones.
-
-Counts cover every training text. They are stored in sorted files by key range, which
-scoring tasks map into memory, as is usual for n-gram models. Pairs seen once
-are counted for the discounts but not stored; their mass backs off.
+"""Language model over words, pairs and triples of words, with Katz backoff.
+
+A sequence of words that the training texts hold has a probability of its own: its
+count, discounted by Good-Turing, over that of the words before the last. The mass that
+the discounts free goes to all other continuations of those words, in proportion to
+their probabilities after one word less, with a weight that makes the whole sum up to
+exactly 1. So triples back off to pairs, and pairs to single words. Single words are
+counted with one added to each, and one more word stands for all unseen ones.
+
+Counts cover every training text, and all of them are stored, in sorted files by key
+range, which scoring tasks map into memory, as is usual for n-gram models.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +25,8 @@ from feedsmith.llm.sum_tables import PARTIAL, PartialSums, SumTable, mapped_colu
 from feedsmith.llm.words import Span, mix, spans
 from feedsmith.tables import read_table
 
-#: Pairs with fewer occurrences back off to single words.
-MIN_PAIR_COUNT = 2
+#: Words in the longest sequences that are counted.
+LONGEST = 3
 #: Counts above this are reliable and not discounted.
 MAX_DISCOUNTED = 5
 #: Stands for the end of a text among word hashes.
@@ -53,7 +51,7 @@ def _tokens(span: Span) -> tuple[np.ndarray, np.ndarray]:
 
 
 def discounts(tally: list[int]) -> np.ndarray:
-    """Good-Turing factor for each count up to ``len(tally) - 1``, from how many pairs occur 1, 2, ... times.
+    """Good-Turing factor for each count up to ``len(tally) - 1``, from how many sequences occur 1, 2, ... times.
 
     Where the tallies are too few or uneven for a factor between 0 and 1, counts are
     lowered by a constant half instead.
@@ -72,15 +70,54 @@ def discounts(tally: list[int]) -> np.ndarray:
     return out
 
 
+@dataclass
+class Sequences:
+    """Counts of all word sequences of one length.
+
+    A sequence's key is made of the place of its context (the sequence without its last
+    word) among those one word shorter, and the number of its last word. Contexts take
+    equal ranges of the keys, whose size is a power of two.
+    """
+
+    contexts: int
+    #: Scrambled keys spread the many continuations of a frequent word over all files; others keep a context's together.
+    scrambled: bool
+    table: SumTable | None = None
+    factor: np.ndarray | None = None
+    #: By context, the weight of its other continuations, see :func:`_weights`.
+    weights: SumTable | None = None
+
+    @property
+    def stride(self) -> np.uint64:
+        return np.uint64(1 << (64 - self.contexts.bit_length()))
+
+    def keys(self, context: np.ndarray, last: np.ndarray) -> np.ndarray:
+        keys = context.astype(np.uint64) * self.stride + last.astype(np.uint64)
+        return mix(keys) if self.scrambled else keys
+
+    def parts(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Undoes :meth:`keys`."""
+        return np.divmod(_unmix(keys) if self.scrambled else keys, self.stride)
+
+    def find(self, context: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place and count of each sequence; -1 and 0 if it isn't known. So are those with a context of -1."""
+        places, counts = np.full(len(last), -1, dtype=np.int64), np.zeros(len(last))
+        inside = np.flatnonzero(context >= 0)
+        places[inside], (counts[inside], _) = self.table.find(self.keys(context[inside], last[inside]))
+        return places, counts
+
+    def discounted(self, counts: np.ndarray) -> np.ndarray:
+        return counts * self.factor[np.where(counts < len(self.factor), counts, 0).astype(np.int64)]
+
+
 @dataclass
 class KatzModel:
     """Where the counts are, and the few numbers that go with them. Small enough to send to every task."""
 
     words: SumTable
-    pairs: SumTable | None = None
     begins: float = 0.0
-    factor: np.ndarray | None = None
-    backoff: SumTable | None = None
+    #: Pairs first, then longer ones.
+    sequences: list[Sequences] = field(default_factory=list)
 
     def single(self, counts: np.ndarray) -> np.ndarray:
         """Probability of words that occur ``counts`` times."""
@@ -92,17 +129,39 @@ class KatzModel:
         places, (counts, _) = self.words.find(unique)
         return np.where(places < 0, UNSEEN, places + 2)[inverse], counts[inverse]
 
-    def discounted(self, counts: np.ndarray) -> np.ndarray:
-        return counts * self.factor[np.where(counts < len(self.factor), counts, 0).astype(np.int64)]
+    def contexts(self, numbers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Place of the longest counted sequence that ends before each token; -1 if the text begins too late for it."""
+        places, begin = numbers, BEGIN
+        for own in self.sequences:
+            places, begin = own.find(_before(places, bounds, begin), numbers)[0], -1
+        return _before(places, bounds, begin)
+
+    def probabilities(self, numbers: np.ndarray, counts: np.ndarray, bounds: np.ndarray, begin: int = BEGIN) -> np.ndarray:
+        """Probability of each token after those before it. With a ``begin`` of -1, texts are taken from their middle."""
+        out, places, begins = self.single(counts), numbers, self.begins
+        for own in self.sequences:
+            context, total = _before(places, bounds, begin), _before(counts, bounds, begins)
+            places, counts = own.find(context, numbers)
+            unique, inverse = np.unique(context, return_inverse=True)
+            _, (weight, _) = own.weights.find(own.keys(unique, np.zeros(len(unique))))
+            weight = np.where(weight == 0, 1.0, weight)[inverse]
+            out = np.where(counts > 0, own.discounted(counts) / np.maximum(total + (weight < 0), 1), np.abs(weight) * out)
+            begin, begins = -1, 0.0
+        return out
 
     def log_probabilities(self, numbers: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """log10 probability of each token after the one before it."""
-        before, before_counts = _before(numbers, bounds, BEGIN), _before(counts, bounds, self.begins)
-        _, (pair, _) = self.pairs.find(_pair_keys(before, numbers))
-        unique, inverse = np.unique(before, return_inverse=True)
-        _, (_, weight) = self.backoff.find(_pair_keys(unique, unique))
-        lower = np.where(weight > 0, weight, 1.0)[inverse] * self.single(counts)
-        return np.log10(np.where(pair > 0, self.discounted(pair) / np.maximum(before_counts, 1), lower))
+        """log10 probability of each token after those before it."""
+        return np.log10(self.probabilities(numbers, counts, bounds))
+
+    def shortened(self, context: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Probability of each last word after its context without the first word; contexts are the longest counted sequences."""
+        words = [last]
+        for own in reversed(self.sequences):
+            context, word = own.parts(own.table.at(context.astype(np.int64), 0))
+            words.insert(0, word)
+        numbers = np.column_stack(words).astype(np.int64).ravel()
+        bounds = np.arange(len(last) + 1) * len(words)
+        return self.probabilities(numbers, self.words.at(numbers - 2, 1), bounds, begin=-1)[bounds[1:] - 1]
 
 
 def _before(values: np.ndarray, bounds: np.ndarray, begin: float) -> np.ndarray:
@@ -112,14 +171,22 @@ def _before(values: np.ndarray, bounds: np.ndarray, begin: float) -> np.ndarray:
     return out
 
 
-def _pair_keys(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    return mix(one.astype(np.uint64) << np.uint64(32) | other.astype(np.uint64))
+def _weights(sums: np.ndarray) -> np.ndarray:
+    """Weight of the words that don't follow a context in the training texts.
 
+    Columns are sums over those that do: discounted counts, probabilities after one word
+    less, and counts. Where all counts are too high for a discount, one more occurrence is
+    left to other words; such weights are negative.
+    """
+    taken, lower, total = sums.T
+    full = taken >= total
+    return (np.where(full, -1, 1) * (1 - taken / (total + full)) / (1 - lower))[:, None]
 
-def train(texts: DataFrame) -> KatzModel:
-    """Count the words and pairs of ``texts``, a table with one column of texts."""
-    context = texts.sparkSession.sparkContext
-    buckets = max(16, 4 * texts.rdd.getNumPartitions())
+
+def train(texts: DataFrame, longest: int = LONGEST) -> KatzModel:
+    """Count the words of ``texts``, a table with one column of texts, and their sequences of up to ``longest`` words."""
+    # A power of two, and no more than there is room for contexts, so that no context lies in two buckets.
+    buckets = 1 << (max(16, 4 * texts.rdd.getNumPartitions()) - 1).bit_length()
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = PartialSums(buckets)
@@ -131,69 +198,52 @@ def train(texts: DataFrame) -> KatzModel:
     model = KatzModel(SumTable(write_sums(texts.mapInArrow(count_words, PARTIAL), "word-counts"), buckets))
     _, (ends, _) = model.words.find(np.array([END]))
     model.begins = float(ends[0])
-    sent = context.broadcast(model)
+    for length in range(2, longest + 1):
+        shorter = model.sequences[-1].table.rows if model.sequences else model.words.rows + 2
+        own = Sequences(max(shorter, buckets), scrambled=length == 2)
+        if model.words.rows + 2 > own.stride:
+            raise ValueError(f"{shorter} contexts and {model.words.rows} words are too many for 64-bit keys")
+        _count_sequences(texts, model, own, buckets)
+        model.sequences.append(own)
+    return model
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = PartialSums(buckets)
+
+def _count_sequences(texts: DataFrame, model: KatzModel, own: Sequences, buckets: int) -> None:
+    """Fill ``own`` with the sequences one word longer than the longest of ``model``."""
+    context = texts.sparkSession.sparkContext
+    sent = context.broadcast((model, own))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, (shorter, longer) = PartialSums(buckets), sent.value
         for batch in batches:
             for span in spans(batch.column(0), lower=True):
                 hashes, bounds = _tokens(span)
-                numbers, _ = sent.value.number(hashes)
-                yield from sums.add(_pair_keys(_before(numbers, bounds, BEGIN), numbers))
+                numbers, _ = shorter.number(hashes)
+                before = shorter.contexts(numbers, bounds)
+                yield from sums.add(longer.keys(before[before >= 0], numbers[before >= 0]))
         yield from sums.finish()
 
-    files = write_sums(texts.mapInArrow(count_pairs, PARTIAL), "pair-counts", MIN_PAIR_COUNT, MAX_DISCOUNTED + 1)
-    model.pairs = SumTable(files, buckets)
-    model.factor = discounts(model.pairs.tally or [0] * (MAX_DISCOUNTED + 1))
-    counted = context.broadcast(model)
+    files = write_sums(texts.mapInArrow(count, PARTIAL), "sequence-counts", MAX_DISCOUNTED + 1)
+    own.table = SumTable(files, buckets)
+    own.factor = discounts(own.table.tally or [0] * (MAX_DISCOUNTED + 1))
+    counted = context.broadcast((model, own))
 
     def continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per first word: discounted counts, and single-word probabilities, of its stored continuations."""
-        sums, own = PartialSums(buckets), counted.value
-        for batch in batches:
-            for path in batch.column(0).to_pylist():
-                keys, pair_counts = mapped_columns(path)
-                for at in range(0, len(keys), 1_000_000):
-                    pair = _unmix(keys[at: at + 1_000_000])
-                    first, second = pair >> np.uint64(32), pair & np.uint64(0xFFFFFFFF)
-                    values = np.column_stack([own.discounted(pair_counts[at: at + 1_000_000]), own.single(_counts_of(own.words, second))])
-                    yield from sums.add(_pair_keys(first, first), values)
-        yield from sums.finish()
-
-    taken = files.select("path").repartition("path").mapInArrow(continuations, PARTIAL)
-    model.backoff = SumTable(write_sums(_weights(taken, counted, buckets), "backoff-weights"), buckets)
-    return model
-
-
-def _counts_of(words: SumTable, numbers: np.ndarray) -> np.ndarray:
-    """Training counts of words by their numbers."""
-    order = np.argsort(numbers)
-    places = numbers[order].astype(np.int64) - 2
-    out = np.zeros(len(numbers))
-    for bucket, path in words.paths.items():
-        _, counts = mapped_columns(path)
-        a, b = np.searchsorted(places, [words.first[bucket], words.first[bucket] + len(counts)])
-        out[order[a:b]] = counts[places[a:b] - words.first[bucket]]
-    return out
-
-
-def _weights(taken: DataFrame, model: Broadcast, buckets: int) -> DataFrame:
-    """From what the stored continuations of each word take, the weight of its other ones."""
-    summed = write_sums(taken, "continuations").select("path").repartition("path")
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, own = PartialSums(buckets), model.value
+        sums, (shorter, longer) = PartialSums(buckets), counted.value
         for batch in batches:
             for path in batch.column(0).to_pylist():
-                keys, counts, singles = mapped_columns(path)
-                if len(keys):
-                    first = _unmix(keys) >> np.uint64(32)
-                    total = np.where(first == BEGIN, own.begins, _counts_of(own.words, first))
-                    weight = (1 - counts / total) / (1 - singles)
-                    yield from sums.add(keys, np.column_stack([np.ones(len(keys)), np.maximum(weight, 1e-12)]))
+                keys, counts = mapped_columns(path)
+                for at in range(0, len(keys), 250_000):
+                    own_counts = counts[at: at + 250_000]
+                    before, last = longer.parts(keys[at: at + 250_000])
+                    values = np.column_stack([longer.discounted(own_counts), shorter.shortened(before, last), own_counts])
+                    yield from sums.add(longer.keys(before, np.zeros(len(before))), values)
+                    if not longer.scrambled:
+                        yield from sums.finish()
         yield from sums.finish()
 
-    return summed.mapInArrow(weigh, PARTIAL)
+    taken = files.select("path").repartition(buckets, "path").mapInArrow(continuations, PARTIAL)
+    own.weights = SumTable(write_sums(taken, "backoff-weights", gathered=not own.scrambled, combine=_weights), buckets)
 
 
 def text_scores(documents: DataFrame, held_out: str = "held_out") -> DataFrame:

@@ -7,12 +7,13 @@ key that is frequent everywhere costs no more than others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from feedsmith.llm.storage import new_file, open_file
 from feedsmith.session import fresh_dir, materialize
@@ -21,6 +22,7 @@ from feedsmith.session import fresh_dir, materialize
 PARTIAL = "bucket int, keys binary, sums binary"
 #: Keys that a task gathers before it adds them up.
 GATHERED = 3_000_000
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class PartialSums:
@@ -61,12 +63,32 @@ def _added(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[starts], np.add.reduceat(values[order], starts, axis=0)
 
 
-def write_sums(partial: DataFrame, name: str, least: float = 0, tally: int = 0) -> DataFrame:
+@contextmanager
+def _brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Lets Spark drop the shuffle files of each query when it ends; they are as large as the sums themselves."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+
+
+def _narrow(sums: np.ndarray) -> np.ndarray:
+    small = sums.astype(np.float32)
+    return small if (small == sums).all() else np.ascontiguousarray(sums)
+
+
+def write_sums(
+    partial: DataFrame, name: str, tally: int = 0, gathered: bool = False, combine: Callable[[np.ndarray], np.ndarray] | None = None
+) -> DataFrame:
     """Add up partial sums and write a sorted file per bucket; returns the table of files.
 
-    Keys whose first sum is below ``least`` are left out of the files. The table has
-    ``bucket``, ``path``, ``rows``, ``total`` of the first sum over all keys, and
-    ``tally``: how many keys have a first sum of 1, 2, ... up to ``tally``.
+    Sums that 32-bit floats hold exactly, such as most counts, are stored as such. The table
+    has ``bucket``, ``path``, ``rows``, ``total`` of the first sum over all keys, and
+    ``tally``: how many keys have a first sum of 1, 2, ... up to ``tally``. With ``gathered``,
+    the tasks of ``partial`` already have all sums of a bucket together, and nothing is shuffled.
+    ``combine`` makes the stored columns from those of the sums.
     """
     folder = fresh_dir(partial.sparkSession, name)
 
@@ -77,26 +99,27 @@ def write_sums(partial: DataFrame, name: str, least: float = 0, tally: int = 0)
             own = np.concatenate(keys)
             unique, added = _added(own, np.concatenate(sums).reshape(len(own), -1))
             seen = np.bincount(np.minimum(added[:, 0], tally + 1).astype(np.int64), minlength=tally + 2)[1: tally + 1]
-            kept = added[:, 0] >= least
+            stored = added if combine is None else combine(added)
             path, stream = new_file(folder, ".arrow")
-            table = pa.table({"key": unique[kept], **{f"sum{k}": added[kept, k] for k in range(added.shape[1])}})
+            table = pa.table({"key": unique, **{f"sum{k}": _narrow(stored[:, k]) for k in range(stored.shape[1])}})
             with stream, pa.ipc.new_file(stream, table.schema) as sink:
                 sink.write_table(table)
-            return pa.RecordBatch.from_pylist([{"bucket": bucket, "path": path, "rows": int(kept.sum()), "total": float(added[:, 0].sum()), "tally": seen.tolist()}])
+            return pa.RecordBatch.from_pylist([{"bucket": bucket, "path": path, "rows": len(unique), "total": float(added[:, 0].sum()), "tally": seen.tolist()}])
 
         for batch in batches:
-            for b, k, s in zip(*(batch.column(c).to_pylist() for c in range(3))):
+            for b, k, s in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 if b != bucket and keys:
                     yield finish()
                     keys, sums = [], []
                 bucket = b
-                keys.append(np.frombuffer(k, np.uint64))
-                sums.append(np.frombuffer(s, np.float64))
+                keys.append(np.frombuffer(k.as_buffer(), np.uint64))
+                sums.append(np.frombuffer(s.as_buffer(), np.float64))
         if keys:
             yield finish()
 
-    ordered = partial.repartition("bucket").sortWithinPartitions("bucket")
-    return materialize(ordered.mapInArrow(write, "bucket long, path string, rows long, total double, tally array<long>"), f"{name}-files")
+    ordered = partial if gathered else partial.repartition("bucket").sortWithinPartitions("bucket")
+    with _brief_shuffles(partial.sparkSession):
+        return materialize(ordered.mapInArrow(write, "bucket long, path string, rows long, total double, tally array<long>"), f"{name}-files")
 
 
 @lru_cache(maxsize=4096)
@@ -136,3 +159,14 @@ class SumTable:
             for out, column in zip(sums, columns):
                 out[where] = column[at]
         return places, sums
+
+    def at(self, places: np.ndarray, column: int) -> np.ndarray:
+        """Keys (``column`` 0) or sums (from 1) at places that :meth:`find` gave; 0 for negative ones."""
+        order = np.argsort(places)
+        ordered = places[order]
+        out = np.zeros(len(places), dtype=np.float64 if column else np.uint64)
+        for bucket, path in self.paths.items():
+            values = mapped_columns(path)[column]
+            a, b = np.searchsorted(ordered, [self.first[bucket], self.first[bucket] + len(values)])
+            out[order[a:b]] = values[ordered[a:b] - self.first[bucket]]
+        return out

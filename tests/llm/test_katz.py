@@ -2,6 +2,7 @@ import math
 import random
 import re
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,7 @@ def test_probabilities_sum_to_one(spark):
     texts = sentences(300, 3)
     model = katz.train(spark.createDataFrame([(t,) for t in texts], "text string"))
     words = sorted({w for t in texts for w in t.split()})
-    assert 0 < model.pairs.rows < len(words) ** 2
+    assert 0 < model.sequences[0].table.rows < len(words) ** 2
     for first in ("W3", "W17", "never"):
         span = next(spans(pa.array([f"{first} {w}" for w in [*words, "new"]] + [first]), lower=True))
         hashes, bounds = katz._tokens(span)
@@ -54,6 +55,37 @@ def test_probabilities_sum_to_one(spark):
         assert math.isclose((10 ** logs[bounds[:-1] + 1]).sum(), 1, rel_tol=1e-9)
 
 
+def test_every_sequence_counts(spark):
+    """Scores equal those of a plain recursive model that knows all pairs and triples, also those seen once."""
+    train, held = sentences(150, 4), [*sentences(20, 5), "", "W3 never W5"]
+    marked = lambda t: ["<begin>", *t.lower().split(), "<end>"]
+    grams = Counter(tuple(ws[k: k + n]) for ws in map(marked, train) for n in (1, 2, 3) for k in range(len(ws) - n + 1))
+    words = [w for w, in (g for g in grams if len(g) == 1) if w != "<begin>"]
+    total = sum(grams[w,] for w in words)
+    factor = {n: katz.discounts([sum(len(g) == n and c == r for g, c in grams.items()) for r in range(1, 7)]) for n in (2, 3)}
+    after = {}
+    for g in grams:
+        after.setdefault(g[:-1], []).append(g[-1])
+
+    @cache
+    def probability(before, word):
+        if not before:
+            return (grams[word,] + 1) / (total + len(words) + 1)
+        if not grams[before]:
+            return probability(before[1:], word)
+        own = {w: grams[*before, w] * (factor[len(before) + 1][grams[*before, w]] if grams[*before, w] <= 5 else 1) for w in after[before]}
+        count = grams[before] + (sum(own.values()) >= grams[before])
+        if word in own:
+            return own[word] / count
+        return (1 - sum(own.values()) / count) / (1 - sum(probability(before[1:], w) for w in own)) * probability(before[1:], word)
+
+    rows = [(k, t, k >= len(train)) for k, t in enumerate(train + held)]
+    found = katz.text_scores(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(3)).collect()
+    for r in found:
+        ws = marked(rows[r.doc_id][1])
+        assert math.isclose(r.score, sum(math.log10(probability(tuple(ws[max(0, k - 2): k]), ws[k])) for k in range(1, len(ws))), rel_tol=1e-9)
+
+
 def test_mixing_can_be_undone():
     x = np.random.default_rng(1).integers(0, 1 << 63, 1000, dtype=np.uint64)
     assert (katz._unmix(mix(x)) == x).all()
