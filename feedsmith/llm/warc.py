@@ -45,8 +45,10 @@ _SAFE = "".join(map(chr, range(0x21, 0x7F)))
 def capture_key(url: Column, page_id: Column) -> Column:
     """Sort key of a capture: the URL with its host reversed, then the page."""
     host = F.array_join(F.reverse(F.split(url_host(url), r"\.")), ",")
-    rest = F.regexp_replace(F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(.*)", 1), F.lit("")), r"[\x00-\x20\x7f]", "%20")
-    return F.concat(host, F.lit(")"), rest, F.lit(" "), F.lpad(F.coalesce(page_id.cast("string"), F.lit("-")), 20, "0"))
+    rest = F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(.*)", 1), F.lit(""))
+    # Index lines are split at tabs and newlines, which a broken URL can hold anywhere.
+    plain = F.regexp_replace(F.concat(host, F.lit(")"), rest), r"[\x00-\x20\x7f]", "%20")
+    return F.concat(plain, F.lit(" "), F.lpad(F.coalesce(page_id.cast("string"), F.lit("-")), 20, "0"))
 
 
 def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, first: int | None, date: str) -> bytes:

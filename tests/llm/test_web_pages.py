@@ -47,3 +47,9 @@ def test_archive_round_trip(spark):
 
 def test_archive_of_no_pages(spark):
     assert archived_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_control_characters_in_hosts(spark):
+    urls = ["http://a\tb.com/1", "http://a\nb.com/2", "http://\n/", "http://ab.com/3", "http://x.com\t", "http://a b.com/\t4"]  # deliberately broken
+    pages = spark.createDataFrame([(k, u, f"page {k}") for k, u in enumerate(urls * 20)], "page_id long, url string, html string")
+    assert sorted(r.page_id for r in archived_pages(pages).collect()) == list(range(120))
