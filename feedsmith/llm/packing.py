@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedsmith.llm.tokens import encoder, tokenizer_json
@@ -117,7 +118,10 @@ class Packer:
         return set(self._example.tolist())
 
 
-def packed_documents(documents: DataFrame, limits: Limits = Limits(), tokenizer: str | None = None, with_ids: bool = True) -> DataFrame:
+def packed_documents(
+    documents: DataFrame, limits: Limits = Limits(), tokenizer: str | None = None, with_ids: bool = True,
+    loss_tokens: str | None = None, cut: bool = True,
+) -> DataFrame:
     """All tokens of ``documents``, dealt into training sequences.
 
     ``documents`` has ``doc_id`` and ``text``; other columns are ignored. A document's
@@ -126,7 +130,13 @@ def packed_documents(documents: DataFrame, limits: Limits = Limits(), tokenizer:
     ``start`` and ``length`` in the document, ``ids_crc32`` (of the ids as little-endian
     32-bit integers), ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence and,
     with ``with_ids``, the ids themselves as such bytes. ``tokenizer`` is a file's path.
+
+    Without ``cut``, each document is one piece; one that exceeds the limits is an error.
+    ``loss_tokens`` then may name a column that says how many of a document's tokens, with
+    the end mark, bear loss, such as those of the answer to a prompt. Null stands for all.
     """
+    if loss_tokens is not None and cut:
+        raise ValueError("documents with a column of loss-bearing tokens can't be cut")
     definition = documents.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer))
     longs = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     schema = T.StructType([documents.schema["doc_id"], *[T.StructField(n, T.LongType()) for n in longs]])
@@ -134,7 +144,7 @@ def packed_documents(documents: DataFrame, limits: Limits = Limits(), tokenizer:
         schema = schema.add("ids", T.BinaryType())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = encoder(definition.value).encode, Packer(limits)
+        encode, packer = encoder(definition.value).encode, Packer(limits, cut)
         held: dict[int, tuple[object, np.ndarray]] = {}
         sequence = TaskContext.get().partitionId() << 40
         seen, id_type = 0, None
@@ -163,14 +173,20 @@ def packed_documents(documents: DataFrame, limits: Limits = Limits(), tokenizer:
                 ids = [np.append(i, np.uint32(END_OF_DOCUMENT)).astype("<u4") for i in encode(part.column(1).to_pylist())]
                 tokens = np.array([len(i) for i in ids], dtype=np.int64)
                 held.update(zip(range(seen, seen + len(ids)), zip(part.column(0).to_pylist(), ids)))
-                packer.add(np.arange(seen, seen + len(ids)), tokens, tokens)
+                bearing = tokens
+                if loss_tokens is not None:
+                    bearing = np.array([n if own is None else own for n, own in zip(tokens, part.column(2).to_pylist())], dtype=np.int64)
+                    if ((bearing < 0) | (bearing > tokens)).any():
+                        raise ValueError("a document has fewer tokens than are said to bear loss, or a negative number of them")
+                packer.add(np.arange(seen, seen + len(ids)), tokens, bearing)
                 seen += len(ids)
                 if packer.tokens >= POOL_TOKENS:
                     yield from rows(packer.full())
                     held = {k: held[k] for k in packer.held()}
         yield from rows(packer.rest())
 
-    return documents.select("doc_id", "text").mapInArrow(pack, schema)
+    given = [] if loss_tokens is None else [F.col(loss_tokens).cast("long")]
+    return documents.select("doc_id", "text", *given).mapInArrow(pack, schema)
 
 
 def packed_documents_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,5 +58,23 @@ def test_limits_of_uncut_examples_hold():
         packer.add(np.array([1]), np.array([1001]), np.array([1]))
 
 
+def test_documents_with_prompts_stay_whole(spark):
+    rng = np.random.default_rng(5)
+    rows = [(k, "word " * int(rng.integers(20, 200)), int(rng.integers(0, 20)) if k % 9 else None) for k in range(600)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, answer int").repartition(2)
+    limits = Limits(tokens=1000, segments=50, loss_tokens=300)
+    pieces = packed_documents(df, limits, loss_tokens="answer", cut=False).collect()
+    assert sorted(p.doc_id for p in pieces) == list(range(600)) and all(p.length == p.doc_tokens for p in pieces)
+    sequences = {}
+    for p in pieces:
+        answer = rows[p.doc_id][2]
+        sequences.setdefault(p.sequence_id, []).append((p.length, p.length if answer is None else answer))
+    tokens, loss = np.array([np.sum(s, axis=0) for s in sequences.values()]).T
+    assert tokens.max() <= 1000 and loss.max() <= 300
+    assert np.median(tokens) > 800  # prompts don't count as loss-bearing
+    with pytest.raises(ValueError):
+        packed_documents(df, limits, loss_tokens="answer")
+
+
 def test_empty_table(spark):
     assert packed_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
