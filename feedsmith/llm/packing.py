@@ -31,10 +31,13 @@ from feedsmith.tables import read_table
 
 @dataclass(frozen=True)
 class Limits:
-    """What one sequence holds at most. ``shortest`` is the least length of a piece cut off to fill one."""
+    """What one sequence holds at most; by default as many segments as tokens.
+
+    ``shortest`` is the least length of a piece cut off to fill a sequence.
+    """
 
     tokens: int = 2048
-    segments: int = 128
+    segments: int = 2048
     loss_tokens: int = 2048
     shortest: int = 8
 
@@ -55,54 +58,78 @@ class Packer:
 
     def __init__(self, limits: Limits = Limits(), cut: bool = True) -> None:
         self.limits, self.cut = limits, cut
-        self._example = np.zeros(0, np.int64)
-        self._start = np.zeros(0, np.int64)
+        self.tokens = 0
+        # Examples that need the same stand together, so a choice looks at each need once.
         self._needs = np.zeros((0, 3), np.int64)  # tokens, segments, loss-bearing tokens
+        self._open = np.zeros(0, bool)  # needs that an example has
+        self._waiting: list[list[tuple[int, int]]] = []  # example and where its rest begins
+        self._group: dict[tuple[int, int], int] = {}
 
     def add(self, examples: np.ndarray, tokens: np.ndarray, loss_tokens: np.ndarray) -> None:
-        if not self.cut and len(tokens) and (tokens.max() > self.limits.tokens or loss_tokens.max() > self.limits.loss_tokens):
+        if not self.cut and self.too_long(tokens, loss_tokens).any():
             raise ValueError("an example exceeds the limits of a sequence and may not be cut")
         if self.cut and (loss_tokens != tokens).any():
             raise ValueError("only examples whose tokens all bear loss can be cut")
-        self._example = np.concatenate([self._example, examples])
-        self._start = np.concatenate([self._start, np.zeros(len(examples), np.int64)])
-        self._needs = np.concatenate([self._needs, np.stack([tokens, np.ones_like(tokens), loss_tokens], axis=1)])
-
-    @property
-    def tokens(self) -> int:
-        return int(self._needs[:, 0].sum())
+        for example, need in zip(examples.tolist(), zip(tokens.tolist(), loss_tokens.tolist())):
+            if need[0]:
+                self._put(need, example, 0)
+
+    def too_long(self, tokens: np.ndarray, loss_tokens: np.ndarray) -> np.ndarray:
+        """Which examples no sequence can hold whole."""
+        return (tokens > self.limits.tokens) | (loss_tokens > self.limits.loss_tokens)
+
+    def _put(self, need: tuple[int, int], example: int, start: int) -> None:
+        group = self._group.setdefault(need, len(self._waiting))
+        if group == len(self._waiting):
+            self._waiting.append([])
+            if group == len(self._needs):
+                self._needs = np.concatenate([self._needs, np.zeros((group + 64, 3), np.int64)])
+                self._open = np.concatenate([self._open, np.zeros(group + 64, bool)])
+            self._needs[group] = need[0], 1, need[1]
+        self._waiting[group].append((example, start))
+        self._open[group] = True
+        self.tokens += need[0]
 
     def _sequence(self, capacity: int, shortest: int) -> list[tuple[int, int, int]]:
         size = np.array([capacity, self.limits.segments, min(capacity, self.limits.loss_tokens)])
         left, placed = size.copy(), []
-        weights = self._needs / size**2
-        open_ = self._needs[:, 0] > 0
+        needs = self._needs[:len(self._waiting)]
+        weights = needs / size**2
+        open_ = self._open[:len(self._waiting)]
         while left.min() > 0 and open_.any():
-            fits = open_ & (self._needs <= left).all(axis=1)
+            fits = open_ & (needs <= left).all(axis=1)
             if fits.any():
                 k = int(np.argmax(np.where(fits, weights @ left, -1.0)))
-                take = int(self._needs[k, 0])
-                open_[k] = False
+                take = int(needs[k, 0])
             elif self.cut and min(left[0], left[2]) >= shortest:
-                k = int(np.argmax(np.where(open_, self._needs[:, 0], -1)))
+                k = int(np.argmax(np.where(open_, needs[:, 0], -1)))
                 take = int(min(left[0], left[2]))
             else:
                 break
-            placed.append((int(self._example[k]), int(self._start[k]), take))
-            left -= (take, 1, take if self.cut else self._needs[k, 2])
-            self._start[k] += take
-            self._needs[k] -= (take, 0, take if self.cut else self._needs[k, 2])
+            whole, waiting = int(needs[k, 0]), self._waiting[k]
+            # Of small equal examples, a quarter of what fits is placed at once.
+            several = max(1, min(len(waiting), int((left[needs[k] > 0] // needs[k][needs[k] > 0]).min()) // 4))
+            placed += [(example, start, take) for example, start in waiting[-several:]]
+            example, start = waiting[-1]
+            del waiting[-several:]
+            open_[k] = bool(waiting)
+            left -= several * np.array([take, 1, take if self.cut else needs[k, 2]])
+            self.tokens -= several * whole
+            if take < whole:
+                self._put((whole - take, whole - take), example, start + take)
+                break  # the sequence is full
         return placed
 
     def _tidy(self) -> None:
-        open_ = self._needs[:, 0] > 0
-        self._example, self._start, self._needs = self._example[open_], self._start[open_], self._needs[open_]
+        if 2 * np.count_nonzero(self._open) < len(self._waiting):
+            kept = np.flatnonzero(self._open)
+            self._needs, self._open, self._waiting = self._needs[kept], self._open[kept], [self._waiting[k] for k in kept]
+            self._group = {(int(t), int(loss)): k for k, (t, _, loss) in enumerate(self._needs)}
 
     def full(self) -> Iterator[list[tuple[int, int, int]]]:
         """Sequences from the pool, as long as it holds enough for a good choice."""
         while self.tokens >= 8 * self.limits.tokens:
-            for _ in range(max(1, self.tokens // self.limits.tokens // 4)):
-                yield self._sequence(self.limits.tokens, self.limits.shortest)
+            yield self._sequence(self.limits.tokens, self.limits.shortest)
             self._tidy()
 
     def rest(self) -> Iterator[list[tuple[int, int, int]]]:
@@ -115,7 +142,7 @@ class Packer:
 
     def held(self) -> set[int]:
         """Examples that are not placed in full."""
-        return set(self._example.tolist())
+        return {example for waiting in self._waiting for example, _ in waiting}
 
 
 def packed_documents(
@@ -131,7 +158,8 @@ def packed_documents(
     32-bit integers), ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence and,
     with ``with_ids``, the ids themselves as such bytes. ``tokenizer`` is a file's path.
 
-    Without ``cut``, each document is one piece; one that exceeds the limits is an error.
+    Without ``cut``, each document is one piece. One that exceeds the limits is in no
+    sequence; its piece has a null ``sequence_id`` and ``offset``.
     ``loss_tokens`` then may name a column that says how many of a document's tokens, with
     the end mark, bear loss, such as those of the answer to a prompt. Null stands for all.
     """
@@ -149,7 +177,7 @@ def packed_documents(
         sequence = TaskContext.get().partitionId() << 40
         seen, id_type = 0, None
 
-        def rows(sequences: Iterator[list[tuple[int, int, int]]]) -> Iterator[pa.RecordBatch]:
+        def rows(sequences: Iterator[list[tuple[int, int, int]]], placed: bool = True) -> Iterator[pa.RecordBatch]:
             nonlocal sequence
             docs, numbers, values = [], [], []
             for pieces in sequences:
@@ -158,7 +186,7 @@ def packed_documents(
                     doc, ids = held[example]
                     own = ids[start: start + length].tobytes()
                     docs.append(doc)
-                    numbers.append((start, length, zlib.crc32(own), len(ids), sequence, offset))
+                    numbers.append((start, length, zlib.crc32(own), len(ids), *((sequence, offset) if placed else (None, None))))
                     values.append(own if with_ids else None)
                     offset += length
                 sequence += 1
@@ -178,12 +206,18 @@ def packed_documents(
                     bearing = np.array([n if own is None else own for n, own in zip(tokens, part.column(2).to_pylist())], dtype=np.int64)
                     if ((bearing < 0) | (bearing > tokens)).any():
                         raise ValueError("a document has fewer tokens than are said to bear loss, or a negative number of them")
-                packer.add(np.arange(seen, seen + len(ids)), tokens, bearing)
+                numbers = np.arange(seen, seen + len(ids))
+                if not cut:
+                    alone = packer.too_long(tokens, bearing)
+                    yield from rows(([(k, 0, len(held[k][1]))] for k in numbers[alone].tolist()), placed=False)
+                    numbers, tokens, bearing = numbers[~alone], tokens[~alone], bearing[~alone]
+                packer.add(numbers, tokens, bearing)
                 seen += len(ids)
                 if packer.tokens >= POOL_TOKENS:
                     yield from rows(packer.full())
                     held = {k: held[k] for k in packer.held()}
         yield from rows(packer.rest())
+        encoder(definition.value).trim()
 
     given = [] if loss_tokens is None else [F.col(loss_tokens).cast("long")]
     return documents.select("doc_id", "text", *given).mapInArrow(pack, schema)

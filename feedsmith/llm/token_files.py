@@ -78,6 +78,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str | None =
                             yield finish()
         if stream is not None:
             yield finish()
+        encoder(definition.value).trim()
 
     longs = pa.list_(pa.int64())
     schema = pa.schema([("task", pa.int64()), ("part", pa.int64()), ("path", pa.string()), ("ids", pa.int64()), ("doc_ids", longs), ("lengths", longs)])

@@ -12,11 +12,14 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
 #: Parts whose ids a task keeps: so many of the last ones used, and as many of those before them.
 KEPT_PARTS = 800_000
+#: Parts kept for the next task, the first ones met; these are mostly frequent.
+WAITING_PARTS = 100_000
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 #: A word of Latin letters with the space before it, and the ASCII marks after it, which are encoded apart.
@@ -102,6 +105,13 @@ class Encoder:
         return out
 
 
+    def trim(self) -> None:
+        """Forget most parts at the end of a task, so that a waiting worker holds little memory."""
+        self._older = {}
+        if len(self._parts) > WAITING_PARTS:
+            self._parts = dict(islice(self._parts.items(), WAITING_PARTS))
+
+
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> Encoder:
     """The task's encoder for a definition; its parts serve the next task too."""

@@ -54,7 +54,7 @@ def whitened_components(embeddings: DataFrame, components: int = 4) -> DataFrame
     n, *sums = fit.agg(F.count("*"), *(F.sum(F.col("x")[k]) for k in range(size))).first()
     mean = F.array(*(F.lit(s / n) for s in sums))
     centred = fit.select("index", array_to_vector(F.zip_with("x", mean, lambda entry, middle: entry - middle)).alias("vector"))
-    blocks = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(centred, "vector"), n, size).toBlockMatrix(BLOCK_ROWS, size)
+    blocks = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(centred, "vector"), n, size).toBlockMatrix(BLOCK_ROWS, size).cache()
 
     covariance = _scatter(blocks) / n
     total = float(np.trace(covariance))

@@ -78,3 +78,20 @@ def test_documents_with_prompts_stay_whole(spark):
 
 def test_empty_table(spark):
     assert packed_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_many_short_examples_leave_little_padding():
+    rng = np.random.default_rng(9)
+    for tokens in (np.ones(1_000_000, np.int64), rng.integers(3, 16, 200_000), np.full(50_000, 5)):
+        packer = Packer()
+        packer.add(np.arange(len(tokens)), tokens, tokens)
+        sequences = [*packer.full(), *packer.rest()]
+        assert sum(n for s in sequences for *_, n in s) == tokens.sum()
+        assert len(sequences) * 2048 < 1.02 * tokens.sum() + 12 * 2048
+
+
+def test_uncut_documents_beyond_the_limits_are_set_aside(spark):
+    df = spark.createDataFrame([(1, "word " * 500), (2, "short"), (3, None)], "doc_id long, text string").coalesce(1)
+    pieces = {p.doc_id: p for p in packed_documents(df, Limits(tokens=100), cut=False).collect()}
+    assert pieces[1].sequence_id is None and pieces[1].offset is None and pieces[1].length == pieces[1].doc_tokens > 500
+    assert pieces[2].sequence_id == pieces[3].sequence_id is not None
