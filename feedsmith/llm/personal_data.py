@@ -3,12 +3,15 @@
 **Seeds.** E-mail addresses, IPv4 addresses, card numbers (Luhn digit) and phone
 numbers are found by their formats.
 
-**Bootstrapping.** Other tokens with digits are candidates. Every seed and
-candidate supports two lexical patterns: its shape (``9999-99``) and the word
-before it with a coarser shape. A pattern is as trustworthy as the share of its
-distinct values that are known identifiers of one kind, and a candidate as its
-trustworthy patterns together. Scores pass back and forth between patterns
-and values for a few rounds, and candidates above the threshold are added.
+**Bootstrapping.** Other numbers and tokens with digits are candidates. Every seed
+and candidate supports three lexical patterns: its shape (``9999-99``), the word
+before it with a coarser shape, and that word alone. A pattern with a shape is as
+trustworthy as the share of its distinct values that are known identifiers of one
+kind. For a word alone, seeds are weighed against known counter-examples, such as
+dates; so it also finds identifiers of new shapes, however many there are, if they
+could be of that kind by their digits. A candidate is as trustworthy as its patterns
+together. Scores pass back and forth between patterns and values for a few rounds,
+and candidates above the threshold are added.
 
 Everything runs as DataFrame expressions. The texts are read once; what follows
 works on the few tokens that look like identifiers. Positions count code points.
@@ -32,7 +35,13 @@ EMAIL = _FROM_RUN.format("A-Za-z0-9._%+-") + r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++
 IP = _FROM_RUN.format("0-9") + r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){13,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-CANDIDATE = r"(?<![A-Za-z0-9@._+-])(?=[A-Za-z@._+-]*+[0-9])[A-Za-z0-9@._+-]{6,64}+(?![A-Za-z0-9@._+-])"
+#: Groups of digits with signs between them, or else a token with a digit.
+CANDIDATE = (
+    r"(?<![A-Za-z0-9@._+(-])(?:\(?[0-9]{1,5}(?:[\x20().-]{1,2}[0-9]{1,5}){1,6}(?![A-Za-z0-9@_+]|[.-][A-Za-z0-9])"
+    r"|(?=[A-Za-z@._+-]*+[0-9])[A-Za-z0-9@._+-]{6,64}+(?![A-Za-z0-9@._+-]))"
+)
+#: Dates at the start of a candidate, year first or last.
+DATE = r"^\(?(?:(?:19|20)[0-9]{2}[-./ ][0-9]{1,2}[-./ ][0-9]{1,2}|[0-9]{1,2}[-./ ][0-9]{1,2}[-./ ](?:19|20)[0-9]{2})(?![0-9])"
 
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
@@ -101,15 +110,38 @@ def _patterns() -> Column:
     value, before = F.col("value"), F.rtrim(F.regexp_replace("before", r"\s", " "))
     shape = F.regexp_replace(F.regexp_replace(value, "[0-9]", "9"), "[A-Za-z]+", "a")
     word = F.lower(F.regexp_replace(F.substring_index(before, " ", -1), "[0-9]+", "9"))
-    return F.array(F.concat(F.lit("shape "), shape), F.concat(F.lit("after "), word, F.lit(" "), F.regexp_replace(shape, "9+", "9")))
+    with_shape = F.array(F.concat(F.lit("shape "), shape), F.concat(F.lit("after "), word, F.lit(" "), F.regexp_replace(shape, "9+", "9")))
+    return F.when(word.rlike(r"\p{L}"), F.concat(with_shape, F.array(F.concat(F.lit(WORD_ALONE), word)))).otherwise(with_shape)
+
+
+WORD_ALONE = "word "
+
+
+def _possible_kinds() -> Column:
+    """Kinds that a candidate could be of by its digits; none for dates and for tokens with letters."""
+    digits = F.length(_digits(F.col("value")))
+    number = F.col("value").rlike(r"^[0-9\x20().-]+$") & ~F.col("value").rlike(DATE)
+    return F.when(number & digits.between(7, 15), F.array(F.lit("phone"))).when(number & digits.between(16, 19), F.array(F.lit("card"))).otherwise(F.array().cast("array<string>"))
 
 
 def learnt_identifiers(rows: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Candidate values that trustworthy patterns point to: ``value, kind``."""
-    edges = materialize(rows.select("value", "kind", F.explode(_patterns()).alias("pattern")).distinct(), "pattern-graph")
+    edges = rows.select("value", "kind", F.when(F.col("kind").isNull(), _possible_kinds()).alias("possible"), F.explode(_patterns()).alias("pattern"))
+    edges = materialize(edges.distinct(), "pattern-graph")
     seeds = edges.where("kind is not null").select("value", "kind").distinct().withColumn("score", F.lit(1.0))
-    links = edges.select("pattern", "value").distinct()
+    alone = F.col("pattern").startswith(WORD_ALONE)
+    links = edges.where(~alone).select("pattern", "value").distinct()
     sizes = links.groupBy("pattern").agg(F.count("*").alias("values"))
+
+    words = edges.where(alone)
+    judged = words.where("kind is not null or size(possible) = 0").groupBy("pattern").agg(F.count("*").alias("judged"))
+    trusted_words = (
+        words.where("kind is not null").groupBy("pattern", "kind").agg(F.count("*").alias("known")).join(judged, "pattern")
+        .select("pattern", "kind", (F.col("known") / (F.col("judged") + 1)).alias("trust")).where(F.col("trust") >= MIN_CONFIDENCE)
+    )
+    by_word = materialize(
+        words.where("size(possible) > 0").drop("kind").join(trusted_words, "pattern").where(F.array_contains("possible", F.col("kind"))).select("value", "kind", "trust"), "trusted-words"
+    )
     scores = seeds
     for _ in range(rounds):
         trust = (
@@ -120,7 +152,7 @@ def learnt_identifiers(rows: DataFrame, rounds: int = ROUNDS) -> DataFrame:
             .where(F.col("trust") >= MIN_CONFIDENCE)
         )
         doubt = F.exp(F.sum(F.log(1 - F.col("trust"))))
-        reached = links.join(trust, "pattern").groupBy("value", "kind").agg((1 - doubt).alias("score"))
+        reached = links.join(trust, "pattern").select("value", "kind", "trust").union(by_word).groupBy("value", "kind").agg((1 - doubt).alias("score"))
         scores = materialize(reached.join(seeds, "value", "left_anti").unionByName(seeds), "identifier-scores")
     best = scores.join(seeds, "value", "left_anti").where(F.col("score") >= MIN_CONFIDENCE)
     return best.groupBy("value").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
@@ -159,31 +191,57 @@ def personal_data_spans(documents: DataFrame) -> DataFrame:
     )
 
 
-def _replaced(text: Column, pattern: str, holds: str, mark: Callable[[Column], Column]) -> Column:
-    """``text`` with each match replaced by what ``mark`` makes of it."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pieces = F.zip_with(F.split(text, pattern, -1), found, lambda gap, value: F.when(value.isNull(), gap).otherwise(F.concat(gap, mark(value))))
-    return F.when(text.contains(holds) if holds else text.rlike("[0-9]"), F.array_join(pieces, "")).otherwise(text)
+def _merged(found: DataFrame) -> DataFrame:
+    """``place, start, end, kind`` with overlapping spans made one, of the kind of the longest."""
+    reach = F.max("end").over(W.partitionBy("place").orderBy("start", F.desc("end")).rowsBetween(W.unboundedPreceding, -1))
+    first = found.withColumn("first", (F.col("start") >= F.coalesce(reach, F.lit(0))).cast("int"))
+    group = F.sum("first").over(W.partitionBy("place").orderBy("start", F.desc("end")).rowsBetween(W.unboundedPreceding, 0))
+    return first.withColumn("group", group).groupBy("place", "group").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.max_by("kind", F.struct(F.col("end") - F.col("start"), "kind")).alias("kind")
+    ).drop("group")
+
+
+#: Characters in a piece of text; see :func:`_with_marks`.
+PIECE = 1000
+
+
+def _with_marks(text: Column, spans: Column) -> Column:
+    """``text`` with each of the ordered, separate ``spans`` replaced by its kind.
+
+    What lies between two spans is taken from the pieces it touches, so that the
+    time is in proportion to the text, however many spans it has.
+    """
+    end_of_text = F.struct(F.length(text).alias("start"), F.length(text).alias("end"), F.lit(None).cast("string").alias("kind"))
+    begins = F.concat(F.array(F.lit(0)), F.transform(spans, lambda span: span["end"]))
+
+    def marked(pieces: Column) -> Column:
+        def before(begin: Column, span: Column) -> Column:
+            first = F.floor(begin / PIECE).cast("int")
+            touched = F.array_join(F.slice(pieces, first + 1, F.ceil(span["start"] / PIECE).cast("int") - first), "")
+            between = F.when(span["start"] > begin, F.substring(touched, begin - first * PIECE + 1, span["start"] - begin)).otherwise("")
+            return F.concat(between, F.coalesce(F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">")), F.lit("")))
+
+        return F.array_join(F.zip_with(begins, F.concat(spans, F.array(end_of_text)), before), "")
+
+    # As the only element of an array, the pieces are cut once for all spans.
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    return F.transform(F.array(pieces), marked)[0]
 
 
 def redact_personal_data(documents: DataFrame) -> DataFrame:
     """``documents`` with personal data in ``text`` replaced by its kind, such as ``<EMAIL>``.
 
-    All rows and columns stay; null texts stay null. ``n_chars``, if there is
-    one, is set to the new length.
+    What is replaced are the spans of :func:`personal_data_spans`; overlapping ones are
+    replaced as one. All rows and columns stay; null and empty texts stay as they are.
+    ``n_chars``, if there is one, is set to the new length.
     """
     held = materialize(documents.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place")), "documents")
     rows = materialize(_identifier_rows(held.select("place", F.col("row.text").alias("text")).select("place", *_match_columns("text"))), "identifier-rows")
     learnt = rows.where("kind is null").drop("kind").join(learnt_identifiers(rows), "value")
-    learnt = learnt.groupBy("place").agg(F.map_from_entries(F.collect_set(F.struct("value", "kind"))).alias("learnt"))
-    text = F.col("row.text")
-    tag = lambda kind: F.concat(F.lit("<"), F.upper(kind), F.lit(">"))
-    named = _replaced(text, CANDIDATE, "", lambda v: F.coalesce(tag(F.col("learnt")[v]), v))
-    text = F.when(F.col("learnt").isNotNull(), named).otherwise(text)
-    clean = held.join(learnt, "place", "left").select("row", text.alias("clean"))
-    for kind, (pattern, holds, check) in KINDS.items():
-        mark = lambda v, kind=kind, check=check: F.when(check(v), tag(F.lit(kind))).otherwise(v)
-        clean = clean.select("row", _replaced(F.col("clean"), pattern, holds, mark).alias("clean"))
+    every = rows.where("kind is not null").unionByName(learnt).select("place", F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"), "kind")
+    spans = _merged(every).groupBy("place").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("spans"))
+    marked = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(_with_marks(F.col("row.text"), F.col("spans")))
+    clean = held.join(spans, "place", "left").select("row", marked.alias("clean"))
     new = {"text": F.col("clean"), "n_chars": F.coalesce(F.length("clean").cast("long"), F.col("row.n_chars")) if "n_chars" in documents.columns else None}
     return clean.select(*[(new.get(c) if new.get(c) is not None else F.col("row")[c]).alias(c) for c in documents.columns])
 

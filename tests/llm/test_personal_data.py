@@ -80,6 +80,19 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert all(found[k].spans.count(":") == 2 for k in range(60))
 
 
+def test_word_before_reveals_numbers_of_new_shapes(spark):
+    rng = random.Random(7)
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    rows = [(k, f"Please call +1 (555) {digits(3)}-{digits(4)} today") for k in range(100)]
+    national = [f"555-{digits(3)}-{digits(4)}" for _ in range(10)] + [f"(030) {digits(4)} {digits(3)}" for _ in range(10)]
+    rows += [(200 + k, f"or call {n}, on weekdays") for k, n in enumerate(national)]
+    others = ["call 2024-05-17 a date", "call 17.05.2024", "release 3.11.20457 of it", "call v2.10.3000b", "order 555-123-4567", "call 12345"]
+    rows += [(300 + k, t) for k, t in enumerate(others)]
+    found = {r.doc_id: r.spans for r in pd.personal_data_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[200 + k] for k in range(20)] == [f"phone:8:{8 + len(n)}" for n in national]
+    assert all(found[300 + k] == "" for k in range(len(others)))
+
+
 def test_redaction(spark):
     rows = [(1, "mail é a@b.com, call +1 (017) 555-7713.", 5), (2, None, None), (3, "nothing 12 here", 15), (3, "nothing 12 here", 15), (4, "", 0), (5, "at 10.0.0.1 not 300.0.0.1", 1)]
     df = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
@@ -89,6 +102,13 @@ def test_redaction(spark):
         (1, "mail é <EMAIL>, call <PHONE>.", 29), (2, None, None), (3, "nothing 12 here", 15), (3, "nothing 12 here", 15), (4, "", 0), (5, "at <IP> not 300.0.0.1", 21)]
 
 
+def test_overlapping_spans_are_replaced_as_one(spark):
+    rows = [(1, "call +49.30.12.34.56.78 or"), (2, "+1.202.55.13.4567"), (3, "a@1.2.3.4 b"), (4, "é" * 2500 + " 1.2.3.4 " + "😀" * 999 + "x@y.org" + "z " * 700), (5, "1.2.3.4 " * 20_000)]
+    clean = {r.doc_id: r.text for r in pd.redact_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[1] == "call <PHONE> or" and clean[2] == "<PHONE>" and clean[3] == "<EMAIL> b"
+    assert clean[4] == "é" * 2500 + " <IP> " + "😀" * 999 + "<EMAIL> " + "z " * 699 and clean[5] == "<IP> " * 20_000
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert pd.personal_data_spans(df).count() == 0
