@@ -88,34 +88,34 @@ def quality_scores(documents: DataFrame, labels: DataFrame | None = None, traini
     """
     votes = heuristic_votes("counts")
     voters = list(votes)
-    counted = documents.select("doc_id", "text", count_text("text").alias("counts"))
-    if labels is None:
-        known = counted.withColumn("known", F.lit(None).cast("int"))
-    else:
-        marks = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("quality").cast("int").alias("known"))
-        known = counted.join(marks, "doc_id", "left")
     features = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True)
-    tokens = features.transform(known.withColumn("tokens", _tokens(F.col("text"))))
-    pattern = F.array(*[F.coalesce(v, F.lit(-1)) for v in votes.values()], F.coalesce("known", F.lit(-1)))
-    held = materialize(tokens.select("doc_id", pattern.alias("pattern"), "features", (F.col("counts.n_words") > 0).alias("filled")), "votes")
+    counted = documents.select("doc_id", _tokens(F.col("text")).alias("tokens"), count_text("text").alias("counts"))
+    pattern = F.array(*[F.coalesce(v, F.lit(-1)) for v in votes.values()])
+    held = materialize(features.transform(counted).select("doc_id", pattern.alias("pattern"), "features", (F.col("counts.n_words") > 0).alias("filled")), "votes")
 
-    found = held.groupBy("pattern").count().collect()  # at most 3 ** 7 rows
+    # Labels meet votes and scores only, never the texts or their features.
+    marks = None if labels is None else labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("quality").cast("int").alias("known"))
+
+    def with_labels(votes: DataFrame) -> DataFrame:
+        known = votes.withColumn("known", F.lit(None).cast("int")) if marks is None else votes.join(marks, "doc_id", "left")
+        return known.withColumn("pattern", F.concat("pattern", F.array(F.coalesce("known", F.lit(-1))))).drop("known")
+
+    found = with_labels(held.select("doc_id", "pattern")).groupBy("pattern").count().collect()  # at most 3 ** 7 rows
     if not found:
         return documents.sparkSession.createDataFrame([], T.StructType([documents.schema["doc_id"]]).add("posterior", "double").add("score", "double").add("good", "boolean"))
     posterior, _ = estimate_accuracies(np.array([r.pattern for r in found]).reshape(len(found), len(voters) + 1), np.array([r["count"] for r in found]))
-    answers = documents.sparkSession.createDataFrame([(r.pattern, float(p)) for r, p in zip(found, posterior)], "pattern array<int>, posterior double")
-    judged = held.join(F.broadcast(answers), "pattern")
+    answers = F.broadcast(documents.sparkSession.createDataFrame([(r.pattern, float(p)) for r, p in zip(found, posterior)], "pattern array<int>, posterior double"))
 
     # Each document stands for both labels, weighted by the posterior.
     share = min(1.0, training_documents / sum(r["count"] for r in found))
-    sample = judged.sample(share, seed=7).select(
+    sample = with_labels(materialize(held.sample(share, seed=7), "training-documents")).join(answers, "pattern").select(
         "features", F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("posterior").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("posterior")).alias("weight")))).alias("as")
     ).select("features", "as.*")
     model = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=25).fit(materialize(sample, "training-sample"))
     score = F.when(F.col("filled"), vector_to_array("probability")[1]).otherwise(0.0)
+    scored = with_labels(model.transform(held).select("doc_id", "pattern", "filled", score.alias("score"))).join(answers, "pattern")
     posterior_ = F.when(F.col("filled"), F.col("posterior")).otherwise(0.0)
-    scored = model.transform(judged).select("doc_id", posterior_.alias("posterior"), score.alias("score"))
-    return scored.withColumn("good", (F.col("posterior") >= 0.5) & (F.col("score") >= 0.5))
+    return scored.select("doc_id", posterior_.alias("posterior"), "score").withColumn("good", (F.col("posterior") >= 0.5) & (F.col("score") >= 0.5))
 
 
 def quality_scores_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

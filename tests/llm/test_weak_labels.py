@@ -34,3 +34,27 @@ def test_held_out_documents_are_told_apart(spark):
         assert len(wrong) <= 6
         assert not any(r.good for r in found if r.doc_id in (1000, 1001))
     assert quality_scores(documents.limit(0), labels).count() == 0
+
+
+def test_texts_and_features_are_not_shuffled(spark, data_root, monkeypatch):
+    from feedsmith.llm import weak_labels
+
+    plans, write = [], weak_labels.materialize
+
+    def noted(df, name):
+        if name not in ("training-documents", "training-sample"):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(weak_labels, "materialize", noted)
+    monkeypatch.setattr(weak_labels, "TRAINING_DOCUMENTS", 100)
+    tables = [spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet") for name in ("documents", "labels")]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        result = quality_scores(*tables)
+        plans.append(result._jdf.queryExecution().executedPlan().toString())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plans[-1] and "Exchange" not in plans[0]
+    joined = plans[-1].split("Exchange", 1)[1]  # what lies below: scores are computed before rows move
+    assert "UDF" in joined and "hashpartitioning(doc_id" in joined
