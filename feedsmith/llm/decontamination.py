@@ -1,9 +1,9 @@
 """Benchmark passages in documents, found by SimHash of item-sized windows.
 
 Every benchmark item has a 64-bit SimHash of its five-word shingles. In a
-document, the windows looked at have the length of an item and are laid so that
-a shingle they share with the benchmark falls in its place; a window without
-such a shingle has similarity 0. A window's fingerprint is compared with the
+document, every window of an item's length is looked at if it holds so many
+shingles of such items that it can be similar enough, in whatever order they
+stand. A window's fingerprint is compared with the
 items of its length through four 16-bit blocks: fingerprints within
 :data:`RADIUS` bits of each other agree up to a quarter of that in some block, so
 no item in the radius is missed. What remains is decided by the exact weighted
@@ -34,6 +34,8 @@ MIN_SIMILARITY = 0.8
 #: Differing bits at which two fingerprints are still compared in full. Texts of
 #: similarity 0.8 differ in about 10 bits, and hardly ever in more than this.
 RADIUS = 23
+#: Fingerprints are compared in parts of so many pairs, to bound a task's memory.
+PAIRS_AT_ONCE = 4_000_000
 #: Characters of benchmark text that a task holds at once.
 SLICE_CHARACTERS = 16_000_000
 
@@ -47,13 +49,27 @@ def _fingerprints(shingles: np.ndarray) -> np.ndarray:
 
 def _blocks_near(a: np.ndarray, b: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs of fingerprints within ``radius`` bits, chosen by their 16-bit blocks first."""
-    maybe = np.zeros((len(a), len(b)), dtype=bool)
-    for block in range(4):
-        x, y = ((v >> np.uint64(16 * block)).astype(np.uint16) for v in (a, b))
-        maybe |= np.bitwise_count(x[:, None] ^ y[None, :]) <= radius // 4
-    i, j = np.nonzero(maybe)
-    near = np.bitwise_count(a[i] ^ b[j]) <= radius
-    return i[near], j[near]
+    rows = max(1, PAIRS_AT_ONCE // max(len(b), 1))
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for start in range(0, len(a), rows):
+        part = a[start:start + rows]
+        maybe = np.zeros((len(part), len(b)), dtype=bool)
+        for block in range(4):
+            x, y = ((v >> np.uint64(16 * block)).astype(np.uint16) for v in (part, b))
+            maybe |= np.bitwise_count(x[:, None] ^ y[None, :]) <= radius // 4
+        i, j = np.nonzero(maybe)
+        near = np.bitwise_count(part[i] ^ b[j]) <= radius
+        found.append((i[near] + start, j[near]))
+    i, j = zip(*found)
+    return np.concatenate(i), np.concatenate(j)
+
+
+def _union(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """All numbers in any of the ranges, whose ends are included and whose starts ascend."""
+    reach = np.maximum.accumulate(high)
+    low = np.maximum(low, np.append(low[:1], reach[:-1] + 1))
+    size = np.maximum(high - low + 1, 0)
+    return np.arange(size.sum()) + np.repeat(low - np.cumsum(size) + size, size)
 
 
 def _similarity(a: Counter, b: Counter) -> float:
@@ -64,7 +80,7 @@ class Passages:
     """Benchmark items, ready to be looked for."""
 
     def __init__(self, texts: list[str | None]) -> None:
-        anchors: dict[int, set[tuple[int, int, int]]] = defaultdict(set)
+        anchors: dict[int, set[tuple[int, int]]] = defaultdict(set)
         by_size: dict[int, list[tuple[int, np.ndarray]]] = defaultdict(list)
         item = 0
         for span in spans(pa.array(texts, type=pa.string()), lower=True):
@@ -75,7 +91,7 @@ class Passages:
                 for k in np.flatnonzero(np.minimum(sizes, SHINGLE_WORDS) == length):
                     own = hashes[bounds[k]: bounds[k + 1]]
                     by_size[int(sizes[k])].append((item + int(k), own))
-                    anchors[length].update((int(h), at, int(sizes[k])) for at, h in enumerate(own))
+                    anchors[length].update((h, int(sizes[k])) for h in own.tolist())
             item += span.documents
         self.items = {
             n: (np.array([k for k, _ in found]), _fingerprints(np.stack([h for _, h in found])), [Counter(h.tolist()) for _, h in found])
@@ -84,14 +100,12 @@ class Passages:
         self.anchors = {}
         for length, found in anchors.items():
             ordered = sorted(found)
-            self.anchors[length] = (
-                np.array([h for h, _, _ in ordered], dtype=np.uint64), np.array([p for _, p, _ in ordered]), np.array([n for _, _, n in ordered])
-            )
+            self.anchors[length] = np.array([h for h, _ in ordered], dtype=np.uint64), np.array([n for _, n in ordered])
 
-    def _windows(self, span: Span) -> dict[tuple[int, int], np.ndarray]:
+    def _windows(self, span: Span, min_similarity: float) -> dict[tuple[int, int], np.ndarray]:
         """First words of the windows to look at, by item size and window size (smaller in a document shorter than the item)."""
-        found: dict[tuple[int, int], list[np.ndarray]] = defaultdict(list)
-        for length, (hashes, places, sizes) in self.anchors.items():
+        found: dict[tuple[int, int], np.ndarray] = {}
+        for length, (hashes, sizes) in self.anchors.items():
             begin, values = span.windows(length), span.window_hashes(length)
             low = np.uint64(0xFFFFF)
             hint = np.zeros(1 << 20, dtype=bool)
@@ -100,21 +114,26 @@ class Passages:
             left, right = (np.searchsorted(hashes, values[maybe], side=side) for side in ("left", "right"))
             count = right - left
             entry = np.arange(count.sum()) + np.repeat(left - np.cumsum(count) + count, count)
-            word = np.repeat(begin[maybe], count)
-            document = span.document_of_word[word] if len(word) else word
-            first, last = span.first_word[document], span.first_word[document + 1]
-            size = np.minimum(sizes[entry], last - first)
-            start = np.clip(word - places[entry], first, last - size)
-            for n, m in set(zip(sizes[entry].tolist(), size.tolist())):
-                if min(n, SHINGLE_WORDS) == length and m >= length:
-                    found[n, m].append(start[(sizes[entry] == n) & (size == m)])
-        return {k: np.unique(np.concatenate(v)) for k, v in found.items()}
+            every, its_size = np.repeat(begin[maybe], count), sizes[entry]
+            for n in np.unique(its_size).tolist():
+                word = every[its_size == n]
+                document = span.document_of_word[word]
+                first, last = span.first_word[document], span.first_word[document + 1]
+                size = np.minimum(n, last - first)
+                for m in np.unique(size[size >= length]).tolist():
+                    own = word[size == m]
+                    starts = _union(np.maximum(own - m + length, first[size == m]), np.minimum(own, last[size == m] - m))
+                    shared = np.searchsorted(own, starts + m - length, side="right") - np.searchsorted(own, starts)
+                    starts = starts[shared >= min_similarity * (n - length + 1) - 1e-9]
+                    if len(starts):
+                        found[n, m] = starts
+        return found
 
     def find(self, span: Span, min_similarity: float) -> list[dict[int, tuple[float, int, int]]]:
         """For each document of the span: item → similarity, first word and words of the best window."""
         out: list[dict[int, tuple[float, int, int]]] = [{} for _ in range(span.documents)]
         by_word: dict[int, np.ndarray] = {}
-        for (n, m), every in self._windows(span).items():
+        for (n, m), every in self._windows(span, min_similarity).items():
             length = min(n, SHINGLE_WORDS)
             if length not in by_word:
                 by_word[length] = np.zeros(len(span.starts), dtype=np.uint64)

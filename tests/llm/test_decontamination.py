@@ -1,7 +1,10 @@
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+
 from feedsmith.llm import decontamination as dc
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -34,6 +37,10 @@ def test_matches_all_windows(spark):
         for _ in range(k % 4):
             at = rng.randrange(len(own))
             own[at: at + rng.randrange(2)] = some(1)
+        if k % 5 == 0:  # halves swapped
+            own = own[len(own) // 2:] + own[:len(own) // 2]
+        elif k % 5 == 1:  # a part moved to the end
+            own = own[:3] + own[6:] + own[3:6]
         documents.append("\n".join(" ".join(p).upper() for p in (some(rng.randrange(90)), own, some(rng.randrange(90))) if p))
     documents += [None, "", " ", "w1", " ".join(items[3][:-2]), documents[0], "long " * 200_000 + " ".join(items[5])]
     benchmark = [(k, " ".join(i)) for k, i in enumerate(items)] + [(900, None), (901, ""), (902, " ".join(items[0]))]
@@ -50,6 +57,17 @@ def test_matches_all_windows(spark):
     assert (len(documents) - 1, 5) in found
 
 
+def test_many_items_of_one_length_take_bounded_memory():
+    rng = np.random.default_rng(4)
+    windows, items = (rng.integers(0, 1 << 63, n, dtype=np.uint64) for n in (300, 100_000))
+    windows[7] = items[500] ^ np.uint64(0b10110001)
+    tracemalloc.start()
+    i, j = dc._blocks_near(windows, items, 5)
+    assert tracemalloc.get_traced_memory()[1] < 200e6
+    tracemalloc.stop()
+    assert (7, 500) in set(zip(i.tolist(), j.tolist()))
+
+
 def test_clean_documents_stay(spark):
     item = " ".join(f"word{k}" for k in range(20))
     rows = [(1, f"before {item} after", "x"), (2, "clean text", "y"), (2, "clean text", "y"), (None, None, None)]
