@@ -1,11 +1,11 @@
-"""What the topic says over time: each article's versions, and the words on the rise.
+"""What the topic says over time: each article's versions, the words on the rise, and unusual days.
 
-Both reports take decoded topic records and ignore those with an empty id.
+The reports take decoded topic records and ignore those with an empty id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedsmith.operators.articles import ARTICLE_FIELDS
@@ -15,6 +15,8 @@ from feedsmith.session import materialize
 # Local time text as the feed writes it.
 RETRIEVED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{6})?$"
 RISING_WORDS = 20
+DAYS_BEFORE = 7
+UNUSUAL_SPREADS = 4.0
 
 _SAID = ARTICLE_FIELDS[1:]
 
@@ -80,6 +82,35 @@ def rising_words(messages: DataFrame, top: int = RISING_WORDS) -> DataFrame:
     )
 
 
+def unusual_days(messages: DataFrame, before: int = DAYS_BEFORE, limit: float = UNUSUAL_SPREADS) -> DataFrame:
+    """Per publication and day: articles, what was usual in the days before, and whether the day stands out.
+
+    ``articles`` counts distinct ids; every calendar day from the topic's first to its
+    last has a row, but the first ``before`` days only serve as the past of others.
+    ``usual`` is the median of the days before, ``spread`` their median distance from
+    it. A day is unusual if it is off by more than ``limit`` spreads (of at least 1).
+    """
+    day = F.to_date("timestamp").alias("day")
+    counts = materialize(messages.where("id != ''").groupBy("publication", day).agg(F.count_distinct("id").alias("articles")), "daily-articles")
+    span = counts.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    days = counts.select("publication").distinct().join(F.broadcast(span)).where("first is not null")  # the span is one row
+    days = days.select("publication", F.explode(F.sequence("first", "last")).alias("day"), F.date_add("first", before).alias("_from"))
+    past = Window.partitionBy("publication").orderBy("day").rowsBetween(-before, -1)
+    counted = days.join(counts, ["publication", "day"], "left").withColumn("articles", F.coalesce("articles", F.lit(0)))
+    week = counted.withColumn("_week", F.collect_list("articles").over(past)).where("day >= _from")
+    with_usual = week.withColumn("usual", _median(F.col("_week")))
+    distances = F.transform("_week", lambda n: F.abs(n - F.col("usual")))
+    off = F.abs(F.col("articles") - F.col("usual")) > limit * F.greatest("spread", F.lit(1.0))
+    return with_usual.withColumn("spread", _median(distances)).select("publication", "day", "articles", "usual", "spread", off.alias("unusual"))
+
+
+def _median(values: Column) -> Column:
+    """Middle of an array, or the mean of its two middle values."""
+    ordered, size = F.array_sort(values), F.size(values)
+    middle = lambda at: F.get(ordered, at.cast("int")).cast("double")
+    return (middle(F.floor((size - 1) / 2)) + middle(F.floor(size / 2))) / 2
+
+
 # Entry points over a folder of tables ---------------------------------------
 
 
@@ -93,6 +124,11 @@ def rising_words_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rising_words(decoded_messages(topic_records(spark, tables_dir)))
 
 
+def unusual_days_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unusual days of each publication on the stored topic."""
+    return unusual_days(decoded_messages(topic_records(spark, tables_dir)))
+
+
 # Reference SQL (DuckDB, over the stored tables) ----------------------------
 
 _SAID_SQL = ", ".join(_SAID)
@@ -126,3 +162,17 @@ ranked AS (
 SELECT day, rank::INTEGER AS rank, word, articles, previous,
        articles::DOUBLE / total - previous::DOUBLE / total_before AS rise
 FROM ranked WHERE rank <= {RISING_WORDS}"""
+
+
+UNUSUAL_DAYS_SQL = f"""WITH {DECODED_CTE_SQL},
+counts AS (SELECT publication, CAST("timestamp" AS DATE) AS day, count(DISTINCT id) AS n FROM decoded WHERE id <> '' GROUP BY ALL),
+span AS (SELECT min(day) AS first, max(day) AS last FROM counts),
+days AS (SELECT publication, CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS day, first FROM (SELECT DISTINCT publication FROM counts), span),
+filled AS (SELECT publication, day, first, coalesce(n, 0) AS articles FROM days LEFT JOIN counts USING (publication, day)),
+weeks AS (
+  SELECT a.publication, a.day, a.articles, b.articles AS past, median(b.articles) OVER (PARTITION BY a.publication, a.day) AS usual
+  FROM filled a JOIN filled b ON b.publication = a.publication AND b.day >= a.day - {DAYS_BEFORE} AND b.day < a.day
+  WHERE a.day >= a.first + {DAYS_BEFORE}
+),
+spreads AS (SELECT publication, day, articles, usual, median(abs(past - usual)) AS spread FROM weeks GROUP BY ALL)
+SELECT publication, day, articles, usual, spread, abs(articles - usual) > {UNUSUAL_SPREADS} * greatest(spread, 1.0) AS unusual FROM spreads"""

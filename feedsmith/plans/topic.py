@@ -27,12 +27,12 @@ WINDOW_MINUTES = 10
 LAG_LIMIT_SECONDS = 3600
 
 
-def _documents(messages: DataFrame) -> DataFrame:
+def _documents(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows with ``_doc``: the value parsed once (null unless valid UTF-8 JSON)."""
     text = F.col("value").cast("string")
     utf8 = F.coalesce(F.is_valid_utf8(text), F.lit(False))
     return messages.select(
-        "partition", "offset", "timestamp", "value", parse_document(F.when(utf8, text)).alias("_doc")
+        *keep, "partition", "offset", "timestamp", "value", parse_document(F.when(utf8, text)).alias("_doc")
     )
 
 
@@ -50,8 +50,8 @@ def decoded(messages: DataFrame) -> DataFrame:
     )
 
 
-def decoded_messages(messages: DataFrame) -> DataFrame:
-    """Decodable rows: partition, offset, timestamp and the ten decoded members.
+def decoded_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decodable rows: partition, offset, timestamp and the ten decoded members, after the text columns in ``keep``.
 
     Each value is parsed once. A filter on the parse result would be pushed
     below the projection and parse every value twice, so a decodable row
@@ -60,17 +60,19 @@ def decoded_messages(messages: DataFrame) -> DataFrame:
     """
     doc = F.col("_doc")
     record = F.struct(
-        F.col("partition"), F.col("offset"), F.col("timestamp"), *member_values(doc, MESSAGE_FIELDS)
+        *keep, F.col("partition"), F.col("offset"), F.col("timestamp"), *member_values(doc, MESSAGE_FIELDS)
     )
     schema = (
-        "struct<partition:int,offset:bigint,timestamp:timestamp_ntz,"
+        "struct<"
+        + "".join(f"{c}:string," for c in keep)
+        + "partition:int,offset:bigint,timestamp:timestamp_ntz,"
         + ",".join(f"{m}:string" for m in MESSAGE_FIELDS)
         + ">"
     )
     unpacked = F.when(member_checks(doc, MESSAGE_FIELDS), F.array(record)).otherwise(
         F.array().cast(f"array<{schema}>")
     )
-    return _documents(messages).select(F.inline(unpacked))
+    return _documents(messages, keep).select(F.inline(unpacked))
 
 
 def decode_with_quarantine(messages: DataFrame, out_dir: str, mode: str = "errorifexists") -> tuple[str, str]:
