@@ -2,7 +2,7 @@
 
 A word is a run of characters other than the space and the control characters
 tab to carriage return. The helpers take an Arrow string array as a task
-receives it, cut it into spans of whole documents of a few megabytes, and find
+receives it, cut it into spans of whole documents of half a megabyte, and find
 and hash all words of a span without a Python step per word. A null text has
 no words.
 """
@@ -16,8 +16,8 @@ from functools import cached_property, lru_cache
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text worked on at a time. A longer document is a span of its own.
-SPAN_BYTES = 2 << 20
+#: Bytes of text worked on at a time; a task needs about 100 times as much memory. A longer document is a span of its own.
+SPAN_BYTES = 1 << 19
 
 SEPARATOR = np.zeros(256, dtype=bool)
 SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
