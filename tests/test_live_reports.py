@@ -4,7 +4,7 @@ import datetime as dt
 import json
 
 from feedsmith.operators.articles import MESSAGE_FIELDS
-from feedsmith.streaming import bursts, overdue
+from feedsmith.streaming import bursts, changelog, overdue, silences
 from feedsmith.streaming.topic import RECORD_SCHEMA, read_record_folder_stream
 
 START = dt.datetime(2026, 3, 2, 12)
@@ -60,3 +60,30 @@ def test_a_late_message_joins_two_bursts(spark, scratch):
     post = ("Post", minutes(5), minutes(5), 1, 1)
     assert run(rows) == [post, ("Times", minutes(0), minutes(10), 2, 1), ("Times", minutes(21), minutes(21.5), 2, 2)]
     assert run([rows[0], record(5, 15, 5)]) == [post, ("Times", minutes(0), minutes(21.5), 5, 2)]
+
+
+def test_a_late_record_splits_a_silence(spark, scratch):
+    folder, root = f"{scratch}/records", f"{scratch}/silences"
+
+    def run(rows):
+        land(spark, [("articles", partition, k, minutes(at), 0, None, None) for k, (partition, at) in enumerate(rows)], RECORD_SCHEMA, folder)
+        silences.silence_alerts_job(spark, read_record_folder_stream(spark, folder), root, f"{scratch}/ck")
+        return sorted((r.partition, r.silent_from, r.silent_until, r.raised) for r in silences.read_silence_alerts(spark, root).collect())
+
+    assert run([(0, 0), (0, 60), (0, 200), (1, 139.9)]) == [(0, minutes(60), minutes(200), 0), (1, minutes(139.9), None, 0)]
+    assert run([(0, 0), (0, 125), (1, 150)]) == [(0, minutes(60), minutes(125), 0), (0, minutes(125), minutes(200), 1)]
+
+
+def test_counts_follow_articles_that_move(spark, scratch):
+    folder, root = f"{scratch}/lines", f"{scratch}/counts"
+
+    def run(rows):
+        lines = [(file, no, f"{no},{n},t,{publication},,,,,,", minutes(landed)) for file, no, landed, n, publication in rows]
+        land(spark, lines, overdue.LINE_SCHEMA, folder)
+        changelog.publication_counts_job(spark, overdue.read_landed_lines_stream(spark, folder), root, f"{scratch}/ck")
+        return {(r.source_file, r.publication): (r.articles_before, r.articles_after) for r in changelog.read_count_changes(spark, root).collect()}
+
+    first = run([("articles1.csv", 2, 0, 1, "A"), ("articles1.csv", 3, 0, 2, "A"), ("articles2.csv", 2, 5, 1, "B"), ("articles2.csv", 3, 5, 1, "A"), ("articles3.csv", 2, 6, 2, "B")])
+    assert first == {("articles1.csv", "A"): (0, 2), ("articles3.csv", "A"): (2, 1), ("articles3.csv", "B"): (0, 1)}
+    second = run([("articles0.csv", 2, 9, 1, "B"), ("articles0.csv", 3, 9, 3, "C")])
+    assert second == first | {("articles0.csv", "A"): (1, 0), ("articles0.csv", "B"): (1, 2), ("articles0.csv", "C"): (0, 1)}
