@@ -48,11 +48,32 @@ class PartialSums:
             bounds = np.concatenate([[0], np.searchsorted(keys, self.edges), [len(keys)]])
             for bucket, (a, b) in enumerate(zip(bounds, bounds[1:])):
                 if a < b:
-                    row = [[bucket], [keys[a:b].tobytes()], [sums[a:b].tobytes()]]
+                    row = [[bucket], [_packed_keys(keys[a:b])], [_packed_sums(sums[a:b])]]
                     yield pa.RecordBatch.from_arrays([pa.array(row[0], pa.int32()), *[pa.array(x, pa.binary()) for x in row[1:]]], names=["bucket", "keys", "sums"])
         self._keys, self._values, self._held = [], [], 0
 
 
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Differences of sorted keys, all first bytes before all second ones; these have long runs of zeros for the shuffle to compress."""
+    return np.diff(keys, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked_keys(packed: pa.Buffer) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
+
+
+def _packed_sums(sums: np.ndarray) -> bytes:
+    """The sums in the smallest type that holds them exactly, after a letter for it."""
+    with np.errstate(invalid="ignore", over="ignore"):
+        kind = next(t for t in "BHfd" if t == "d" or (sums.astype(t) == sums).all())
+    return kind.encode() + sums.astype(kind).tobytes()
+
+
+def _unpacked_sums(packed: pa.Buffer) -> np.ndarray:
+    return np.frombuffer(packed, chr(packed[0]), offset=1).astype(np.float64)
+
+
 def _added(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if values.shape[1] == 1 and (values == 1).all():
         unique, counts = np.unique(keys, return_counts=True)
@@ -112,8 +133,8 @@ def write_sums(
                     yield finish()
                     keys, sums = [], []
                 bucket = b
-                keys.append(np.frombuffer(k.as_buffer(), np.uint64))
-                sums.append(np.frombuffer(s.as_buffer(), np.float64))
+                keys.append(_unpacked_keys(k.as_buffer()))
+                sums.append(_unpacked_sums(s.as_buffer()))
         if keys:
             yield finish()
 
