@@ -59,13 +59,13 @@ def stored_rules(rules: DataFrame) -> DataFrame:
     spark = rules.sparkSession
     folder = fresh_dir(spark, "url-rules")
     one = rules.where("host is not null and path is not null").groupBy("host", "path").agg(F.max(F.col("verdict") == "block").alias("blocks"))
-    keyed = one.select(F.xxhash64(F.concat("host", "path")).alias("digest"), F.concat("host", "path").alias("rule"), "blocks", F.length("path").alias("path_length"))
+    keyed = one.select(F.xxhash64(F.concat("host", "path")).alias("digest"), F.concat("host", "path").alias("rule"), "blocks", F.length("path").alias("path_length"), F.size(F.split("host", r"\.")).alias("labels"))
     files = -(-max(keyed.count(), 1) // RULES_PER_FILE)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = sink = None
         lengths: set[int] = set()
-        low = high = 0
+        low = high = labels = 0
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -74,14 +74,15 @@ def stored_rules(rules: DataFrame) -> DataFrame:
                 sink, low = pa.ipc.new_file(stream, batch.schema), batch.column(0)[0].as_py()
             high = batch.column(0)[-1].as_py()
             lengths |= set(batch.column(3).to_pylist())
+            labels = max(labels, *batch.column(4).to_pylist())
             sink.write_batch(batch)
         if sink is not None:
             sink.close()
             stream.close()
-            yield pa.RecordBatch.from_pylist([{"path": path, "low": low, "high": high, "path_lengths": sorted(lengths)}])
+            yield pa.RecordBatch.from_pylist([{"path": path, "low": low, "high": high, "path_lengths": sorted(lengths), "labels": labels}])
 
     ordered = keyed.repartitionByRange(files, "digest").sortWithinPartitions("digest")
-    return materialize(ordered.mapInArrow(write, "path string, low long, high long, path_lengths array<long>"), "url-rule-files")
+    return materialize(ordered.mapInArrow(write, "path string, low long, high long, path_lengths array<long>, labels long"), "url-rule-files")
 
 
 @lru_cache(maxsize=8)
@@ -90,11 +91,11 @@ def _mapped(path: str) -> tuple[np.ndarray, pa.Table]:
     return table.column("digest").to_numpy(), table
 
 
-def _candidates(host: str, path: str, lengths: list[int]) -> list[str]:
-    """What a rule for this URL can look like, longest first."""
-    labels = host.split(".")
+def _candidates(host: str, path: str, lengths: list[int], most: int) -> list[str]:
+    """What a rule for this URL can look like, longest first; no rule's host has more than ``most`` labels."""
+    labels = host.rsplit(".", most)
     starts = [path[:n] for n in lengths if n <= len(path)]
-    hosts = [".".join(labels[k:]) for k in range(len(labels))] if host else []
+    hosts = [".".join(labels[-n:]) for n in range(min(most, len(labels)), 0, -1)] if host else []
     return [h + p for h in hosts for p in starts]
 
 
@@ -104,7 +105,8 @@ def with_verdicts(urls: DataFrame, files: DataFrame, default: str = DEFAULT) ->
     The rule of the longest host decides, and among those that of the longest path.
     Without a rule, ``rule`` is null and the verdict is ``default``.
     """
-    known = [(r.path, r.low, r.high) for r in files.orderBy("low").collect()]  # one row per two million rules
+    found_files = files.orderBy("low").collect()  # one row per two million rules
+    known, most = [(r.path, r.low, r.high) for r in found_files], max((r.labels for r in found_files), default=0)
     lengths = [r[0] for r in files.select(F.explode("path_lengths")).distinct().collect()]
     lengths = sorted(lengths, reverse=True)
     kind = pa.struct([("rule", pa.string()), ("blocks", pa.bool_())])
@@ -113,7 +115,7 @@ def with_verdicts(urls: DataFrame, files: DataFrame, default: str = DEFAULT) ->
     def decide(hosts: pa.Array, paths: pa.Array) -> pa.Array:
         texts, owners = [], []
         for k, (host, path) in enumerate(zip(hosts.to_pylist(), paths.to_pylist())):
-            own = _candidates(host or "", path or "", lengths)
+            own = _candidates(host or "", path or "", lengths, most)
             texts += own
             owners += [k] * len(own)
         digests = np.array([xxhash.xxh64_intdigest(t.encode(), SEED) for t in texts], dtype=np.uint64).view(np.int64)

@@ -191,6 +191,10 @@ def find_captures(keys: DataFrame, directory: str) -> DataFrame:
     return ordered.mapInArrow(search, "file string, offset long, length long")
 
 
+#: Bytes of the archive that a task reads.
+BYTES_PER_TASK = 16 << 20
+
+
 def read_records(places: DataFrame) -> DataFrame:
     """What the records at ``file, offset, length`` say; their payloads are checked against their digests."""
 
@@ -209,7 +213,10 @@ def read_records(places: DataFrame) -> DataFrame:
                 found.append(parse_record(file.read(length)))
             yield pa.RecordBatch.from_arrays([pa.array([f[n] for f in found], type=t) for n, t in zip(names, types)], names=names)
 
-    ordered = places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # The places are few bytes, but what lies there isn't: the number of tasks follows the bytes to read.
+    places = materialize(places, "capture-places")
+    tasks = -(-(places.agg(F.sum("length")).first()[0] or 1) // BYTES_PER_TASK)
+    ordered = places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return ordered.mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 

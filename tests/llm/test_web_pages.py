@@ -2,6 +2,7 @@ import base64
 import hashlib
 import re
 
+from feedsmith.llm import warc
 from feedsmith.llm.url_rules import CRAWL_RULES, page_verdicts
 from feedsmith.llm.warc import archived_pages
 
@@ -53,3 +54,14 @@ def test_control_characters_in_hosts(spark):
     urls = ["http://a\tb.com/1", "http://a\nb.com/2", "http://\n/", "http://ab.com/3", "http://x.com\t", "http://a b.com/\t4"]  # deliberately broken
     pages = spark.createDataFrame([(k, u, f"page {k}") for k, u in enumerate(urls * 20)], "page_id long, url string, html string")
     assert sorted(r.page_id for r in archived_pages(pages).collect()) == list(range(120))
+
+
+def test_a_very_long_host_and_an_archive_read_by_several_tasks(spark, monkeypatch):
+    rules = spark.createDataFrame(CRAWL_RULES, "host string, path string, verdict string")
+    hosts = spark.createDataFrame([(1, "http://" + "a." * 500_000 + "example.com/en/")], "page_id long, url string")
+    assert [(r.rule, r.verdict) for r in page_verdicts(hosts, rules).collect()] == [("example.com/en/", "block")]
+
+    monkeypatch.setattr(warc, "BYTES_PER_TASK", 4_000)
+    pages = spark.createDataFrame([(k, f"http://a.com/{k}", f"<p>{k}</p>" * 50) for k in range(100)], "page_id long, url string, html string")
+    found = archived_pages(pages)
+    assert found.rdd.getNumPartitions() > 5 and found.count() == 100
