@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from feedsmith.llm.id_coder import decode_block, encode_block
+from feedsmith.llm.id_coder import MAX_IDS, decode_block, encode_block
 from feedsmith.llm.token_files import read_token_files, write_token_files
 from feedsmith.llm.tokens import TOKENIZER_FILE, Encoder, tokenizer_json
 
@@ -21,6 +21,13 @@ def test_blocks_round_trip(count):
     assert count < 5000 or len(block) < count / 2  # a pattern is learnt
 
 
+def test_ids_beyond_the_limit_are_refused():
+    largest = np.array([MAX_IDS - 1, 0, 5], dtype=np.uint32)
+    assert (decode_block(encode_block(largest)) == largest).all()
+    with pytest.raises(ValueError):
+        encode_block(largest + np.uint32(1))
+
+
 def test_damage_is_noticed():
     block = bytearray(encode_block(np.arange(5000, dtype=np.uint32) % 300))
     block[-900] ^= 4
