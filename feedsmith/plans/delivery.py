@@ -37,9 +37,10 @@ def undelivered_records(records: DataFrame, messages: DataFrame) -> DataFrame:
 
     Of several lines with equal fields, the earliest retrieval time stands.
     """
-    distinct = records.groupBy(*ARTICLE_FIELDS).agg(F.min("retrieved").alias("retrieved"))
+    earliest = F.min(F.struct("retrieved", *ARTICLE_FIELDS)).alias("record")
+    distinct = records.groupBy(article_key().alias("key")).agg(earliest)
     sent = messages.select(article_key().alias("key")).distinct()
-    return distinct.withColumn("key", article_key()).join(sent, "key", "left_anti").drop("key")
+    return distinct.join(sent, "key", "left_anti").select(*(f"record.{c}" for c in (*ARTICLE_FIELDS, "retrieved")))
 
 
 def resend_missing_job(

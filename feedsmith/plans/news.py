@@ -27,19 +27,39 @@ def article_history(messages: DataFrame) -> DataFrame:
     Messages are ordered by retrieval time, producer time, partition and offset.
     A version is an unbroken run of equal texts in that order, so re-sends add
     none, while a return to an earlier text does. Messages without a readable
-    retrieval time are ignored. All windows share one partitioning by id.
+    retrieval time are ignored.
+
+    All messages are range-partitioned by id and this order, so an article with very
+    many is spread over several parts. Each part is worked on alone. What it needs to know
+    of its neighbours comes from small tables, with a few rows for each part.
     """
+    order = ["valid_from", "timestamp", "partition", "offset"]
     timed = messages.where((F.col("id") != "") & F.col("retrieved").rlike(RETRIEVED_PATTERN))
     timed = timed.withColumn("valid_from", retrieved_time()).where("valid_from is not null")
-    order = Window.partitionBy("id").orderBy("valid_from", "timestamp", "partition", "offset")
-    said = F.struct(*_SAID)
-    starts = timed.withColumn("_before", F.lag(said).over(order)).where(~said.eqNullSafe(F.col("_before")))
-    return starts.select(
+    sent = timed.select("id", F.struct(*_SAID).alias("_said"), *order)
+    sent = materialize(sent.repartitionByRange("id", *order).withColumn("_part", F.spark_partition_id()), "messages-in-order")
+    in_part = Window.partitionBy("id", "_part").orderBy(*order)
+    parts = Window.partitionBy("id").orderBy("_part")
+
+    # A border between two parts cuts one id at most.
+    borders = sent.groupBy("_part").agg(F.min("id").alias("_first"), F.max("id").alias("id"))
+    cut = borders.withColumn("_next", F.lead("_first").over(Window.orderBy("_part"))).where("id = _next").select("id").distinct()
+    cut = F.broadcast(materialize(cut, "cut-ids"))
+
+    ends = sent.join(cut, "id").groupBy("id", "_part").agg(F.max_by("_said", F.struct(*order)).alias("_last"))
+    ends = ends.select("id", "_part", F.lag("_last").over(parts).alias("_earlier"))
+    before = F.coalesce(F.lag("_said").over(in_part), "_earlier")
+    starts = sent.join(F.broadcast(ends), ["id", "_part"], "left").withColumn("_before", before).where(~F.col("_said").eqNullSafe(F.col("_before")))
+    starts = materialize(starts.drop("_earlier", "_before"), "article-versions")
+
+    counts = starts.join(cut, "id").groupBy("id", "_part").agg(F.count("*").alias("_n"), F.min("valid_from").alias("_from"))
+    counts = counts.select("id", "_part", (F.sum("_n").over(parts) - F.col("_n")).alias("_versions"), F.lead("_from").over(parts).alias("_to"))
+    return starts.join(F.broadcast(counts), ["id", "_part"], "left").select(
         "id",
-        F.row_number().over(order).cast("bigint").alias("version"),
-        *_SAID,
+        (F.coalesce("_versions", F.lit(0)) + F.row_number().over(in_part)).cast("bigint").alias("version"),
+        "_said.*",
         "valid_from",
-        F.lead("valid_from").over(order).alias("valid_to"),
+        F.coalesce(F.lead("valid_from").over(in_part), "_to").alias("valid_to"),
     )
 
 

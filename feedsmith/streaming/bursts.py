@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedsmith.plans.outdated import DELIVERED_CTE_SQL
 from feedsmith.plans.topic import decoded_messages
-from feedsmith.streaming.topic import fresh_records
+from feedsmith.streaming.topic import fresh_records, remember_records
 
 #: Longest pause within a burst, included.
 PAUSE_MINUTES = 10
@@ -28,7 +28,7 @@ def burst_minutes_job(spark: SparkSession, records: DataFrame, out_dir: str, che
             F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("messages")
         )
         minutes.write.mode("overwrite").parquet(f"{out_dir}/minutes/batch_id={batch_id}")
-        fresh.select("partition", "offset").write.mode("overwrite").parquet(f"{out_dir}/seen/batch_id={batch_id}")
+        remember_records(fresh, f"{out_dir}/seen", batch_id)
 
     writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     query = (writer.trigger(availableNow=True) if available_now else writer).start()

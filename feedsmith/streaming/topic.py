@@ -13,7 +13,7 @@ whatever the order in which records arrive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
@@ -34,6 +34,9 @@ from feedsmith.plans.topic import (
 )
 from feedsmith.session import batch_versions, folder_exists
 
+# Offsets written before are remembered in one folder for each so many.
+OFFSETS_IN_FOLDER = 1_000_000
+
 # Columns of a stored topic record (the consumer's view of the topic).
 RECORD_SCHEMA = StructType(
     [
@@ -89,19 +92,31 @@ def read_kafka_stream(
     )
 
 
-def fresh_records(spark: SparkSession, batch: DataFrame, written: str, batch_id: int) -> DataFrame:
-    """Records of a batch that no earlier batch has written, once each.
+def _offset_range() -> Column:
+    return F.floor(F.col("offset") / OFFSETS_IN_FOLDER).alias("offset_range")
+
+
+def fresh_records(spark: SparkSession, batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
+    """Records of a batch that no earlier batch has remembered in ``seen``, once each.
 
-    ``written`` is a table of ``partition`` and ``offset`` in folders by batch id.
-    Of it, only these two columns are read, and only the batch's offset range.
+    Only the folders that hold the batch's offsets are listed and read, so a batch
+    costs the same however many came before it.
     """
     rows = batch.dropDuplicates(["partition", "offset"])
-    low, high = batch.agg(F.min("offset"), F.max("offset")).first()
-    if low is None or not folder_exists(spark, written):
+    # One row for each million offsets.
+    ranges = [r[0] for r in batch.select(_offset_range()).distinct().collect()]
+    folders = [path for path in (f"{seen}/offset_range={n}" for n in ranges) if folder_exists(spark, path)]
+    if not folders:
         return rows
-    seen = spark.read.schema("partition int, offset bigint, batch_id bigint").parquet(written)
-    seen = seen.where(F.col("offset").between(low, high) & (F.col("batch_id") < batch_id))
-    return rows.join(seen, ["partition", "offset"], "left_anti")
+    earlier = spark.read.schema("partition int, offset bigint, batch_id bigint").option("basePath", seen).parquet(*folders)
+    return rows.join(earlier.where(F.col("batch_id") < batch_id), ["partition", "offset"], "left_anti")
+
+
+def remember_records(records: DataFrame, seen: str, batch_id: int) -> None:
+    """Add a batch's ``partition`` and ``offset`` pairs to ``seen``; a batch that runs again replaces its own."""
+    pairs = records.select("partition", "offset", _offset_range(), F.lit(batch_id).alias("batch_id"))
+    writer = pairs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("offset_range", "batch_id").parquet(seen)
 
 
 def stream_to_table_job(
@@ -120,7 +135,7 @@ def stream_to_table_job(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = fresh_records(spark, batch, f"{out_dir}/records", batch_id)
+        fresh = fresh_records(spark, batch, f"{out_dir}/seen", batch_id)
         d = decoded(fresh)
         ok = F.col("decodable")
         out = d.select(
@@ -133,6 +148,8 @@ def stream_to_table_job(
         )
         target = f"{out_dir}/records/batch_id={batch_id}"
         out.write.mode("overwrite").partitionBy("outcome").parquet(target)
+        written = spark.read.schema("partition int, offset bigint").parquet(target)
+        remember_records(written, f"{out_dir}/seen", batch_id)
 
     writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:
@@ -172,7 +189,7 @@ def window_counts_job(
             .agg(F.count(F.lit(1)).alias("messages"))
         )
         counts.write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
-        fresh.select("partition", "offset").write.mode("overwrite").parquet(f"{out_dir}/seen/batch_id={batch_id}")
+        remember_records(fresh, f"{out_dir}/seen", batch_id)
 
     writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:

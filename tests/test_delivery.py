@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import random
 
 from feedsmith.operators.articles import ARTICLE_FIELDS, MESSAGE_FIELDS
 from feedsmith.plans import delivery, news
@@ -54,6 +55,27 @@ def test_return_to_an_earlier_text_is_a_version(spark):
     assert got == [(1, "a", dt.datetime(2026, 3, 2, 9, 10, 0, 1)), (2, "b", dt.datetime(2026, 3, 2, 9, 20)), (3, "a", None)]
 
 
+def test_versions_of_an_article_with_most_messages(spark):
+    draw = random.Random(4)
+    start = dt.datetime(2026, 3, 2)
+    messages = []
+    for _ in range(900):
+        when = start + dt.timedelta(seconds=draw.randrange(400))
+        messages.append((article(draw.choice("1222222223"), draw.choice("ab")), str(start + dt.timedelta(days=1)), str(when)))
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small rows stay in several parts
+    try:
+        got = sorted((r["id"], r["version"], r["content"], str(r["valid_from"]), r["valid_to"] and str(r["valid_to"])) for r in news.article_history(sent(spark, *messages)).collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    want = []
+    for k in "123":
+        own = sorted((when, at) for at, (a, _, when) in enumerate(messages) if a["id"] == k)
+        starts = [(when, messages[at][0]["content"]) for n, (when, at) in enumerate(own) if n == 0 or messages[own[n - 1][1]][0] != messages[at][0]]
+        want += [(k, n + 1, text, when, starts[n + 1][0] if n + 1 < len(starts) else None) for n, (when, text) in enumerate(starts)]
+    assert got == want
+
+
 def test_rising_words_count_articles_once(spark):
     first, second = "2026-03-02 10:00:00", "2026-03-03 10:00:00"
     words = news.rising_words(sent(

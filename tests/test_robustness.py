@@ -11,9 +11,11 @@ from feedsmith.plans.feed import feed_with_quarantine, read_rejected, write_pars
 from feedsmith.plans.topic import decode_with_quarantine, read_decoded
 from feedsmith.sources.lines import SPLITS_CONF, lines_from_table, scan_lines
 from feedsmith.streaming.topic import (
+    fresh_records,
     read_decoded_table,
     read_record_folder_stream,
     read_window_counts,
+    remember_records,
     stream_to_table_job,
     window_counts_job,
 )
@@ -103,3 +105,15 @@ def test_records_out_of_offset_order_are_all_written(spark, scratch, data_root):
     good = read_decoded_table(spark, f"{scratch}/table").count()
     assert good + read_decoded_table(spark, f"{scratch}/table", "quarantine").count() == pairs
     assert read_window_counts(spark, f"{scratch}/counts").agg(F.sum("messages")).first()[0] == good
+
+
+def test_a_batch_reads_only_the_folders_of_its_offsets(spark, scratch):
+    kind, seen = "partition int, offset long", f"{scratch}/seen"
+    for batch_id, first in enumerate((0, 5_000_000, 5_000_003)):
+        batch = spark.createDataFrame([(0, first + k) for k in range(5)], kind)
+        fresh = fresh_records(spark, batch, seen, batch_id)
+        assert all("offset_range=5/batch_id=1" in file for file in fresh.inputFiles())
+        assert fresh.count() == (3 if batch_id == 2 else 5)
+        remember_records(fresh, seen, batch_id)
+        remember_records(fresh, seen, batch_id)  # a batch that runs again
+    assert spark.read.parquet(seen).count() == 13
