@@ -63,11 +63,17 @@ def _unpacked_keys(packed: pa.Buffer) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
 
 
-def _packed_sums(sums: np.ndarray) -> bytes:
-    """The sums in the smallest type that holds them exactly, after a letter for it."""
+def _narrow(sums: np.ndarray) -> np.ndarray:
+    """The sums in the smallest type that holds them exactly."""
     with np.errstate(invalid="ignore", over="ignore"):
         kind = next(t for t in "BHfd" if t == "d" or (sums.astype(t) == sums).all())
-    return kind.encode() + sums.astype(kind).tobytes()
+    return np.ascontiguousarray(sums, dtype=kind)
+
+
+def _packed_sums(sums: np.ndarray) -> bytes:
+    """Sums in their smallest type, after a letter for it."""
+    narrow = _narrow(sums)
+    return narrow.dtype.char.encode() + narrow.tobytes()
 
 
 def _unpacked_sums(packed: pa.Buffer) -> np.ndarray:
@@ -95,17 +101,12 @@ def _brief_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
 
 
-def _narrow(sums: np.ndarray) -> np.ndarray:
-    small = sums.astype(np.float32)
-    return small if (small == sums).all() else np.ascontiguousarray(sums)
-
-
 def write_sums(
     partial: DataFrame, name: str, tally: int = 0, gathered: bool = False, combine: Callable[[np.ndarray], np.ndarray] | None = None
 ) -> DataFrame:
     """Add up partial sums and write a sorted file per bucket; returns the table of files.
 
-    Sums that 32-bit floats hold exactly, such as most counts, are stored as such. The table
+    Each file stores its sums in the smallest type that holds them exactly; for most counts it has one or two bytes. The table
     has ``bucket``, ``path``, ``rows``, ``total`` of the first sum over all keys, and
     ``tally``: how many keys have a first sum of 1, 2, ... up to ``tally``. With ``gathered``,
     the tasks of ``partial`` already have all sums of a bucket together, and nothing is shuffled.
