@@ -11,6 +11,8 @@ once even when a batch is retried.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,14 +59,22 @@ def stream_lines(
 
 
 def _run(writer, path: str | None = None, available_now: bool = True, processing_time: str | None = None):
+    return _run_all([(writer, path)], available_now, processing_time)[0]
+
+
+def _run_all(writers: list[tuple], available_now: bool = True, processing_time: str | None = None) -> list:
+    """Start ``(writer, path)`` streams side by side; with ``available_now`` wait for all of them."""
+    queries = []
+    for writer, path in writers:
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        elif processing_time:
+            writer = writer.trigger(processingTime=processing_time)
+        queries.append(writer.start(path) if path is not None else writer.start())
     if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    query = writer.start(path) if path is not None else writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+        for query in queries:
+            query.awaitTermination()
+    return queries
 
 
 def line_stream_job(
@@ -185,6 +195,9 @@ def ingest_report_stream_job(
     return _run(writer, None, available_now)
 
 
+#: Patterns that deal the files of ``ARTICLE_GLOB`` out to streams, by the last character before ``.csv``.
+FEED_SHARES = (*(f"articles*[{digits}].csv" for digits in ("01", "23", "45", "67", "89")), "{articles,articles*[!0-9]}.csv")
+
 LAG_REPORT_SCHEMA = (
     "source_file string, batch_time timestamp_ntz, messages bigint, "
     "min_lag_seconds double, max_lag_seconds double, mean_lag_seconds double"
@@ -206,22 +219,23 @@ def feed_lag_stream_job(
 ):
     """The streaming feed with a report, per micro-batch and file, of how far retrieval times lie back.
 
-    Each batch takes its own time as the reference, writes its messages to
-    ``sink_dir/batch_id=<id>`` and reports on what it wrote. A retried batch
-    replaces both, so no message or row is lost or doubled.
+    The files are dealt out by name to the streams of ``FEED_SHARES``, which run side
+    by side, each with at most ``max_files`` new files per batch. A batch takes its
+    own time as the reference and appends its messages, with that time, to its
+    share's Parquet sink ``sink_dir/share=<k>``. One more stream follows the sinks
+    and reports on whole batches, many at once. All keep their progress under
+    ``checkpoint_dir``, so no message or row is lost or doubled. Returns the queries.
     """
-    lines = stream_lines(spark, directory, ARTICLE_GLOB, max_files, header=header)
+    value = message_json(MESSAGE_FIELDS).alias("value")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch_time = session.range(1).select(F.localtimestamp()).first()[0]
-        records = parse_records(batch, as_of=batch_time, max_lag_seconds=max_lag_seconds, seed=seed)
-        folder = f"{sink_dir}/batch_id={batch_id}"
-        value = message_json(MESSAGE_FIELDS).alias("value")
-        records.select(F.lit(topic).alias("topic"), value, "source_file", "retrieved").write.mode("overwrite").parquet(folder)
-        us, seconds = micros_between(retrieved_time(), as_of_column(batch_time)), F.lit(1_000_000.0)
-        report = session.read.parquet(folder).groupBy("source_file").agg(
-            F.any_value(as_of_column(batch_time)).alias("batch_time"),
+    def feed(glob: str):
+        lines = stream_lines(spark, directory, glob, max_files, header=header)
+        records = parse_records(lines, max_lag_seconds=max_lag_seconds, seed=seed)
+        return records.select(F.lit(topic).alias("topic"), value, "source_file", "retrieved", as_of_column(None).alias("batch_time")).writeStream.format("parquet")
+
+    def write_report(sent: DataFrame, batch_id: int) -> None:
+        us, seconds = micros_between(retrieved_time(), F.col("batch_time")), F.lit(1_000_000.0)
+        report = sent.groupBy("source_file", "batch_time").agg(
             F.count(F.lit(1)).alias("messages"),
             (F.min(us) / seconds).alias("min_lag_seconds"),
             (F.max(us) / seconds).alias("max_lag_seconds"),
@@ -229,8 +243,12 @@ def feed_lag_stream_job(
         )
         report.write.mode("overwrite").parquet(f"{report_dir}/batch_id={batch_id}")
 
-    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
-    return _run(writer, None, available_now)
+    sinks = [f"{sink_dir}/share={k}" for k in range(len(FEED_SHARES))]
+    feeds = [feed(glob).option("checkpointLocation", f"{checkpoint_dir}/feed-{k}") for k, glob in enumerate(FEED_SHARES)]
+    queries = _run_all(list(zip(feeds, sinks)), available_now)
+    sent = [spark.readStream.schema("source_file string, retrieved string, batch_time timestamp_ntz").parquet(sink) for sink in sinks]
+    reports = reduce(DataFrame.union, sent).writeStream.foreachBatch(write_report).option("checkpointLocation", f"{checkpoint_dir}/report")
+    return [*queries, _run(reports, None, available_now)]
 
 
 def read_lag_report(spark: SparkSession, report_dir: str) -> DataFrame:

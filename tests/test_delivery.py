@@ -8,7 +8,7 @@ import random
 from feedsmith.operators.articles import ARTICLE_FIELDS, MESSAGE_FIELDS
 from feedsmith.plans import delivery, news
 from feedsmith.plans.topic import decoded_messages
-from feedsmith.streaming.feed import feed_lag_stream_job, read_lag_report
+from feedsmith.streaming.feed import FEED_SHARES, feed_lag_stream_job, read_lag_report
 
 TOPIC = "partition int, offset bigint, timestamp timestamp_ntz, value binary"
 
@@ -99,3 +99,11 @@ def test_lag_report_survives_a_restart(spark, scratch):
         assert 0 <= r["min_lag_seconds"] <= r["mean_lag_seconds"] <= r["max_lag_seconds"] <= 3600
         assert r["min_lag_seconds"] == int(r["min_lag_seconds"])
     assert spark.read.parquet(f"{scratch}/sink").count() == 10
+
+
+def test_each_article_file_belongs_to_one_of_several_streams(spark):
+    names = ["articles.csv", "articles12 - Copy.csv", "articles-é.csv", "articles.csv.csv", *(f"articles{n}.csv" for n in range(40))]
+    shares = [spark.sparkContext._jvm.org.apache.hadoop.fs.GlobPattern(glob) for glob in FEED_SHARES]
+    owners = [[k for k, share in enumerate(shares) if share.matches(name)] for name in names]
+    assert all(len(found) == 1 for found in owners)
+    assert {found[0] for found in owners} == set(range(len(FEED_SHARES))) and len(FEED_SHARES) > 1
