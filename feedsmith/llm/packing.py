@@ -17,6 +17,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -195,10 +196,10 @@ def packed_documents(
                 yield pa.RecordBatch.from_arrays(columns + [pa.array(values, type=pa.binary())] * with_ids, names=schema.names)
 
         for batch in batches:
-            id_type = batch.column(0).type
+            id_type, encoded = batch.column(0).type, encode(batch.column(1))
             for begin in range(0, batch.num_rows, 200):
                 part = batch.slice(begin, 200)
-                ids = [np.append(i, np.uint32(END_OF_DOCUMENT)).astype("<u4") for i in encode(part.column(1).to_pylist())]
+                ids = [np.append(i, np.uint32(END_OF_DOCUMENT)).astype("<u4") for i in islice(encoded, part.num_rows)]
                 tokens = np.array([len(i) for i in ids], dtype=np.int64)
                 held.update(zip(range(seen, seen + len(ids)), zip(part.column(0).to_pylist(), ids)))
                 bearing = tokens

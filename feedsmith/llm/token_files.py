@@ -63,19 +63,17 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str | None =
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
         for batch in batches:
-            for begin in range(0, batch.num_rows, 200):
-                own = batch.slice(begin, 200)
-                for doc_id, ids in zip(own.column(0).to_pylist(), encode(own.column(1).to_pylist())):
-                    if stream is None:
-                        path, stream = new_file(folder, ".ids")
-                    waiting.append(np.append(ids, np.uint32(END_OF_DOCUMENT)))
-                    doc_ids.append(doc_id)
-                    lengths.append(len(ids) + 1)
-                    held += len(ids) + 1
-                    if held >= BLOCK_IDS:
-                        flush(BLOCK_IDS)
-                        if sum(lengths) >= FILE_IDS:
-                            yield finish()
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
+                if stream is None:
+                    path, stream = new_file(folder, ".ids")
+                waiting.append(np.append(ids, np.uint32(END_OF_DOCUMENT)))
+                doc_ids.append(doc_id)
+                lengths.append(len(ids) + 1)
+                held += len(ids) + 1
+                if held >= BLOCK_IDS:
+                    flush(BLOCK_IDS)
+                    if sum(lengths) >= FILE_IDS:
+                        yield finish()
         if stream is not None:
             yield finish()
         encoder(definition.value).trim()

@@ -1,3 +1,4 @@
+import json
 import os
 import random
 import zlib
@@ -45,6 +46,22 @@ def test_ids_are_those_of_whole_texts():
         assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_different_words_are_looked_up_once(monkeypatch):
+    seen = []
+    ids_of = Encoder._ids_of
+    monkeypatch.setattr(Encoder, "_ids_of", lambda self, parts: seen.append(parts) or ids_of(self, parts))
+    ids = list(Encoder(tokenizer_json()).encode(["red, red (red) 7red", None, "", "red red, blue"] * 500))
+    assert sorted(*seen) == sorted(["red", " red", ",", " (", ")", " 7", " blue"])
+    assert len(ids) == 2000 and (ids[0] == ids[1996]).all() and not len(ids[1])
+
+
+def test_other_tokenizers_encode_whole_texts():
+    definition = json.loads(tokenizer_json())
+    definition["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [{"type": "Digits", "individual_digits": True}, definition["pre_tokenizer"]]}
+    text, definition = "in 1984, 2001x", json.dumps(definition)
+    assert next(Encoder(definition).encode([text])).tolist() == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+
+
 def test_documents_come_back_in_order(spark, scratch):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     rows = [(9, "nine words"), (2, None), (3, ""), (1, "one # two #"), (1, "one # two #"), (None, "no id"), (70, "é " * 4000)]
