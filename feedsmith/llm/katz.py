@@ -33,6 +33,8 @@ MAX_DISCOUNTED = 5
 END = np.uint64(0x5DEECE66D1234567)
 #: Numbers of the begin mark and of unseen words; other words count from 2.
 BEGIN, UNSEEN = 0, 1
+#: Tokens that are looked up at a time, in order of their keys: the more there are, the closer together they lie in the files.
+LOOKED_UP = 250_000
 
 
 def _unmix(x: np.ndarray) -> np.ndarray:
@@ -50,6 +52,21 @@ def _tokens(span: Span) -> tuple[np.ndarray, np.ndarray]:
     return out, bounds
 
 
+def _token_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """:func:`_tokens` of all ``texts``, those of several spans together."""
+    hashes, bounds, held = [], [np.zeros(1, np.int64)], 0
+    for span in spans(texts, lower=True):
+        own, edges = _tokens(span)
+        hashes.append(own)
+        bounds.append(edges[1:] + held)
+        held += len(own)
+        if held >= LOOKED_UP:
+            yield np.concatenate(hashes), np.concatenate(bounds)
+            hashes, bounds, held = [], [np.zeros(1, np.int64)], 0
+    if held:
+        yield np.concatenate(hashes), np.concatenate(bounds)
+
+
 def discounts(tally: list[int]) -> np.ndarray:
     """Good-Turing factor for each count up to ``len(tally) - 1``, from how many sequences occur 1, 2, ... times.
 
@@ -106,6 +123,19 @@ class Sequences:
         places[inside], (counts[inside], _) = self.table.find(self.keys(context[inside], last[inside]))
         return places, counts
 
+    def weight(self, context: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Weight of each context where ``wanted``, else 1; ``counts`` are those of the sequences.
+
+        A discounted count leaves something to other words, so the weight is positive, and
+        the probability of the sequence doesn't depend on it. Then it is 1 here, too.
+        """
+        out = np.ones(len(context))
+        asked = np.flatnonzero(wanted & (context >= 0) & ((counts == 0) | (counts > MAX_DISCOUNTED)))
+        unique, inverse = np.unique(context[asked], return_inverse=True)
+        _, (weight, _) = self.weights.find(self.keys(unique, np.zeros(len(unique))))
+        out[asked] = np.where(weight == 0, 1.0, weight)[inverse]
+        return out
+
     def discounted(self, counts: np.ndarray) -> np.ndarray:
         return counts * self.factor[np.where(counts < len(self.factor), counts, 0).astype(np.int64)]
 
@@ -138,15 +168,19 @@ class KatzModel:
 
     def probabilities(self, numbers: np.ndarray, counts: np.ndarray, bounds: np.ndarray, begin: int = BEGIN) -> np.ndarray:
         """Probability of each token after those before it. With a ``begin`` of -1, texts are taken from their middle."""
-        out, places, begins = self.single(counts), numbers, self.begins
+        out, places, begins, found = self.single(counts), numbers, self.begins, []
         for own in self.sequences:
             context, total = _before(places, bounds, begin), _before(counts, bounds, begins)
             places, counts = own.find(context, numbers)
-            unique, inverse = np.unique(context, return_inverse=True)
-            _, (weight, _) = own.weights.find(own.keys(unique, np.zeros(len(unique))))
-            weight = np.where(weight == 0, 1.0, weight)[inverse]
-            out = np.where(counts > 0, own.discounted(counts) / np.maximum(total + (weight < 0), 1), np.abs(weight) * out)
+            found.append((own, context, total, counts))
             begin, begins = -1, 0.0
+        # A sequence that is known itself doesn't back off, so shorter ones need no weight.
+        unknown, weights = np.ones(len(numbers), dtype=bool), []
+        for own, context, _, counts in reversed(found):
+            weights.insert(0, own.weight(context, counts, unknown))
+            unknown &= counts == 0
+        for (own, _, total, counts), weight in zip(found, weights):
+            out = np.where(counts > 0, own.discounted(counts) / np.maximum(total + (weight < 0), 1), np.abs(weight) * out)
         return out
 
     def log_probabilities(self, numbers: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -216,8 +250,7 @@ def _count_sequences(texts: DataFrame, model: KatzModel, own: Sequences, buckets
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, (shorter, longer) = PartialSums(buckets), sent.value
         for batch in batches:
-            for span in spans(batch.column(0), lower=True):
-                hashes, bounds = _tokens(span)
+            for hashes, bounds in _token_runs(batch.column(0)):
                 numbers, _ = shorter.number(hashes)
                 before = shorter.contexts(numbers, bounds)
                 yield from sums.add(longer.keys(before[before >= 0], numbers[before >= 0]))
@@ -262,8 +295,7 @@ def text_scores(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         own = model.value
         found: list[list[np.ndarray]] = [[np.zeros(0)] for _ in range(4)]
-        for span in spans(texts, lower=True):
-            hashes, bounds = _tokens(span)
+        for hashes, bounds in _token_runs(texts):
             numbers, counts = own.number(hashes)
             values = (np.ones(len(counts)), counts > 0, np.log10(own.single(counts)), own.log_probabilities(numbers, counts, bounds))
             for into, value in zip(found, values):

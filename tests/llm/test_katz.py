@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from feedsmith.llm import katz
+from feedsmith.llm.sum_tables import SumTable
 from feedsmith.llm.words import mix, spans
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -86,6 +87,34 @@ def test_every_sequence_counts(spark):
         assert math.isclose(r.score, sum(math.log10(probability(tuple(ws[max(0, k - 2): k]), ws[k])) for k in range(1, len(ws))), rel_tol=1e-9)
 
 
+def test_weights_are_read_for_unknown_sequences_only(spark, monkeypatch):
+    texts = sentences(4, 6)
+    model = katz.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    asked, find, weights = [], SumTable.find, [id(own.weights) for own in model.sequences]
+    monkeypatch.setattr(SumTable, "find", lambda self, keys: (asked.append(len(keys) if id(self) in weights else 0), find(self, keys))[1])
+
+    def lookups(texts):
+        asked.clear()
+        for hashes, bounds in katz._token_runs(pa.array(texts)):
+            model.log_probabilities(*model.number(hashes), bounds)
+        return sum(asked)
+
+    assert lookups(texts) == 0
+    assert lookups(["W1 never W2"]) > 0
+
+
+def test_texts_are_looked_up_together(monkeypatch):
+    texts = pa.array(["a B", None, "", "c", "a b c d"] * 3)
+    whole = [katz._tokens(span) for span in spans(texts, lower=True)]
+    monkeypatch.setattr(katz, "spans", lambda texts, lower: spans(texts, lower, span_bytes=3))
+    (hashes, bounds), = katz._token_runs(texts)
+    assert len(whole) == 1 and (hashes == whole[0][0]).all() and (bounds == whole[0][1]).all()
+    monkeypatch.setattr(katz, "LOOKED_UP", 4)
+    runs = list(katz._token_runs(texts))
+    assert len(runs) > 3 and (np.concatenate([h for h, _ in runs]) == hashes).all()
+    assert sum(len(b) - 1 for _, b in runs) == len(texts) and all(b[0] == 0 and b[-1] == len(h) for h, b in runs)
+
+
 def test_mixing_can_be_undone():
     x = np.random.default_rng(1).integers(0, 1 << 63, 1000, dtype=np.uint64)
     assert (katz._unmix(mix(x)) == x).all()
